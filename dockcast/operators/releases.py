@@ -7,21 +7,17 @@ from pyspark.sql.types import StringType, StructType
 from dockcast.functions import parsing
 from dockcast.functions.csv_text import csv_fields, field_named, typed_fields
 from dockcast.operators import stations, status
-from dockcast.operators.frames import with_computed
+from dockcast.operators.alignment import BORROWED_WEATHER_HEADERS, RIDER_TYPE_FIELD, ZIP_FIELD
+from dockcast.operators.frames import Checked, with_computed
 from dockcast.sources.archives import unpack
 from dockcast.sources.schemas import HOURLY_STATUS, STATION_CSV, STATIONS, STATUS_CSV
 
-# Releases whose daily weather header is replaced, by position, with that of another release.
-_BORROWED_WEATHER_HEADERS = {"201402": "201408"}
-
-# Zero-based places of the two ride fields whose headers differ from release to release.
-_RIDER_TYPE_FIELD = 9
-_ZIP_FIELD = 10
-
 # Inferred column types, each able to hold the values of those before it.
 _COLUMN_TYPES = ["empty", "integer", "decimal", "text"]
 _MISSING_VALUES = ["", "NA"]
 
+_REJECT_COLUMNS = ["archive_name", "member_path", "line_no", "line_text", "reason"]
+
 
 def _member_name() -> Column:
     return F.substring_index("member_path", "/", -1)
@@ -50,45 +46,58 @@ def _release_blocks(archives: DataFrame, kind: str) -> DataFrame:
     return blocks.withColumn("release_tag", F.substring(_member_name(), 1, 6))
 
 
+def _body_lines(blocks: DataFrame) -> DataFrame:
+    """The non-empty lines after each header."""
+    return split_lines(blocks).where(is_damaged() | ((F.col("line_no") > 1) & (F.col("line_text") != "")))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return with_computed(lines, fields=csv_fields(F.col("line_text")))
+
+
 def _records(blocks: DataFrame) -> DataFrame:
-    """The non-empty lines after each header, with `fields` and the header's `names`."""
-    lines = split_lines(blocks.withColumn("names", csv_fields(F.col("header"))))
-    body = lines.where(is_damaged() | ((F.col("line_no") > 1) & (F.col("line_text") != "")))
-    return with_computed(body, fields=csv_fields(F.col("line_text")))
+    """The body lines of whole archives, with their `fields` and their header's `names`."""
+    return _with_fields(_body_lines(blocks.where(~is_damaged()).withColumn("names", csv_fields(F.col("header")))))
 
 
-def _typed_records(archives: DataFrame, kind: str, schema: StructType) -> DataFrame:
-    return with_computed(_records(_release_blocks(archives, kind)), **typed_fields(F.col("fields"), schema))
+def _bound(lines: DataFrame, schema: StructType) -> DataFrame:
+    return with_computed(_with_fields(lines), **typed_fields(F.col("fields"), schema))
 
 
-def _judged(typed: DataFrame, schema: StructType, *also_required: str) -> DataFrame:
-    """Add `reason`, which is null for lines of the right width whose numbers are all readable."""
+def _flaw(schema: StructType, *also_required: str) -> Column:
+    """Why a line is refused; null if it has the right width and all its numbers are readable."""
     required = [column.name for column in schema if not isinstance(column.dataType, StringType)]
-    reason = (
-        F.when(is_damaged(), "bad_archive")
-        .when(F.size("fields") != len(schema), "field_count")
-        .when(F.greatest(*[F.isnull(column) for column in [*required, *also_required]]), "bad_value")
-    )
-    only_if_rejected = {
-        column: F.when(F.col("reason").isNotNull(), F.col(column))
-        for column in ["member_path", "line_no", "line_text"]
-    }
-    return typed.withColumn("reason", reason).withColumns(only_if_rejected)
+    is_unreadable = F.greatest(*[F.isnull(column) for column in [*required, *also_required]])
+    return F.when(F.size("fields") != len(schema), "field_count").when(is_unreadable, "bad_value")
 
 
-_REJECT_COLUMNS = ["archive_name", "member_path", "line_no", "line_text", "reason"]
+def _judged(typed: DataFrame, flaw: Column) -> DataFrame:
+    """Add `reason`, and keep the place and text of only those lines that have one."""
+    reason = F.when(is_damaged(), "bad_archive").otherwise(flaw)
+    evidence = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ["member_path", "line_no", "line_text"]}
+    return typed.withColumn("reason", reason).withColumns(evidence)
 
 
 def station_lines(archives: DataFrame) -> DataFrame:
     """All station lines, typed and judged. `accepted` and `rejected` take them apart."""
-    typed = stations.type_listings(_typed_records(archives, "station", STATION_CSV))
-    return _judged(typed, STATION_CSV).select(*_REJECT_COLUMNS, *STATIONS.names)
+    typed = stations.type_listings(_bound(_body_lines(_release_blocks(archives, "station")), STATION_CSV))
+    return _judged(typed, _flaw(STATION_CSV)).select(*_REJECT_COLUMNS, *STATIONS.names)
 
 
 def status_lines(archives: DataFrame) -> DataFrame:
     """All status lines, typed and judged. `accepted` and `rejected` take them apart."""
-    typed = status.with_times(_typed_records(archives, "status", STATUS_CSV))
-    return _judged(typed, STATUS_CSV, "reported_at").select(*_REJECT_COLUMNS, "release_tag", *HOURLY_STATUS.names)
+    typed = status.with_times(_bound(_body_lines(_release_blocks(archives, "status")), STATUS_CSV))
+    judged = _judged(typed, _flaw(STATUS_CSV, "reported_at"))
+    return judged.select(*_REJECT_COLUMNS, "release_tag", *HOURLY_STATUS.names)
+
+
+def bind_lines(lines: DataFrame, schema: StructType) -> Checked:
+    """Type the lines of release files that came unpacked by position, keeping `release_tag`."""
+    judged = _bound(lines, schema).withColumn("reason", _flaw(schema))
+    return Checked(
+        judged.where(F.isnull("reason")).select(*schema.names, "release_tag"),
+        judged.where(F.isnotnull("reason")).select("member_path", "line_text", "reason"),
+    )
 
 
 def without_off_hour(judged_status: DataFrame) -> DataFrame:
@@ -115,15 +124,15 @@ def _named(name: str) -> Column:
 
 def trips(archives: DataFrame) -> DataFrame:
     """The rides of all releases under one set of columns. Unreadable values are null."""
-    return _records(_release_blocks(archives, "trip").where(~is_damaged())).select(
+    return _records(_release_blocks(archives, "trip")).select(
         "archive_name",
         "release_tag",
         parsing.integer(_named("Trip ID"), "bigint").alias("trip_id"),
         parsing.integer(_named("Duration")).alias("duration_seconds"),
         parsing.us_date(_named("Start Date")).alias("local_date"),
         parsing.non_empty(_named("Start Station")).alias("start_station"),
-        parsing.non_empty(F.get("fields", _RIDER_TYPE_FIELD)).alias("subscriber_type"),
-        parsing.zip_code(F.get("fields", _ZIP_FIELD)).alias("zip_code"),
+        parsing.non_empty(F.get("fields", RIDER_TYPE_FIELD)).alias("subscriber_type"),
+        parsing.zip_code(F.get("fields", ZIP_FIELD)).alias("zip_code"),
         parsing.non_empty(_named("Pass Kind")).alias("pass_kind"),
     )
 
@@ -131,11 +140,10 @@ def trips(archives: DataFrame) -> DataFrame:
 def daily_weather(archives: DataFrame) -> DataFrame:
     """The daily weather of all releases under one set of columns. Unreadable values are null."""
     release, header = F.col("release_tag"), F.col("header")
-    for borrower, lender in _BORROWED_WEATHER_HEADERS.items():
+    for borrower, lender in BORROWED_WEATHER_HEADERS.items():
         lent = F.min_by("header", F.when(release == lender, F.col("member_path")))
         header = F.coalesce(F.when(release == borrower, lent.over(Window.partitionBy("archive_name"))), header)
-    blocks = _release_blocks(archives, "weather").where(~is_damaged()).withColumn("header", header)
-    return _records(blocks).select(
+    return _records(_release_blocks(archives, "weather").withColumn("header", header)).select(
         "archive_name",
         "release_tag",
         parsing.us_date(F.get("fields", 0)).alias("local_date"),

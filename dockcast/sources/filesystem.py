@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(located)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its storage, without scheme or host."""
+    storage, located = _locate(spark, path)
+    return storage.makeQualified(located).toUri().getPath()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     storage, located = _locate(spark, pattern)
