@@ -2,11 +2,12 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from dockcast.plans import (
     board,
@@ -22,6 +23,7 @@ from dockcast.plans import (
     training,
     weather,
 )
+from dockcast.session import session_builder
 from dockcast.streaming import scoring as stream_scoring
 from dockcast.streaming import status as stream_status
 from dockcast.streaming import training as stream_training
@@ -72,6 +74,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser(prog="dockcast", description="Bike-share availability and weather on Spark.")
@@ -82,14 +91,19 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--save", metavar="NEW_DIR", help="write the result as Parquet instead of showing it")
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job in the session that `spark-submit` set up, or else in a local one."""
+    """Run one job on the cluster that `spark-submit` names, or else locally."""
     options = vars(build_parser().parse_args(arguments))
-    name, save = options.pop("job"), options.pop("save")
-    result = jobs()[name](SparkSession.builder.appName(f"dockcast {name}").getOrCreate(), **options)
+    name, save, settings = options.pop("job"), options.pop("save"), dict(options.pop("conf"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("dockcast").setLevel(logging.INFO)
+    result = jobs()[name](session_builder(f"dockcast {name}").config(map=settings).getOrCreate(), **options)
     if save:
         result.write.parquet(save)
     else:

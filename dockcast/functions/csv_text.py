@@ -10,22 +10,28 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, Stru
 
 from dockcast.functions import parsing
 
+# A field with the comma before it.
 _FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
-_QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)\z'
-_ONLY_ENCLOSING_QUOTES = r'\A(?:(?:"[^",]*+"|[^",]*+)(?:,|\z))++\z'
 
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+# A stretch of quoted text. It begins at a field's opening quote, or at the second quote of a pair.
+_QUOTED_TEXT = r'(?:(\n)"|\G("))([^"]*+)"?'
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of a line. Quotes are doubled inside quotes; an unclosed one runs to the end."""
-    plain = F.split(F.replace(line, F.lit('"')), ",")
-    general = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD)), _unquoted)
-    return F.when(~line.contains('"') | line.rlike(_ONLY_ENCLOSING_QUOTES), plain).otherwise(general)
+    """The fields of a line. Quotes are doubled inside quotes; an unclosed one runs to the end.
+
+    A line holds no line feed, so that character stands for the commas between fields. Lines that
+    quote no field or every field, which is nearly all of them, need no pattern.
+    """
+    none_quoted = F.replace(line, F.lit(","), F.lit("\n"))
+    all_quoted = F.replace(F.substring(line, 2, F.length(line) - 2), F.lit('","'), F.lit("\n"))
+    separated = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1")
+    plain = (
+        F.when(~line.contains('"'), none_quoted)
+        .when(line.startswith('"') & line.endswith('"') & ~all_quoted.contains('"'), all_quoted)
+        .otherwise(F.substr(F.regexp_replace(separated, _QUOTED_TEXT, "$1$2$3"), F.lit(2)))
+    )
+    return F.split(plain, "\n")
 
 
 def field_named(fields: Column, header: Column, name: str) -> Column:

@@ -1,20 +1,18 @@
 """Strict readers for the text formats of the raw inputs.
 
 Each returns null for text it cannot read and never raises, also under ANSI mode. Spark's casts alone
-are too lenient (they trim, and accept exponents, zone suffixes and partial dates), so a pattern
-checks the shape first and the cast then checks the range.
+are too lenient (they trim, and accept exponents, zone suffixes and partial dates), so the shape is
+checked first and the cast then checks the range.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-_STATUS_TIME = r"\A(?!0000)\d{4}([-/])\d\d\1\d\d \d\d:\d\d:\d\d\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _CLOCK_TIME = r"\A(?:[01]\d|2[0-3]):[0-5]\d\z"
 _US_DATE = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})"
 _ZIP_CODE = r"\A *\d{1,9} *\z"
-_INTEGER = r"\A-?\d+\z"
 _DECIMAL = r"\A-?\d+(?:\.\d+)?\z"
 
 
@@ -23,10 +21,26 @@ def _rearranged(text: Column, pattern: str, layout: str) -> Column:
     return F.regexp_replace(text, rf"(?s)\A(?:{pattern}|.*)\z", layout)
 
 
+def ascii_slice(text: Column, start: int, length: int) -> Column:
+    """`substring` counted in bytes, which spares decoding every character before `start`."""
+    return F.substring(text.cast("binary"), start, length).cast("string")
+
+
+def _ends_in_digit(text: Column) -> Column:
+    return ascii_slice(text, -1, 1).between("0", "9")
+
+
 def status_time(text: Column) -> Column:
-    """`yyyy-MM-dd HH:mm:ss`, with dashes or slashes, as a wall-clock timestamp."""
+    """`yyyy-MM-dd HH:mm:ss`, with dashes or slashes, as a wall-clock timestamp.
+
+    This runs on every reading, where a pattern would cost more than the cast. With the separators
+    in their places and a digit at the end, the cast itself accepts nothing but digits between them.
+    """
+    encoded = text.cast("binary")
+    separators = F.concat(*[F.substring(encoded, place, 1) for place in (5, 8, 11, 14, 17)]).cast("string")
+    has_shape = (F.octet_length(text) == 19) & separators.isin("-- ::", "// ::") & _ends_in_digit(text)
     dashed = F.replace(text, F.lit("/"), F.lit("-"))
-    return F.when(text.rlike(_STATUS_TIME), dashed.try_cast("timestamp_ntz"))
+    return F.when(has_shape & ~text.startswith("0000"), dashed.try_cast("timestamp_ntz"))
 
 
 def iso_date(text: Column) -> Column:
@@ -62,7 +76,8 @@ def zip_code(text: Column) -> Column:
 
 def integer(text: Column, data_type: DataType | str = "int") -> Column:
     """An optional minus and digits, if the number fits `data_type`."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    begins_with_minus_or_digit = ascii_slice(text, 1, 1).between("-", "9")
+    return F.when(begins_with_minus_or_digit & _ends_in_digit(text), text.try_cast(data_type))
 
 
 def decimal(text: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dockcast.model.scaling import STAT_TERMS, scale
 from dockcast.operators.frames import small_table
 from dockcast.operators.joins import spread_join
+from dockcast.operators.sizing import as_lookup, widen
 from dockcast.sources.schemas import MODEL_MEASURES, MODEL_TERMS, PUBLICATION, SCORE_COLUMNS
 from dockcast.sources.warehouse import Warehouse
 
@@ -17,6 +18,9 @@ WEATHER_TERMS = [f"weight_{feature}" for feature in MODEL_MEASURES.values()]
 WEEKDAY_TERMS = [f"weekday_{day}" for day in range(7)]
 SHARED_TERMS = ["intercept", *WEATHER_TERMS, *WEEKDAY_TERMS]
 
+# Each station turns into a row per forecast hour, so a few hundred of them keep a task busy.
+_STATION_BYTES_PER_TASK = 4 << 10
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -71,7 +75,7 @@ class LinearModel:
 
     def score(self, observations: DataFrame) -> DataFrame:
         """Scale rows that have a station and weather, and add `margin` and `prediction`."""
-        return _decided(spread_join(self._prepared(observations), self.station_weights, ["station_id"], "left"))
+        return _decided(self._prepared(observations).join(as_lookup(self.station_weights), "station_id", "left"))
 
     def score_forecast(self, forecast: DataFrame, current_stations: DataFrame) -> DataFrame:
         """A prediction for every forecast hour and station of its city.
@@ -80,7 +84,7 @@ class LinearModel:
         paired, so each output row costs one addition.
         """
         described = current_stations.select("station_id", "station_name", "city", "dock_count")
-        weighted = described.join(self.station_weights, "station_id", "left")
+        weighted = widen(described, "station_id", _STATION_BYTES_PER_TASK).join(self.station_weights, "station_id", "left")
         return _decided(spread_join(weighted, self._prepared(forecast), ["city"])).select(*PUBLICATION.names)
 
     def _prepared(self, rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from dockcast.functions.aggregates import weighted_count, zero_share
 from dockcast.operators import status
 from dockcast.operators.joins import spread_join
 from dockcast.operators.medians import ROWS, histogram_groups, lower_median, median
+from dockcast.operators.sizing import as_lookup
 
 # A weather report stands in for later readings for this long at most.
 MAX_WEATHER_AGE_SECONDS = 3 * clock.HOUR_SECONDS
@@ -31,15 +32,16 @@ def daily_by_name(readings: DataFrame, listings: DataFrame) -> DataFrame:
     """
     counted = status.with_times(readings).groupBy(*_LISTING_KEY, "local_date", *status.COUNTS).count()
     names = listings.groupBy(*_LISTING_KEY, "station_name").agg(F.count("*").alias("listing_count"))
-    named = spread_join(counted, names, _LISTING_KEY, "left")
+    named = counted.join(as_lookup(names), _LISTING_KEY, "left")
     weight = F.col("count") * F.coalesce("listing_count", F.lit(1))
-    return histogram_groups(named, ["local_date", "station_name"], status.COUNTS, weight).agg(
+    days = histogram_groups(named, ["station_name", "local_date"], status.COUNTS, weight).agg(
         median("bikes_available").alias("median_bikes"),
         median("docks_available").alias("median_docks"),
         _weighted_zero_share("bikes_available").alias("no_bikes_share"),
         _weighted_zero_share("docks_available").alias("no_docks_share"),
         F.sum(ROWS).alias("reading_count"),
     )
+    return days.select("local_date", *days.drop("local_date").columns)
 
 
 def daily_city_medians(readings: DataFrame, station_cities: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def daily_city_medians(readings: DataFrame, station_cities: DataFrame) -> DataFr
     """
     valid = status.readable(readings.where(status.has_valid_counts()))
     counted = valid.groupBy("station_id", "local_date", *status.COUNTS).count()
-    located = spread_join(counted, station_cities, ["station_id"])
+    located = counted.join(as_lookup(station_cities), "station_id")
     return histogram_groups(located, ["city", "local_date"], status.COUNTS, F.col("count")).agg(
         F.sum(ROWS).alias("reading_count"),
         lower_median("bikes_available").alias("median_bikes"),
@@ -100,25 +102,23 @@ def _weather_periods(weather: DataFrame, max_age_seconds: int) -> DataFrame:
 
 
 def by_conditions(
-    trusted_readings: DataFrame,
-    station_cities: DataFrame,
-    weather: DataFrame,
-    max_age_seconds: int = MAX_WEATHER_AGE_SECONDS,
+    readings: DataFrame, station_cities: DataFrame, weather: DataFrame, max_age_seconds: int = MAX_WEATHER_AGE_SECONDS
 ) -> DataFrame:
-    """Shortage shares per city and summary of the latest weather known at each reading.
+    """Shortage shares per city and summary of the latest weather known at each trusted reading.
 
     This is an as-of join. It runs as an equi-join on city and clock hour, so readings are never
     ordered within a city and a large city is spread over all its hours.
     """
     second = clock.wall_seconds(F.col("reported_at")).alias("second")
-    located = spread_join(trusted_readings.select("station_id", second, *status.COUNTS), station_cities, ["station_id"])
+    trusted = status.trusted(readings).select("station_id", second, *status.COUNTS)
+    located = spread_join(trusted, station_cities, ["station_id"], origin=readings)
     covers = (
         (F.col("city") == F.col("period_city"))
         & (clock.hour_number(F.col("second")) == F.col("hour"))
         & F.col("second").between(F.col("since"), F.col("until"))
     )
     return (
-        located.join(_weather_periods(weather, max_age_seconds), covers, "left")
+        located.join(as_lookup(_weather_periods(weather, max_age_seconds)), covers, "left")
         .groupBy("city", F.isnotnull("since").alias("has_weather"), "summary")
         .agg(F.count("*").alias("reading_count"), *_shortage_shares())
     )

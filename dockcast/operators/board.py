@@ -52,7 +52,7 @@ def availability_grid(predictions: DataFrame, slots: int) -> DataFrame:
         state = F.when(prediction == 0, "available").when(prediction == 1, "unavailable")
         return state.alias(f"slot_{slot_no:02d}")
 
-    named = predictions.where(F.isnotnull("station_name")).join(horizon(predictions, slots), _SLOT, "left")
+    named = predictions.where(F.isnotnull("station_name")).join(F.broadcast(horizon(predictions, slots)), _SLOT, "left")
     grid = named.groupBy("city", "station_name").agg(*map(cell, range(1, slots + 1)))
     return grid.select("city", _city_label(), *grid.columns[1:])
 
@@ -60,7 +60,8 @@ def availability_grid(predictions: DataFrame, slots: int) -> DataFrame:
 def weather_strip(predictions: DataFrame, slots: int) -> DataFrame:
     """Each city's labelled weather values per slot; null where its forecast lacks the slot."""
     shown = horizon(predictions, slots)
-    city_hours = predictions.select("city", *_SLOT, *labels.DISPLAY_UNITS).distinct().join(shown, _SLOT, "left")
+    city_hours = predictions.select("city", *_SLOT, *labels.DISPLAY_UNITS).distinct()
+    city_hours = city_hours.join(F.broadcast(shown), _SLOT, "left")
     slot_values = F.when(F.isnotnull("slot_no"), F.struct("slot_no", F.struct(*labels.DISPLAY_UNITS)))
     cities = city_hours.groupBy("city").agg(F.map_from_entries(F.collect_list(slot_values)).alias("by_slot"))
 

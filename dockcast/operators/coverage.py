@@ -1,7 +1,7 @@
 """Which weather documents are still missing, and in what order to request them.
 
-The windows and the list in this module hold one row per day of the wanted date range, so their
-size does not depend on the number of cities or documents.
+The windows, the list and the broadcast in this module hold one row per day of the wanted date
+range, so their size does not depend on the number of cities or documents.
 """
 
 from datetime import date
@@ -47,7 +47,7 @@ def plan_within_budget(missing: DataFrame, budget: int) -> DataFrame:
 
 def selected_requests(missing: DataFrame, plan: DataFrame) -> DataFrame:
     """The missing documents of the days that a plan selects."""
-    return missing.join(plan.where("selected"), "local_date", "left_semi")
+    return missing.join(F.broadcast(plan.where("selected")), "local_date", "left_semi")
 
 
 def schedule_runs(missing: DataFrame, budget: int) -> DataFrame:

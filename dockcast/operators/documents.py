@@ -8,10 +8,14 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from dockcast.functions import clock
 from dockcast.operators.frames import with_computed
+from dockcast.operators.sizing import widen
 from dockcast.sources.schemas import DOUBLE, LONG, TEXT, WEATHER_MEASURES, schema_of
 
 VALID = "valid"
 
+# This much stored JSON is worth a task of its own.
+_BYTES_PER_TASK = 128 << 10
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -53,7 +57,8 @@ def parse(documents: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     fits = _holds_one_value(F.col("_typed"))
     is_json = _holds_one_value(F.col("_untyped"))
 
-    rows = with_computed(documents, _typed=_read_enclosed(text, _document_schema(entry)))
+    rows = widen(documents, "json_text", _BYTES_PER_TASK)
+    rows = with_computed(rows, _typed=_read_enclosed(text, _document_schema(entry)))
     rows = rows.withColumn("_untyped", F.when(~fits, _read_enclosed(text, TEXT)))
     rows = rows.withColumn("_loose", F.when(is_json, F.from_json(text, _document_schema(TEXT), _STRICT_JSON)))
 

@@ -1,4 +1,8 @@
-"""A join for facts in which one key, such as a busy station, may hold a large share of all rows."""
+"""A join for facts in which one key, such as a busy station, may hold a large share of all rows.
+
+Facts that were first counted or made distinct per day or hour do not need it: the calendar limits
+how many of those a station can have, however often it reports.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,11 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _fits_broadcast(side: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    estimate = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= side.sparkSession._jconf.autoBroadcastJoinThreshold()
+from dockcast.operators.sizing import fits_broadcast, shuffle_partitions
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, float]:
@@ -18,24 +18,28 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, float]:
 
     There are fewer than twice as many of them as there are shuffle partitions.
     """
-    halves = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = facts.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    load = F.col("count") * halves / counts.agg(F.sum("count")).scalar()
+    load = F.col("count") * 2 * shuffle_partitions(facts) / counts.agg(F.sum("count")).scalar()
     return dict(counts.select("key_hash", load.alias("load")).where("load > 1").collect())
 
 
-def spread_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def spread_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", origin: DataFrame | None = None
+) -> DataFrame:
     """An inner or left equi-join that never sends all facts of one key to one task.
 
     While a side is small enough for Spark to broadcast, facts are not shuffled at all. Beyond
     that, facts of hot keys are dealt over several salts and only those keys' lookup rows are
     copied. The salt depends on a row's values and input partition, so it also splits identical
     rows and stays the same when a lost task is run again.
+
+    Finding the hot keys takes a pass over the key columns. If the facts are costly to compute,
+    name the table they come from as `origin` and that is counted instead.
     """
     keys = list(keys)
-    if _fits_broadcast(lookup) or (how == "inner" and _fits_broadcast(facts)):
+    if fits_broadcast(lookup) or (how == "inner" and fits_broadcast(facts)):
         return facts.join(lookup, keys, how)
-    hot = _hot_keys(facts, keys)
+    hot = _hot_keys(facts if origin is None else origin, keys)
     if not hot:
         return facts.join(lookup, keys, how)
     salts = F.when(F.xxhash64(*keys).isin(list(hot)), 4 * math.ceil(max(hot.values()))).otherwise(1)

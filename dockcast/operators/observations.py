@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dockcast.operators import stations, status
 from dockcast.operators.joins import spread_join
+from dockcast.operators.sizing import as_lookup
 from dockcast.operators.weather import HOUR_KEY
 from dockcast.sources.schemas import HOURLY_STATUS, MODEL_MEASURES
 
@@ -19,20 +20,26 @@ def with_any_listing(hourly_status: DataFrame, listings: DataFrame) -> DataFrame
     would, without ever multiplying them.
     """
     listed = stations.type_listings(listings).select("station_id", "dock_count", "city").distinct()
-    return spread_join(hourly_status.distinct(), listed, ["station_id"])
+    return hourly_status.distinct().join(as_lookup(listed), "station_id")
 
 
 def with_release_listing(readings: DataFrame, listings: DataFrame) -> DataFrame:
     """Every raw reading with each listing of its station in the same release, or with nulls."""
     keys = ["release_tag", "station_id"]
-    dated = status.with_times(readings).select(*keys, *status.COUNTS, "time_text", "local_date")
-    return spread_join(dated, listings.select(*keys, "station_name", "dock_count", "landmark"), keys, "left")
+    description = ["station_name", "dock_count", "landmark"]
+    described = spread_join(readings, listings.select(*keys, *description), keys, "left")
+    return status.with_times(described).select(*keys, *status.COUNTS, "time_text", "local_date", *description)
 
 
 def observe(hourly_status: DataFrame, station_cities: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each distinct hourly reading with the weather of its station's city at exactly that hour."""
-    located = spread_join(hourly_status.distinct(), station_cities, ["station_id"])
-    return located.join(weather.select(*HOUR_KEY, *MODEL_MEASURES), HOUR_KEY).select(*OBSERVATION_COLUMNS)
+    """Each distinct hourly reading with the weather of its station's city at exactly that hour.
+
+    Copies collapse on the map side before either join. The second join's key includes the hour,
+    which spreads a large city over all partitions.
+    """
+    located = hourly_status.distinct().join(as_lookup(station_cities), "station_id")
+    measures = as_lookup(weather.select(*HOUR_KEY, *MODEL_MEASURES))
+    return located.join(measures, HOUR_KEY).select(*OBSERVATION_COLUMNS)
 
 
 def labelled(observations: DataFrame, count_column: str = "bikes_available") -> DataFrame:
@@ -88,8 +95,8 @@ def losses(readings: DataFrame, current_stations: DataFrame, weather: DataFrame)
     counted = status.with_times(readings).groupBy("release_tag", lost_early.alias("lost"), *place, has_label).count()
 
     listed = current_stations.select("station_id", "city", F.lit(True).alias("is_listed"))
-    located = spread_join(counted, listed, ["station_id"], "left")
-    joined = located.join(weather.select(*HOUR_KEY, F.lit(True).alias("has_weather")), HOUR_KEY, "left")
+    located = counted.join(as_lookup(listed), "station_id", "left")
+    joined = located.join(as_lookup(weather.select(*HOUR_KEY, F.lit(True).alias("has_weather"))), HOUR_KEY, "left")
     outcome = (
         F.when(F.col("lost").isNotNull(), F.col("lost"))
         .when(F.col("is_listed").isNull(), "unknown_station")

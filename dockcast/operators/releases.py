@@ -9,6 +9,7 @@ from dockcast.functions.csv_text import csv_fields, field_named, typed_fields
 from dockcast.operators import stations, status
 from dockcast.operators.alignment import BORROWED_WEATHER_HEADERS, RIDER_TYPE_FIELD, ZIP_FIELD
 from dockcast.operators.frames import Checked, with_computed
+from dockcast.operators.sizing import shuffle_partitions
 from dockcast.sources.archives import unpack
 from dockcast.sources.schemas import HOURLY_STATUS, STATION_CSV, STATIONS, STATUS_CSV
 
@@ -33,8 +34,7 @@ def split_lines(blocks: DataFrame) -> DataFrame:
 
     Blocks are dealt over all partitions first, so a huge archive is not parsed by one task.
     """
-    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = blocks.repartition(partitions, "archive_name", "member_path", "first_line_no")
+    dealt = blocks.repartition(shuffle_partitions(blocks), "archive_name", "member_path", "first_line_no")
     lines = dealt.withColumn("member_name", _member_name()).select(
         "*", F.posexplode_outer(F.split("text", "\n")).alias("place", "line_text")
     )

@@ -1,6 +1,6 @@
 """Station listings: every release lists its stations again, so an id has several versions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.labels import city_key
@@ -54,25 +54,30 @@ def centroids(listings: DataFrame) -> DataFrame:
     )
 
 
-def changes(listings: DataFrame) -> DataFrame:
-    """The stations that were added, removed or changed from each release to the next."""
-    order = [F.desc(column) for column in _TIE_BREAKERS]
-    listed = keep_first(listings, ["station_id", "release_tag"], order).select(
-        "station_id", F.col("release_tag").alias("listed_in"), F.struct(*_TIE_BREAKERS).alias("listing")
-    )
-    steps = (
-        listings.select("release_tag")
-        .distinct()
-        .withColumn("previous_tag", F.lag("release_tag").over(Window.orderBy("release_tag")))
-        .where(F.col("previous_tag").isNotNull())
+def _before_and_after(listings: DataFrame) -> DataFrame:
+    """Per station and release but the oldest, its listing there (`after`) and in the one `before`."""
+    tags = listings.agg(F.sort_array(F.collect_set("release_tag"))).scalar()
+    place = F.array_position("tags", F.col("release_tag")).cast("int")
+    own = F.struct(F.when(place > 1, F.col("release_tag")).alias("release_tag"), F.lit(True).alias("is_own"))
+    following = F.struct(F.get("tags", place).alias("release_tag"), F.lit(False).alias("is_own"))
+    return (
+        keep_first(listings, ["station_id", "release_tag"], [F.desc(column) for column in _TIE_BREAKERS])
+        .withColumn("tags", tags)
+        .select("station_id", F.struct(*_TIE_BREAKERS).alias("listing"), F.inline(F.array(own, following)))
+        .where(F.col("release_tag").isNotNull())
+        .groupBy("station_id", "release_tag")
+        .agg(
+            F.any_value(F.when(~F.col("is_own"), F.col("listing")), True).alias("before"),
+            F.any_value(F.when(F.col("is_own"), F.col("listing")), True).alias("after"),
+        )
     )
 
-    def side(tag: str, name: str) -> DataFrame:
-        paired = listed.join(steps, F.col("listed_in") == F.col(tag))
-        return paired.select("station_id", "release_tag", F.col("listing").alias(name))
 
-    def differs(columns: list[str]):
-        before, after = (F.struct(*[f"{name}.{c}" for c in columns]) for name in ("before", "after"))
+def changes(listings: DataFrame) -> DataFrame:
+    """The stations that were added, removed or changed from each release to the next."""
+
+    def differs(columns: list[str]) -> Column:
+        before, after = (F.struct(*[f"{side}.{column}" for column in columns]) for side in ("before", "after"))
         return F.when(F.col("before").isNotNull() & F.col("after").isNotNull(), before != after)
 
     kind = (
@@ -81,8 +86,7 @@ def changes(listings: DataFrame) -> DataFrame:
         .when(F.greatest(*_CHANGE_FLAGS), "changed")
     )
     return (
-        side("previous_tag", "before")
-        .join(side("release_tag", "after"), ["station_id", "release_tag"], "full")
+        _before_and_after(listings)
         .withColumns({flag: differs(columns) for flag, columns in _CHANGE_FLAGS.items()})
         .select("station_id", "release_tag", kind.alias("change_kind"), *_CHANGE_FLAGS)
         .where(F.col("change_kind").isNotNull())

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.functions.parsing import status_time
+from dockcast.functions.parsing import ascii_slice, status_time
 from dockcast.operators.frames import keep_first, with_computed
 from dockcast.sources.schemas import HOURLY_STATUS
 
@@ -13,7 +13,7 @@ HISTORY_COLUMNS = ["station_id", *COUNTS, "local_date", "local_time", "reported_
 
 def claims_minute_zero() -> Column:
     """Whether `time_text` has 00 where the minute belongs; far cheaper than reading the time."""
-    return F.substring("time_text", 15, 2) == "00"
+    return ascii_slice(F.col("time_text"), 15, 2) == "00"
 
 
 def has_valid_counts() -> Column:
@@ -33,7 +33,7 @@ def with_times(readings: DataFrame) -> DataFrame:
     return timed.withColumns(
         {
             "local_date": moment.cast("date"),
-            "local_time": F.when(moment.isNotNull(), F.substring("time_text", 12, 5)),
+            "local_time": F.when(moment.isNotNull(), ascii_slice(F.col("time_text"), 12, 5)),
         }
     )
 

@@ -90,4 +90,4 @@ def dock_capacity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def availability_by_conditions(spark: SparkSession, data_dir: str, *, time_zone: str = TIME_ZONE) -> DataFrame:
     """Compare shortages under each kind of weather, using readings of all minutes."""
     data = Dataset(spark, data_dir, time_zone)
-    return availability.by_conditions(data.trusted_readings(), data.station_cities(), data.weather())
+    return availability.by_conditions(data["status_readings"], data.station_cities(), data.weather())

@@ -69,7 +69,7 @@ def train_from_curated(
     )
 
     def fit_and_report() -> LinearModel:
-        sample = sampling.balance(labelled(scaled), seed)
+        sample = materialize(sampling.balance(labelled(scaled), seed))
         fitted = vectors.train_svm(sample, station_slots, solver).with_terms(stats)
         on_sample = F.struct(F.count("*").alias("training_rows"), evaluation.error_rate().alias("training_error"))
         report = sampling.class_balance(scaled).withColumn("fit", fitted.score(sample).agg(on_sample).scalar())
@@ -111,10 +111,9 @@ def svm_descent_weights(
 
 def _train_per_station(data: Dataset, count_column: str, warehouse: Warehouse, table: str) -> DataFrame:
     scaled, stats = self_scaled(data.observations())
-    rows = labelled(scaled, count_column)
     try:
-        with training_set(rows) as training:
-            model = fitting.fit(training, fitting.station_penalty(fitting.count_stations(rows)))
+        with training_set(labelled(scaled, count_column)) as training:
+            model = fitting.fit(training, fitting.station_penalty(training.station_count))
     except MissingClassError:
         return small_table(data.spark, [], MODEL_TERMS)
     return model.with_terms(stats).save(warehouse, table).weights()
@@ -173,7 +172,7 @@ def holdout_empty_predictions(
     stats = scaling.collect_stats(scaling.weather_stats(earlier))
     try:
         with training_set(scaling.scale(earlier, stats)) as training:
-            penalty = _RANKING_PENALTY_SHARE * fitting.station_penalty(fitting.count_stations(earlier))
+            penalty = _RANKING_PENALTY_SHARE * fitting.station_penalty(training.station_count)
             model = fitting.fit(training, penalty).with_terms(stats)
     except MissingClassError:
         return _no_rows_with(held_out, margin="double", prediction="int")

@@ -1,5 +1,6 @@
 """The folder of plain Parquet, CSV and JSON tables that jobs write, and the safe ways to write it."""
 
+import logging
 import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from dockcast.operators.frames import small_table
 from dockcast.sources import filesystem
 from dockcast.sources.scratch import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 # Options under which every value comes back exactly as it was written.
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -86,6 +89,7 @@ class Warehouse:
         """Replace a table and return it as stored."""
         writer = rows.write.mode("overwrite").options(**_FORMAT_OPTIONS[file_format], **options)
         writer.save(self.path(table), file_format)
+        _log.info("Replaced %s", self.path(table))
         return self.read(table, rows.schema, file_format, **options)
 
     def quarantine(self, source: str, rejects: DataFrame) -> DataFrame:
@@ -100,6 +104,7 @@ class Warehouse:
         monthly = rows.withColumn("month", F.trunc("local_date", "month"))
         writer = monthly.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("month").parquet(self.path(table))
+        _log.info("Replaced %s", self.path(table))
         return self.read_dates(table, rows.schema)
 
     def read_dates(
@@ -117,6 +122,7 @@ class Warehouse:
         """Add rows to a partitioned table."""
         writer = rows.hint("rebalance", partition).write.mode("append")
         writer.partitionBy(partition).parquet(self.path(table))
+        _log.info("Appended to %s", self.path(table))
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partitions: Sequence[str], file_format: str = "parquet"
@@ -125,6 +131,7 @@ class Warehouse:
         writer = rows.write.mode("overwrite").options(**_FORMAT_OPTIONS[file_format])
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
         writer.save(self.path(table), file_format)
+        _log.info("Replaced partitions of %s", self.path(table))
 
     def rewrite_partitions(
         self, table: str, rows: DataFrame, partition: str, values: Collection, file_format: str = "parquet"
@@ -146,18 +153,20 @@ class Warehouse:
         keep. Merging the same changes a second time must alter nothing.
 
         Spark swaps partition folders one by one, so a crash in that moment could lose a folder.
-        Merged rows therefore go to a pending table first, from which the next upsert finishes an
-        interrupted swap.
+        Rows for partitions that exist therefore go to a pending table first, from which the next
+        upsert finishes an interrupted swap.
         """
         self._apply_pending(table, changes.schema, partition)
         touched = partition_values(changes, partition)
         overlap = self._stored_partitions(table, partition, touched)
+        overlaps = F.col(partition).isin(overlap)
+        if len(overlap) < len(touched):
+            added = merge(changes.limit(0), changes.where(~overlaps))
+            self.replace_partitions(table, added.hint("rebalance", partition), [partition])
         if overlap:
-            stored = self.read_partitions(table, changes.schema, partition, overlap)
-            self.overwrite(f"pending/{table}", merge(stored, changes).hint("rebalance", partition))
+            merged = merge(self.read_partitions(table, changes.schema, partition, overlap), changes.where(overlaps))
+            self.overwrite(f"pending/{table}", merged.hint("rebalance", partition))
             self._apply_pending(table, changes.schema, partition)
-        elif touched:
-            self.replace_partitions(table, merge(changes.limit(0), changes).hint("rebalance", partition), [partition])
         return touched
 
     def add_edition(self, table: str, rows: DataFrame, file_format: str = "parquet") -> None:

@@ -37,7 +37,7 @@ def _score_and_publish(batch: MicroBatch, entries: DataFrame, data: Dataset, mod
     scored_before = stored(names).where(F.col("micro_batch") < batch.number).select(_BATCH, "city").distinct()
     hours = forecasts.complete_hours(entries.join(scored_before, [_BATCH, "city"], "left_anti"))
     predictions = data.model(model_dir).score_forecast(hours, data.stations())
-    numbered = predictions.withColumn("micro_batch", F.lit(batch.number)).hint("rebalance", _BATCH)
+    numbered = predictions.withColumn("micro_batch", F.lit(batch.number))
     warehouse.replace_partitions(tables.PREDICTIONS, numbered, [_BATCH, "micro_batch"])
 
     newest = forecasts.newest_batch(stored(names).where(F.col("micro_batch") == batch.number))
