@@ -21,6 +21,11 @@ def horizon(predictions: DataFrame, slots: int) -> DataFrame:
     return first_numbered(predictions.select(*_SLOT).distinct(), _SLOT, slots, "slot_no").select("slot_no", *_SLOT)
 
 
+def within_horizon(predictions: DataFrame, slots: int) -> DataFrame:
+    """The predictions that the dashboard shows, with their `slot_no`."""
+    return predictions.join(F.broadcast(horizon(predictions, slots)), _SLOT)
+
+
 def slot_headers(predictions: DataFrame, slots: int) -> DataFrame:
     """The column headers: every slot's time, and its date only where the date changes."""
     day = F.col("local_date")

@@ -7,7 +7,7 @@ from dockcast.functions import clock
 from dockcast.functions.aggregates import weighted_count
 from dockcast.functions.parsing import us_date, us_time, zip_code
 from dockcast.operators import status
-from dockcast.operators.frames import first_numbered, with_computed
+from dockcast.operators.frames import first_numbered, keep_first, with_computed
 from dockcast.operators.joins import spread_join
 from dockcast.operators.medians import ROWS, histogram_groups, median
 from dockcast.operators.weather import HOUR_KEY
@@ -29,6 +29,11 @@ def _with_readable_date(trips: DataFrame) -> DataFrame:
     return _dated(trips).where(F.col("local_date").isNotNull())
 
 
+def with_start_time(trips: DataFrame) -> DataFrame:
+    """The rides whose start has a readable time, as `started_at`."""
+    return with_computed(trips, started_at=us_time(F.col("start_text"))).where(F.col("started_at").isNotNull())
+
+
 def _with_zip_and_date(rows: DataFrame, date_text: str) -> DataFrame:
     return with_computed(rows, zip_code=zip_code(F.col("zip_text")), local_date=us_date(F.col(date_text)))
 
@@ -129,8 +134,7 @@ def city_trend(trips: DataFrame, station_cities: DataFrame) -> DataFrame:
 
 def hourly_with_weather(trips: DataFrame, station_cities: DataFrame, weather: DataFrame) -> DataFrame:
     """Every recorded weather hour with the number and median duration of the rides begun in it."""
-    started = with_computed(trips, started_at=us_time(F.col("start_text"))).where(F.col("started_at").isNotNull())
-    rides = started.select(
+    rides = with_start_time(trips).select(
         F.col("start_station_id").alias("station_id"),
         F.col("started_at").cast("date").alias("local_date"),
         F.concat(clock.two_digits(F.hour("started_at")), F.lit(":00")).alias("local_time"),
@@ -165,6 +169,28 @@ def station_flow(trips: DataFrame, readings: DataFrame) -> DataFrame:
     return flow.join(stock, key, "left")
 
 
+def relocations(trips: DataFrame) -> DataFrame:
+    """Per station and day, the bikes that came or went without a ride, that is, on a van.
+
+    A bike was moved if its next ride starts elsewhere than its last one ended. The move is dated
+    by that next ride. A bike can start only one ride a minute, so among records that claim more
+    the greatest `trip_id` counts, which also limits the window of a placeholder id.
+    """
+    ends = ["start_station_id", "end_station_id"]
+    tracked = with_start_time(trips.where(F.col("bike_id").isNotNull()))
+    tracked = keep_first(tracked, ["bike_id", "started_at"], [F.desc(column) for column in ["trip_id", *ends]])
+    left_at = F.lag("end_station_id").over(Window.partitionBy("bike_id").orderBy("started_at"))
+    moves = tracked.withColumn("left_at", left_at).where(F.col("left_at") != F.col("start_station_id"))
+    day = F.col("started_at").cast("date").alias("local_date")
+    is_removal = F.col("side") == "left_at"
+    return (
+        moves.unpivot(day, ["left_at", "start_station_id"], "side", "station_id")
+        .groupBy("station_id", "local_date")
+        .agg(F.count_if(~is_removal).alias("delivered"), F.count_if(is_removal).alias("removed"))
+        .withColumn("net_delivered", F.col("delivered") - F.col("removed"))
+    )
+
+
 def distinct_zips(trips: DataFrame, station_cities: DataFrame) -> DataFrame:
     """An estimate of the riders' different home zips per city and, with a null city, overall."""
     rides = trips.select(F.col("start_station_id").alias("station_id"), zip_code(F.col("zip_text")).alias("zip_code"))

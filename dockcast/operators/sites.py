@@ -1,4 +1,4 @@
-"""Where weather is requested, in relation to where the stations are."""
+"""Where the stations are, in relation to the weather sites and to each other."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from dockcast.sources.scratch import materialize
 
 EARTH_RADIUS_KM = 6371.0
 
+# No two unit vectors are this far apart.
+_SLOT_SPACING = 4.0
+
 
 def _on_earth(places: DataFrame) -> DataFrame:
     return places.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
@@ -64,6 +67,31 @@ def nearest_site(stations: DataFrame, sites: DataFrame, broadcast_sites: int = B
     )
 
 
+def nearest_available(
+    slot_predictions: DataFrame, stations: DataFrame, broadcast_sites: int = BROADCAST_SITES
+) -> DataFrame:
+    """For each station and `slot_no` predicted empty, the nearest station predicted to have bikes then.
+
+    All slots are searched at once: each is a globe of its own, set apart on a fourth axis.
+    """
+    key = ["station_id", "slot_no", "local_date", "local_time"]
+    positions = _on_earth(stations).select("station_id", "latitude", "longitude")
+    placed = slot_predictions.select(*key, "prediction").join(positions, "station_id")
+    placed = materialize(placed.withColumn("layer", F.col("slot_no") * _SLOT_SPACING))
+    spot = [F.col(axis).alias(f"site_{axis}") for axis in ["latitude", "longitude", "layer"]]
+    stocked = placed.where(F.col("prediction") == 0).groupBy(*spot).agg(F.min("station_id").alias("site"))
+    candidates = nearest_candidates(
+        _with_unit_vector(placed.where(F.col("prediction") == 1)),
+        _with_unit_vector(stocked, "site_"),
+        ["station_id", "slot_no"],
+        [(axis, f"site_{axis}") for axis in ["x", "y", "z", "layer"]],
+        broadcast_sites,
+    )
+    nearest = F.min(F.struct(_km_to_site().alias("distance_km"), F.col("site").alias("alternative_id")))
+    found = candidates.where(F.col("layer") == F.col("site_layer")).groupBy(*key).agg(nearest.alias("nearest"))
+    return found.select(*key, "nearest.alternative_id", "nearest.distance_km")
+
+
 def recentre(
     stations: DataFrame, sites: DataFrame, iterations: int, broadcast_sites: int = BROADCAST_SITES
 ) -> DataFrame:

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.defaults import BOARD_SLOTS, TIME_ZONE
-from dockcast.operators import board
+from dockcast.operators import board, sites
 from dockcast.plans.dataset import Dataset
 from dockcast.plans.scoring import predict_and_publish
 from dockcast.sources.scratch import materialize
 
 
-def _newest_predictions(data: Dataset) -> DataFrame:
+def _newest_predictions(data: Dataset, model_dir: str | None = None) -> DataFrame:
     """What the hourly run would publish, without storing it."""
-    return data.model().score_forecast(materialize(data.forecast([data.newest_batch()])), data.stations())
+    return data.model(model_dir).score_forecast(materialize(data.forecast([data.newest_batch()])), data.stations())
 
 
 def availability_board(
@@ -49,6 +49,19 @@ def board_weather_strip(
     return board.weather_strip(_newest_predictions(Dataset(spark, data_dir, time_zone)), slots)
 
 
+def nearest_available_station(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    slots: int = BOARD_SLOTS,
+    model_dir: str | None = None,
+    time_zone: str = TIME_ZONE,
+) -> DataFrame:
+    """Tell riders where to go instead, for every cell that the dashboard shows as unavailable."""
+    data = Dataset(spark, data_dir, time_zone)
+    return sites.nearest_available(board.within_horizon(_newest_predictions(data, model_dir), slots), data.stations())
+
+
 def latest_predictions(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, time_zone: str = TIME_ZONE
 ) -> DataFrame:

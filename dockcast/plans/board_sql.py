@@ -3,6 +3,7 @@
 from dockcast.defaults import BOARD_SLOTS
 from dockcast.plans.observations_sql import MEASURES
 from dockcast.plans.scoring_sql import BATCH_PREDICTIONS, PUBLISHED_PREDICTIONS
+from dockcast.plans.stations_sql import CURRENT_STATIONS
 
 _WITH_SLOTS = f"""
 WITH published AS MATERIALIZED ({PUBLISHED_PREDICTIONS}), slots AS (
@@ -62,3 +63,19 @@ QUALIFY row_number() OVER (
     PARTITION BY city, local_date, local_time, station_name ORDER BY batch_id DESC, station_id DESC
 ) = 1
 """
+
+NEAREST_AVAILABLE_STATION = f"""{_WITH_SLOTS}, placed AS MATERIALIZED (
+    SELECT station_id, slot_no, local_date, local_time, prediction, latitude, longitude
+    FROM published JOIN slots USING (local_date, local_time) JOIN ({CURRENT_STATIONS}) USING (station_id)
+    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+)
+SELECT here.station_id, slot_no, here.local_date, here.local_time, there.station_id AS alternative_id,
+    2 * 6371 * asin(least(1, sqrt(
+        sin(radians(there.latitude - here.latitude) / 2) ** 2
+        + cos(radians(here.latitude)) * cos(radians(there.latitude))
+            * sin(radians(there.longitude - here.longitude) / 2) ** 2
+    ))) AS distance_km
+FROM placed AS here JOIN placed AS there USING (slot_no)
+WHERE here.prediction = 1 AND there.prediction = 0
+QUALIFY row_number() OVER (PARTITION BY here.station_id, slot_no ORDER BY distance_km, alternative_id) = 1
+"""

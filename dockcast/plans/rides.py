@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.defaults import TIME_ZONE
-from dockcast.operators import availability, rides
+from dockcast.operators import availability, downtime, rides
 from dockcast.plans.dataset import Dataset
 from dockcast.plans.stations import city_centroids
 from dockcast.plans.status import daily_availability
@@ -67,6 +67,17 @@ def station_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.station_flow(data["trips"], data["status_readings"])
 
 
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the bikes that staff delivered to and removed from each station, which rides alone hide."""
+    return rides.relocations(Dataset(spark, data_dir)["trips"])
+
+
+def lost_ride_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many rides each station lost by being empty, to see where shortages matter."""
+    data = Dataset(spark, data_dir)
+    return downtime.lost_rides(data.trusted_readings(), data["trips"])
+
+
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the four exploratory tables under `reports/` and sum them up in one line per day."""
     warehouse = Warehouse.at(spark, out_dir)

@@ -2,7 +2,7 @@
 
 from dockcast.functions.parsing_sql import us_date, us_time, zip_code
 from dockcast.plans.stations_sql import CURRENT_STATIONS
-from dockcast.plans.status_sql import DAILY_AVAILABILITY, STATUS_HISTORY
+from dockcast.plans.status_sql import DAILY_AVAILABILITY, STANDING_BY_HOUR, STATUS_HISTORY
 from dockcast.plans.weather_sql import CURATED_WEATHER
 
 RIDES = f"SELECT *, {us_date('start_text')} AS local_date, {zip_code('zip_text')} AS zip_code FROM trips"
@@ -118,6 +118,48 @@ SELECT flow.*, arrivals - departures AS net_arrivals, bikes_at_start
 FROM flow LEFT JOIN stock USING (station_id, hour_start)
 """
 
+BIKE_RELOCATIONS = f"""
+WITH rides AS (
+    SELECT *
+    FROM (SELECT *, {us_time("start_text")} AS started_at FROM trips)
+    WHERE bike_id IS NOT NULL AND started_at IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY bike_id, started_at
+        ORDER BY trip_id DESC, start_station_id DESC NULLS LAST, end_station_id DESC NULLS LAST
+    ) = 1
+), moves AS (
+    SELECT started_at::DATE AS local_date, start_station_id,
+        lag(end_station_id) OVER (PARTITION BY bike_id ORDER BY started_at) AS left_at
+    FROM rides
+    QUALIFY left_at <> start_station_id
+), sides AS (
+    SELECT start_station_id AS station_id, local_date, 1 AS change FROM moves
+    UNION ALL SELECT left_at, local_date, -1 FROM moves
+)
+SELECT station_id, local_date, count(*) FILTER (change > 0) AS delivered, count(*) FILTER (change < 0) AS removed,
+    sum(change)::BIGINT AS net_delivered
+FROM sides
+GROUP BY ALL
+"""
+
+LOST_RIDES = f"""
+WITH hours AS (
+    SELECT station_id, hour_start,
+        sum(if(bikes_available = 0, held, 0)) AS without_bikes, sum(if(bikes_available > 0, held, 0)) AS with_bikes
+    FROM ({STANDING_BY_HOUR})
+    GROUP BY ALL
+), periods AS (
+    SELECT station_id, coalesce(sum(departures), 0) AS begun, sum(without_bikes) AS dry, sum(with_bikes) AS stocked
+    FROM hours LEFT JOIN ({STATION_HOURLY_FLOW}) USING (station_id, hour_start)
+    GROUP BY station_id, isodow(hour_start) > 5, hour(hour_start)
+)
+SELECT station_id, sum(begun)::BIGINT AS departures, sum(dry) / 3600 AS empty_hours,
+    sum(if(stocked < 3600, dry, 0)) / 3600 AS unrated_hours,
+    sum(if(stocked < 3600, 0, dry * begun / stocked)) AS lost_rides
+FROM periods
+GROUP BY station_id
+"""
+
 DAILY_OVERVIEW = f"""
 WITH rides AS (
     SELECT stats.*, rows_with_weather

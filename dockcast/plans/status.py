@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.defaults import TIME_ZONE
-from dockcast.operators import availability, observations, spells, status
+from dockcast.operators import availability, downtime, observations, spells, status
 from dockcast.plans.dataset import Dataset
 from dockcast.sources.scratch import materialize
 from dockcast.sources.warehouse import Warehouse, partition_values
@@ -76,6 +76,11 @@ def empty_full_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spells.join_runs(spells.daily_runs(Dataset(spark, data_dir).trusted_readings())).drop("is_open")
 
 
+def daily_shortage_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report for how long each station had no bikes or no docks per day, however unevenly it reports."""
+    return downtime.by_day(Dataset(spark, data_dir).trusted_readings())
+
+
 def status_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the outages of each station's feed and the hourly samples lost to them."""
     return spells.feed_gaps(status.readable(Dataset(spark, data_dir)["status_readings"]))

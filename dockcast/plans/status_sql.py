@@ -134,3 +134,25 @@ WITH located AS (
 )
 SELECT city, has_weather, summary, count(*) AS reading_count, {SHORTAGE_SHARES} FROM matched GROUP BY ALL
 """
+
+STANDING_BY_HOUR = f"""
+WITH spans AS (
+    SELECT *, least(lead(reported_at) OVER feed, reported_at + INTERVAL 1 HOUR) AS stands_until
+    FROM ({TRUSTED_READINGS})
+    WINDOW feed AS (PARTITION BY station_id ORDER BY reported_at)
+)
+SELECT station_id, bikes_available, docks_available,
+    date_trunc('hour', reported_at) + to_hours(later) AS hour_start,
+    date_diff('second', greatest(reported_at, hour_start), least(stands_until, hour_start + INTERVAL 1 HOUR)) AS held
+FROM spans, range(2) AS hours(later)
+WHERE held > 0
+"""
+
+DAILY_SHORTAGE_TIME = f"""
+SELECT station_id, hour_start::DATE AS local_date, sum(held)::BIGINT AS known_seconds,
+    sum(if(bikes_available = 0, held, 0))::BIGINT AS no_bikes_seconds,
+    sum(if(docks_available = 0, held, 0))::BIGINT AS no_docks_seconds,
+    sum(bikes_available * held) / sum(held) AS mean_bikes
+FROM ({STANDING_BY_HOUR})
+GROUP BY ALL
+"""

@@ -59,8 +59,20 @@ def out_dir(tmp_path) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def settings(spark):
+    """Changes a Spark setting until the test ends."""
+    earlier = {}
+
+    def change(key: str, value: str) -> None:
+        earlier.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def no_broadcast(settings):
     """Plans as they are once every table has outgrown a broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -94,12 +94,9 @@ def test_combined_weather_repairs_the_oldest_header(spark, raw_dir):
 
 
 @pytest.mark.parametrize("lines", [[f"line {number}" for number in range(500)], [""] * 700 + ["last"]])
-def test_lines_keep_their_order_across_splits(spark, tmp_path, lines):
+def test_lines_keep_their_order_across_splits(spark, settings, tmp_path, lines):
     (tmp_path / "weather.csv").write_text("\n".join(lines))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
-    try:
-        numbered = files.read_numbered_lines(spark, str(tmp_path / "weather.csv")).orderBy("line_no").collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    settings("spark.sql.files.maxPartitionBytes", "300")
+    numbered = files.read_numbered_lines(spark, str(tmp_path / "weather.csv")).orderBy("line_no").collect()
     assert [row.csv_line for row in numbered] == lines
     assert len({row.line_no for row in numbered}) == len(lines)

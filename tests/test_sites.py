@@ -5,11 +5,13 @@ import random
 
 import pytest
 
-from dockcast.operators import sites
+from dockcast.defaults import BOARD_SLOTS
+from dockcast.operators import board, sites
 from dockcast.operators.nearest import BROADCAST_SITES
+from dockcast.plans import board_sql
 from dockcast.plans import stations as jobs
 from dockcast.plans.dataset import Dataset
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.samples import listing
 
 
@@ -79,6 +81,13 @@ def test_recentring_is_exact(world, broadcast_sites, iterations):
     assert_same_rows(found, all_pairs_centres(world, iterations))
 
 
+def test_available_stations_are_found_by_joins_too(spark, small_dir):
+    data = Dataset(spark, small_dir)
+    shown = board.within_horizon(data.predictions(batches=[data.newest_batch()]), BOARD_SLOTS)
+    expected = run_sql(small_dir, board_sql.NEAREST_AVAILABLE_STATION)
+    assert_same_rows(sites.nearest_available(shown, data.stations(), 0), expected)
+
+
 def test_a_single_site_is_found_by_joins_too(spark, inputs):
     data = Dataset(spark, inputs(weather_sites=[("Cove", -37.0, 58.0)], station_listings=[listing(1)]))
     assert_same_rows(sites.nearest_site(data.stations(), data["weather_sites"], 0), list(all_pairs_nearest(data)))
