@@ -64,7 +64,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
-    required = parameter.default is parameter.empty
+    required = parameter.default is parameter.empty or parameter.name == "out_dir"
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
         type=date.fromisoformat if kind is date else kind,

@@ -18,6 +18,9 @@ WEATHER_TERMS = [f"weight_{feature}" for feature in MODEL_MEASURES.values()]
 WEEKDAY_TERMS = [f"weekday_{day}" for day in range(7)]
 SHARED_TERMS = ["intercept", *WEATHER_TERMS, *WEEKDAY_TERMS]
 
+# More than the weights, statistics and bookkeeping terms of any one model.
+_MOST_TERMS = 100
+
 # Each station turns into a row per forecast hour, so a few hundred of them keep a task busy.
 _STATION_BYTES_PER_TASK = 4 << 10
 
@@ -42,8 +45,10 @@ class LinearModel:
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearModel":
         """The inverse of `as_table`."""
-        shared = table.where(F.isnull("station_id")).select("term", "weight")
-        return cls(dict(shared.collect()), table.where(F.col("term") == STATION_TERM).select("station_id", "weight"))
+        shared = table.where(F.isnull("station_id")).select("term", "weight").take(_MOST_TERMS + 1)
+        if len(shared) > min(_MOST_TERMS, len(dict(shared))):
+            raise ValueError("The table holds more than one model.")
+        return cls(dict(shared), table.where(F.col("term") == STATION_TERM).select("station_id", "weight"))
 
     @classmethod
     def load(cls, warehouse: Warehouse, table: str) -> "LinearModel":

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from dockcast.functions import parsing
+from dockcast.functions.aggregates import weighted_count
 from dockcast.functions.csv_text import csv_fields, field_named, typed_fields
 from dockcast.operators import stations, status
 from dockcast.operators.alignment import BORROWED_WEATHER_HEADERS, RIDER_TYPE_FIELD, ZIP_FIELD
@@ -17,6 +18,9 @@ from dockcast.sources.schemas import HOURLY_STATUS, STATION_CSV, STATIONS, STATU
 _COLUMN_TYPES = ["empty", "integer", "decimal", "text"]
 _MISSING_VALUES = ["", "NA"]
 
+# A run of digits that is sure to fit 64 bits.
+_SHORT_NUMBER = r'(?<!\d"?)\d{1,18}+(?!"?\d)'
+
 _REJECT_COLUMNS = ["archive_name", "member_path", "line_no", "line_text", "reason"]
 
 
@@ -153,16 +157,21 @@ def daily_weather(archives: DataFrame) -> DataFrame:
     )
 
 
+def _line_shapes(blocks: DataFrame) -> DataFrame:
+    """Each member's lines with every number made 0, counted. That keeps all types and few lines."""
+    is_header = F.col("line_no") == 1
+    shape = F.regexp_replace("line_text", _SHORT_NUMBER, "0").alias("line_text")
+    lines = split_lines(blocks).where(is_header | (F.col("line_text") != ""))
+    return lines.groupBy("archive_name", "member_path", "header", is_header.alias("is_header"), shape).count()
+
+
 def column_types(archives: DataFrame) -> DataFrame:
     """The name and narrowest fitting type of each column of every CSV member, from all its lines."""
-    blocks = unpack(archives, r".*\.csv").where(~is_damaged())
-    lines = split_lines(blocks.withColumn("width", F.size(csv_fields(F.col("header")))))
-    lines = with_computed(lines, fields=csv_fields(F.col("line_text")))
-    is_header, field = F.col("line_no") == 1, F.col("field")
-    fields = lines.where(is_header | ((F.col("line_text") != "") & (F.size("fields") == F.col("width")))).select(
-        "archive_name", "member_path", "header", "line_no", F.posexplode("fields").alias("place", "field")
-    )
+    shapes = _with_fields(_line_shapes(unpack(archives, r".*\.csv").where(~is_damaged())))
+    whole = shapes.where(F.size("fields") == F.size(csv_fields(F.col("header"))))
+    fields = whole.select("*", F.posexplode("fields").alias("place", "field"))
 
+    is_header, field = F.col("is_header"), F.col("field")
     is_missing = field.isin(_MISSING_VALUES)
     type_rank = (
         F.when(is_header | is_missing, _COLUMN_TYPES.index("empty"))
@@ -172,8 +181,8 @@ def column_types(archives: DataFrame) -> DataFrame:
     )
     columns = fields.groupBy("archive_name", "member_path", "header", "place").agg(
         F.max(type_rank).alias("type_rank"),
-        F.count_if(~is_header & ~is_missing).alias("value_count"),
-        F.count_if(~is_header & is_missing).alias("missing_count"),
+        weighted_count(~is_header & ~is_missing, "count").alias("value_count"),
+        weighted_count(~is_header & is_missing, "count").alias("missing_count"),
     )
     return columns.select(
         "archive_name",

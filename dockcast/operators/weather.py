@@ -7,6 +7,7 @@ from dockcast.functions import parsing
 from dockcast.functions.csv_text import typed_fields
 from dockcast.operators import documents
 from dockcast.operators.frames import Checked, keep_first, with_computed
+from dockcast.operators.sizing import widen
 from dockcast.sources.schemas import HOURLY_WEATHER, WEATHER_MEASURES
 
 HOUR_KEY = ["city", "local_date", "local_time"]
@@ -18,6 +19,9 @@ ENTRY_ORDER = ["epoch_seconds", "file_path", "entry_no"]
 _NUMBERS = ["latitude", "longitude", *WEATHER_MEASURES]
 _DOCUMENT_PATH = r"\A([^/]{10})/weather_([^/]+)\.json\z"
 
+# This much of the stored flat export is worth a task of its own.
+_BYTES_PER_TASK = 256 << 10
+
 
 def _history_files(files: DataFrame) -> DataFrame:
     """The files named `yyyy-MM-dd/weather_CITY.json`, with `folder_date` and `city`."""
@@ -82,9 +86,12 @@ def parse_export(lines: DataFrame) -> Checked:
     Lines without any comma are ignored. Lines that merely leave a number empty are dropped
     without being rejects, since that is how the export writes a missing measure.
     """
-    split = lines.where(F.col("csv_line").contains(",")).withColumn("fields", F.split("csv_line", ","))
+    lines = widen(lines.where(F.col("csv_line").contains(",")), "line_no", _BYTES_PER_TASK)
     values = typed_fields(F.col("fields"), HOURLY_WEATHER)
-    typed = with_computed(split, **{**values, "local_time": parsing.clock_time(values["local_time"])})
+    numbers = {name: values.pop(name) for name in _NUMBERS}
+    values["local_time"] = parsing.clock_time(values["local_time"])
+    # All fields in one step would make a generated method too long for the JVM to compile.
+    typed = with_computed(with_computed(lines.withColumn("fields", F.split("csv_line", ",")), **values), **numbers)
 
     flaws = [F.col(key).isNull() for key in HOUR_KEY] + [
         F.col(name).isNull() & (F.get("fields", HOURLY_WEATHER.names.index(name)) != "") for name in _NUMBERS

@@ -4,6 +4,7 @@ A model is saved as one table of weights and scaling statistics under `models/`.
 predecessor only once it is whole.
 """
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -28,6 +29,8 @@ from dockcast.sources.scratch import materialize
 from dockcast.sources.warehouse import Warehouse
 from dockcast.tasks import run_together
 
+_log = logging.getLogger(__name__)
+
 HOLDOUT_DAYS = 7
 PENALTY_EXPONENTS = (-1, -2, -3, -4)
 
@@ -104,7 +107,8 @@ def svm_descent_weights(
     try:
         with training_set(vectors.within_slots(labelled(scaled), station_slots)) as training:
             weights, steps = vectors.descend(training, station_slots, min(1.0, training.positives / training.negatives))
-    except MissingClassError:
+    except MissingClassError as error:
+        _log.warning("No model: %s", error)
         weights, steps = np.empty(0), 0
     return vectors.weight_table(spark, weights).withColumn("step_count", F.lit(steps))
 
@@ -114,7 +118,8 @@ def _train_per_station(data: Dataset, count_column: str, warehouse: Warehouse, t
     try:
         with training_set(labelled(scaled, count_column)) as training:
             model = fitting.fit(training, fitting.station_penalty(training.station_count))
-    except MissingClassError:
+    except MissingClassError as error:
+        _log.warning("No model: %s", error)
         return small_table(data.spark, [], MODEL_TERMS)
     return model.with_terms(stats).save(warehouse, table).weights()
 
@@ -145,6 +150,9 @@ def train_city_models(
     warehouse, table = Warehouse.at(spark, out_dir), "models/no_bikes_by_city"
     scaled, stats = self_scaled(Dataset(spark, data_dir, time_zone).observations())
     weights = fitting.fit_per_group(labelled(scaled), "city")
+    if weights.isEmpty():
+        _log.warning("No model: no city has rows of both labels.")
+        return weights
     statistics = small_table(spark, [(term, None, value) for term, value in stats.items()], MODEL_TERMS)
     warehouse.add_edition(table, weights.unionByName(statistics.coalesce(1), allowMissingColumns=True))
     return warehouse.read_edition(table, weights.schema).where(F.isnotnull("city"))
@@ -174,7 +182,8 @@ def holdout_empty_predictions(
         with training_set(scaling.scale(earlier, stats)) as training:
             penalty = _RANKING_PENALTY_SHARE * fitting.station_penalty(training.station_count)
             model = fitting.fit(training, penalty).with_terms(stats)
-    except MissingClassError:
+    except MissingClassError as error:
+        _log.warning("No model: %s", error)
         return _no_rows_with(held_out, margin="double", prediction="int")
     scored = model.score(held_out).select(*OBSERVATION_KEY, "label", "margin", "prediction")
     Warehouse.at(spark, out_dir).overwrite("reports/holdout", evaluation.ranking_quality(scored))
@@ -228,7 +237,8 @@ def empty_probability_model(
     earlier, held_out = _split(Dataset(spark, data_dir, time_zone), holdout_days)
     try:
         warehouse.add_edition(table, probability.learn(earlier))
-    except MissingClassError:
+    except MissingClassError as error:
+        _log.warning("No model: %s", error)
         return _no_rows_with(held_out, empty_probability="double")
     estimated = probability.estimate(held_out, warehouse.read_edition(table, MODEL_TERMS))
     warehouse.overwrite("reports/calibration", probability.calibration(estimated))

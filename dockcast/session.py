@@ -13,6 +13,7 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line behind every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Scheduled jobs have nobody watching them.
     "spark.ui.enabled": "false",
 }
 

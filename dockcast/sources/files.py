@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockcast.operators.frames import small_table
+from dockcast.operators.sizing import estimated_bytes
 from dockcast.sources import filesystem
 from dockcast.sources.schemas import TEXT, schema_of
 
 _RELEASE_FILE = r"/(\d{6})_[a-z]+_data\.csv(?:/[^/]*)?$"
 _HEADED_CSV = {"header": True, "escape": '"'}
 
+# Left to itself, Spark would start a task for every few dozen files, however tiny they are.
+_BYTES_PER_TASK = 16 << 20
+
 
 def _below(uri: Column, root: str) -> Column:
     """The part of a file's URI under the folder `root`, as plain text."""
@@ -31,7 +35,8 @@ def read_whole_files(spark: SparkSession, root: str, names: str = "*") -> DataFr
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(root)
     folder = filesystem.absolute_path(spark, root)
     filled = files.select(_below(F.col("_metadata.file_path"), folder).alias("path"), "content")
-    listed = small_table(spark, [(uri,) for uri in files.inputFiles()], schema_of(uri=TEXT))
+    filled = filled.coalesce(max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK))
+    listed = small_table(spark, [(uri,) for uri in filesystem.listed_files(files)], schema_of(uri=TEXT))
     blank = listed.select(_below(F.col("uri"), folder).alias("path")).join(filled, "path", "left_anti")
     return filled.unionByName(blank.withColumn("content", F.lit(b"")))
 

@@ -1,6 +1,9 @@
 """The few file operations that the DataFrame API lacks, on whatever storage Spark is set up for."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -26,16 +29,36 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(located) or []]
 
 
+def listed_files(rows: DataFrame) -> list[str]:
+    """`rows.inputFiles()` in one call to the JVM instead of one per file."""
+    return rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString(" ").split()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     storage, located = _locate(spark, path)
     storage.create(located).close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that lasts until this Spark application ends."""
+def _make_new_folder(spark: SparkSession, path: str):
     storage, located = _locate(spark, path)
     if storage.exists(located):
         raise FileExistsError(path)
     storage.mkdirs(located)
+    return storage, located
+
+
+def make_folder_until_exit(spark: SparkSession, path: str) -> None:
+    """Create a folder that must not exist yet and that lasts until this Spark application ends."""
+    storage, located = _make_new_folder(spark, path)
     storage.deleteOnExit(located)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
+    """Create a folder that must not exist yet and that lasts until the block ends."""
+    storage, located = _make_new_folder(spark, path)
+    try:
+        yield
+    finally:
+        storage.delete(located, True)

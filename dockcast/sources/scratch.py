@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.sources import filesystem
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -19,13 +24,31 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_name(parent: str) -> str:
+    return f"{parent.rstrip('/')}/dockcast-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder on shared storage that lasts until the application ends."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/dockcast-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
+    """A new folder on shared storage that lasts until the application, or a `scratch_scope`, ends."""
+    if scope := _scope_folder.get():
+        return _new_name(scope)
+    folder = _new_name(_shared_folder(spark))
+    filesystem.make_folder_until_exit(spark, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends, so that an endless job piles up none."""
+    folder = _new_name(_shared_folder(spark))
+    with filesystem.temporary_folder(spark, folder):
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return a scan of the result.
 

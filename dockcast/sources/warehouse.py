@@ -165,7 +165,7 @@ class Warehouse:
             self.replace_partitions(table, added.hint("rebalance", partition), [partition])
         if overlap:
             merged = merge(self.read_partitions(table, changes.schema, partition, overlap), changes.where(overlaps))
-            self.overwrite(f"pending/{table}", merged.hint("rebalance", partition))
+            self._write_and_mark(f"pending/{table}", merged.hint("rebalance", partition))
             self._apply_pending(table, changes.schema, partition)
         return touched
 
@@ -175,9 +175,7 @@ class Warehouse:
         An edition counts only once it is marked complete, so readers never see a part of one and
         a failed write leaves the earlier edition in service.
         """
-        folder = f"{table}/edition-{self._last_edition(table) + 1:08d}"
-        self.overwrite(folder, rows, file_format)
-        filesystem.touch(self.spark, self.path(f"{folder}/_COMPLETE"))
+        self._write_and_mark(f"{table}/edition-{self._last_edition(table) + 1:08d}", rows, file_format)
 
     def read_edition(self, table: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
         """The newest complete edition of a table."""
@@ -190,6 +188,10 @@ class Warehouse:
         """Whether any edition of a table is complete."""
         return self._last_edition(table) > 0
 
+    def _write_and_mark(self, folder: str, rows: DataFrame, file_format: str = "parquet") -> None:
+        self.overwrite(folder, rows, file_format)
+        filesystem.touch(self.spark, self.path(f"{folder}/_COMPLETE"))
+
     def _last_edition(self, table: str) -> int:
         markers = filesystem.matching(self.spark, self.path(f"{table}/edition-*/_COMPLETE"))
         return max((int(re.search(r"(\d+)/_COMPLETE$", marker)[1]) for marker in markers), default=0)
@@ -201,7 +203,7 @@ class Warehouse:
 
     def _apply_pending(self, table: str, schema: StructType, partition: str) -> None:
         pending = f"pending/{table}"
-        written, applied = self.path(f"{pending}/_SUCCESS"), self.path(f"{pending}/_APPLIED")
+        written, applied = self.path(f"{pending}/_COMPLETE"), self.path(f"{pending}/_APPLIED")
         if filesystem.exists(self.spark, written) and not filesystem.exists(self.spark, applied):
             self.replace_partitions(table, self.read(pending, schema), [partition])
             filesystem.touch(self.spark, applied)

@@ -11,6 +11,7 @@ from dockcast.plans.scoring import read_publication
 from dockcast.sources import tables
 from dockcast.sources.inputs import stream_input
 from dockcast.sources.schemas import LONG, PUBLICATION
+from dockcast.sources.scratch import materialize
 from dockcast.sources.warehouse import Warehouse, partition_values
 from dockcast.streaming.runner import MicroBatch, run_stream
 from dockcast.tasks import run_together
@@ -63,7 +64,7 @@ def stream_forecast_scoring(
     data, warehouse = Dataset(spark, data_dir, time_zone), Warehouse.at(spark, out_dir).within("streams/scoring")
 
     def absorb(batch: MicroBatch) -> None:
-        entries = batch.stage("forecast_entries", forecasts.forecast_entries(batch.rows, time_zone))
+        entries = materialize(forecasts.forecast_entries(batch.rows, time_zone))
         run_together(
             spark,
             lambda: _score_and_publish(batch, entries, data, model_dir),

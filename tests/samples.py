@@ -293,6 +293,7 @@ def awkward_archives() -> list[tuple]:
             "x201402_status_data.csv": status,
             "201408_status_data.csv": "",
             "types.csv": 'höhe m,"a,b",,n\n1,1.5,NA,"7"\n2,-3,,x\n3\n',
+            "long.csv": f'a1,b2,c3\n{2**63 - 1},{2**63},"{10**10}"{10**10}\n',
             "README.txt": "one\r\n\r\nlone\rreturn\n\n",
         }
     )

@@ -8,11 +8,12 @@ from dockcast import cli
 from tests.compare import rows_of
 
 
-def test_options_reach_the_job_and_the_result_is_saved(spark, inputs, out_dir):
+def test_options_reach_the_job_and_the_result_is_saved(spark, inputs, out_dir, tmp_path):
     data_dir = inputs(weather_sites=[("Cove", 37.0, -122.0)])
-    options = ["--first-date", "2014-01-01", "--last-date", "2014-01-02", "--budget", "1"]
-    cli.main(["weather_backfill_plan", "--data-dir", data_dir, *options, "--save", out_dir])
-    assert rows_of(spark.read.parquet(out_dir)) == [(date(2014, 1, 1), 1, 1, True), (date(2014, 1, 2), 1, 2, False)]
+    options = ["--first-date", "2014-01-01", "--last-date", "2014-01-02", "--budget", "1", "--out-dir", out_dir]
+    cli.main(["weather_backfill_plan", "--data-dir", data_dir, *options, "--save", f"{tmp_path}/plan"])
+    plan = spark.read.parquet(f"{tmp_path}/plan")
+    assert rows_of(plan) == [(date(2014, 1, 1), 1, 1, True), (date(2014, 1, 2), 1, 2, False)]
 
 
 def test_the_result_is_shown_by_default(spark, tiny_dir, capsys):

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from dockcast.plans import ingest, scoring, scoring_sql, status, status_sql, weather, weather_sql
 from dockcast.sources.inputs import read_input
 from dockcast.sources.schemas import HOURLY_WEATHER, PUBLICATION
-from dockcast.sources.scratch import materialize
+from dockcast.sources.scratch import materialize, scratch_scope
 from dockcast.sources.warehouse import Warehouse
+from dockcast.tasks import run_together
 from tests import samples
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -161,3 +162,12 @@ def test_a_write_that_fails_half_way_leaves_the_earlier_edition_in_service(spark
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(folder) for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scope_removes_its_own_intermediate_tables_only(spark):
+    folder, kept = Path(spark.conf.get("spark.checkpoint.dir")), materialize(spark.range(3))
+    before = set(folder.iterdir())
+    with scratch_scope(spark):
+        assert run_together(spark, lambda: materialize(kept).count()) == [3]
+    assert set(folder.iterdir()) == before
+    assert kept.count() == 3

@@ -189,9 +189,11 @@ def assert_each_city_near_least_cost(weights: pd.DataFrame, data_dir: str) -> No
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-def test_each_city_model_is_near_its_least_cost(spark, request, folder):
+def test_each_city_model_is_near_its_least_cost(spark, request, out_dir, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_each_city_near_least_cost(training.train_city_models(spark, data_dir).toPandas(), data_dir)
+    assert_each_city_near_least_cost(training.train_city_models(spark, data_dir, out_dir).toPandas(), data_dir)
+    with pytest.raises(ValueError, match="more than one model"):
+        Dataset(spark, data_dir).model(f"{out_dir}/models/no_bikes_by_city")
 
 
 def test_cities_too_large_for_one_task_are_fitted_just_as_well(spark, small_dir, no_broadcast):
