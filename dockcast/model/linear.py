@@ -89,7 +89,8 @@ class LinearModel:
         paired, so each output row costs one addition.
         """
         described = current_stations.select("station_id", "station_name", "city", "dock_count")
-        weighted = widen(described, "station_id", _STATION_BYTES_PER_TASK).join(self.station_weights, "station_id", "left")
+        described = widen(described, "station_id", _STATION_BYTES_PER_TASK)
+        weighted = described.join(self.station_weights, "station_id", "left")
         return _decided(spread_join(weighted, self._prepared(forecast), ["city"])).select(*PUBLICATION.names)
 
     def _prepared(self, rows: DataFrame) -> DataFrame:

@@ -17,7 +17,10 @@ _LISTING_KEY = ["station_id", "release_tag"]
 
 
 def _shortage_shares() -> list[Column]:
-    return [zero_share("bikes_available").alias("no_bikes_share"), zero_share("docks_available").alias("no_docks_share")]
+    return [
+        zero_share("bikes_available").alias("no_bikes_share"),
+        zero_share("docks_available").alias("no_docks_share"),
+    ]
 
 
 def _weighted_zero_share(column: str) -> Column:

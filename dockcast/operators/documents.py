@@ -1,102 +1,95 @@
 """Answers of the weather service: JSON documents whose `hourly.data` lists one entry per hour."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from dockcast.functions import clock
 from dockcast.operators.frames import with_computed
 from dockcast.operators.sizing import widen
-from dockcast.sources.schemas import DOUBLE, LONG, TEXT, WEATHER_MEASURES, schema_of
+from dockcast.sources.schemas import WEATHER_MEASURES
 
 VALID = "valid"
 
 # This much stored JSON is worth a task of its own.
 _BYTES_PER_TASK = 128 << 10
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
-_NO_CONTENT = r"\A\s*+(?:null|\{\s*+\})?\s*+\z"
+# The columns that an entry can give, each with its field in the JSON and its type.
 _ENTRY_FIELDS = {
-    "summary": ("summary", TEXT),
-    **{measure: (json_name, DOUBLE) for measure, json_name in WEATHER_MEASURES.items()},
+    "epoch_seconds": ("time", "bigint"),
+    "summary": ("summary", "string"),
+    **{measure: (json_name, "double") for measure, json_name in WEATHER_MEASURES.items()},
 }
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+
+_VERDICT = rf"""CASE
+    WHEN document.hourly.data IS NOT NULL THEN '{VALID}'
+    WHEN json_text IS NULL OR json_text RLIKE r'\A\s*+(?:null|\{{\s*+\}})?\s*+\z' THEN 'empty'
+    WHEN is_json THEN 'no_hourly_data'
+    ELSE 'not_json'
+END"""
+
+
+def _document_type(entry_type: str) -> str:
+    return f"struct<latitude: double, longitude: double, hourly: struct<data: array<{entry_type}>>>"
 
-def _document_schema(entry: DataType) -> StructType:
-    return schema_of(latitude=DOUBLE, longitude=DOUBLE, hourly=schema_of(data=ArrayType(entry)))
 
+def _read_enclosed(value_type: str) -> Column:
+    """Parse `json_text` inside an envelope, since `from_json` ignores whatever follows a first value."""
+    enclosed = F.expr("""concat('{"items":[', json_text, '],"closed":true}')""")
+    return F.from_json(enclosed, f"items array<{value_type}>, closed boolean, damage string", _STRICT_JSON)
 
-def _read_enclosed(text: Column, value: DataType) -> Column:
-    """Parse the text inside an envelope, since `from_json` ignores whatever follows a first value."""
-    envelope = schema_of(values=ArrayType(value), closed=BooleanType(), damage=TEXT)
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    return F.from_json(enclosed, envelope, _STRICT_JSON)
 
+def _sole_value(envelope: str) -> Column:
+    """The value in an envelope, if there is exactly one and it has the wanted type throughout."""
+    return F.expr("if({0}.closed AND {0}.damage IS NULL AND size({0}.items) = 1, {0}.items[0], NULL)".format(envelope))
 
-def _holds_one_value(envelope: Column) -> Column:
-    whole = envelope["damage"].isNull() & envelope["closed"] & (F.size(envelope["values"]) == 1)
-    return F.coalesce(whole, F.lit(False))
 
+def _read_entry_by_entry(entry_type: str) -> Column:
+    document = F.from_json("json_text", _document_type("string"), _STRICT_JSON)
+    entries = F.transform(document["hourly"]["data"], lambda entry: F.from_json(entry, entry_type, _STRICT_JSON))
+    return document.withField("hourly.data", entries)
 
-def parse(documents: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
+
+def parse(documents: DataFrame, fields: Collection[str] = ()) -> DataFrame:
     """Replace `json_text` by `verdict`, `latitude`, `longitude` and `entries`.
 
-    Entries hold `time` and the wanted `fields`. The verdict is `empty`, `not_json`,
+    Entries hold `epoch_seconds` and the wanted `fields`. The verdict is `empty`, `not_json`,
     `no_hourly_data` or `valid`, and only valid documents have entries. A document that fits the
     declared schema is parsed once. Any other is read again entry by entry, so that a value of the
     wrong type costs only itself.
     """
-    text = F.col("json_text")
-    entry = schema_of(time=LONG, **dict(_ENTRY_FIELDS[field] for field in fields))
-    fits = _holds_one_value(F.col("_typed"))
-    is_json = _holds_one_value(F.col("_untyped"))
+    wanted = {column: _ENTRY_FIELDS[column] for column in ["epoch_seconds", *fields]}
+    json_entry = "struct<{}>".format(", ".join(f"{name}: {kind}" for name, kind in wanted.values()))
+    own_entry = "struct<{}>".format(", ".join(f"{column}: {kind}" for column, (_, kind) in wanted.items()))
+    misfit = F.isnull("fitting")
 
     rows = widen(documents, "json_text", _BYTES_PER_TASK)
-    rows = with_computed(rows, _typed=_read_enclosed(text, _document_schema(entry)))
-    rows = rows.withColumn("_untyped", F.when(~fits, _read_enclosed(text, TEXT)))
-    rows = rows.withColumn("_loose", F.when(is_json, F.from_json(text, _document_schema(TEXT), _STRICT_JSON)))
-
-    typed, loose = F.get("_typed.values", 0), F.col("_loose")
-    one_by_one = F.transform(loose["hourly"]["data"], lambda item: F.from_json(item, entry, _STRICT_JSON))
-    verdict = (
-        F.when((fits & typed["hourly"]["data"].isNotNull()) | loose["hourly"]["data"].isNotNull(), VALID)
-        .when(text.isNull() | text.rlike(_NO_CONTENT), "empty")
-        .when(fits | is_json, "no_hourly_data")
-        .otherwise("not_json")
-    )
-    return rows.select(
-        *[column for column in documents.columns if column != "json_text"],
-        verdict.alias("verdict"),
-        F.when(fits, typed["latitude"]).otherwise(loose["latitude"]).alias("latitude"),
-        F.when(fits, typed["longitude"]).otherwise(loose["longitude"]).alias("longitude"),
-        F.when(fits, typed["hourly"]["data"]).otherwise(one_by_one).alias("entries"),
+    return (
+        with_computed(rows, typed=_read_enclosed(_document_type(json_entry)))
+        .withColumn("fitting", _sole_value("typed"))
+        .withColumn("untyped", F.when(misfit, _read_enclosed("string")))
+        .withColumn("is_json", ~misfit | F.isnotnull(_sole_value("untyped")))
+        .withColumn("document", F.coalesce("fitting", F.when(F.col("is_json"), _read_entry_by_entry(json_entry))))
+        .selectExpr(
+            *[column for column in documents.columns if column != "json_text"],
+            f"{_VERDICT} AS verdict",
+            "document.latitude",
+            "document.longitude",
+            f"cast(document.hourly.data AS array<{own_entry}>) AS entries",
+        )
     )
 
 
 def flatten(parsed: DataFrame, time_zone: str) -> DataFrame:
-    """One row per entry, with `entry_no`, `epoch_seconds`, its local date and time, and its fields.
+    """One row per entry, with `entry_no`, its fields, and its `local_date` and `local_time`.
 
     A document without entries keeps one row with a null `entry_no`, so its verdict is not lost.
     """
-    kept = [column for column in parsed.columns if column != "entries"]
-    present = parsed.schema["entries"].dataType.elementType.names
-    entries = parsed.select(*kept, F.posexplode_outer("entries").alias("place", "entry"))
-    entries = with_computed(entries, moment=clock.wall_clock(F.col("entry.time"), time_zone))
-    return entries.select(
-        *kept,
-        (F.col("place") + 1).alias("entry_no"),
-        F.col("entry.time").alias("epoch_seconds"),
-        F.col("moment").cast("date").alias("local_date"),
-        clock.hour_and_minute(F.col("moment")).alias("local_time"),
-        *[
-            F.col("entry")[json_name].alias(field)
-            for field, (json_name, _) in _ENTRY_FIELDS.items()
-            if json_name in present
-        ],
-    )
+    entries = parsed.selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (place, entry)")
+    entries = entries.selectExpr("* EXCEPT (place, entry)", "place + 1 AS entry_no", "entry.*")
+    timed, moment = with_computed(entries, moment=clock.wall_clock(F.col("epoch_seconds"), time_zone)), F.col("moment")
+    local = {"local_date": moment.cast("date"), "local_time": clock.hour_and_minute(moment)}
+    return timed.withColumns(local).drop("moment")

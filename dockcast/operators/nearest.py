@@ -119,6 +119,10 @@ def _sum_of_squares(differences: Sequence[Column]) -> Column:
 def _search_by_joins(
     points: DataFrame, sites: DataFrame, point_key: Sequence[str], axes: Sequence[tuple[str, str]]
 ) -> DataFrame:
+    """Keep for each point the grid cells that could hold its nearest site, and split them until they are small.
+
+    A cell stays open unless the box around its sites is farther away than a sample site of another.
+    """
     sites = materialize(sites)
     site_axes = [column for _, column in axes]
     corner, width = sites.agg(
@@ -154,4 +158,5 @@ def _search_by_joins(
         if children.where(F.col("_sites") > _SITES_PER_CELL).isEmpty():
             break
     to_site = _sum_of_squares([F.col(p) - F.col(s) for p, s in axes])
-    return within_reach(spread_join(frontier, sites.withColumn("_cell", cell(level)), ["_cell"]), to_site, to_site).drop("_cell")
+    pairs = spread_join(frontier, sites.withColumn("_cell", cell(level)), ["_cell"])
+    return within_reach(pairs, to_site, to_site).drop("_cell")

@@ -7,10 +7,9 @@ from dockcast.operators import stations, status
 from dockcast.operators.joins import spread_join
 from dockcast.operators.sizing import as_lookup
 from dockcast.operators.weather import HOUR_KEY
-from dockcast.sources.schemas import HOURLY_STATUS, MODEL_MEASURES
+from dockcast.sources.schemas import HOURLY_STATUS, MODEL_MEASURES, OBSERVATIONS
 
 OBSERVATION_KEY = HOURLY_STATUS.names
-OBSERVATION_COLUMNS = [*OBSERVATION_KEY, "city", *MODEL_MEASURES]
 
 
 def with_any_listing(hourly_status: DataFrame, listings: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def observe(hourly_status: DataFrame, station_cities: DataFrame, weather: DataFr
     """
     located = hourly_status.distinct().join(as_lookup(station_cities), "station_id")
     measures = as_lookup(weather.select(*HOUR_KEY, *MODEL_MEASURES))
-    return located.join(measures, HOUR_KEY).select(*OBSERVATION_COLUMNS)
+    return located.join(measures, HOUR_KEY).select(*OBSERVATIONS.names)
 
 
 def labelled(observations: DataFrame, count_column: str = "bikes_available") -> DataFrame:

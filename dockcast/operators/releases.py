@@ -10,7 +10,7 @@ from dockcast.functions.csv_text import csv_fields, field_named, typed_fields
 from dockcast.operators import stations, status
 from dockcast.operators.alignment import BORROWED_WEATHER_HEADERS, RIDER_TYPE_FIELD, ZIP_FIELD
 from dockcast.operators.frames import Checked, with_computed
-from dockcast.operators.sizing import shuffle_partitions
+from dockcast.operators.sizing import task_count
 from dockcast.sources.archives import unpack
 from dockcast.sources.schemas import HOURLY_STATUS, STATION_CSV, STATIONS, STATUS_CSV
 
@@ -21,6 +21,9 @@ _MISSING_VALUES = ["", "NA"]
 # A run of digits that is sure to fit 64 bits.
 _SHORT_NUMBER = r'(?<!\d"?)\d{1,18}+(?!"?\d)'
 
+# This much of a zip file inflates to about a million lines.
+_BYTES_PER_TASK = 8 << 20
+
 _REJECT_COLUMNS = ["archive_name", "member_path", "line_no", "line_text", "reason"]
 
 
@@ -38,7 +41,7 @@ def split_lines(blocks: DataFrame) -> DataFrame:
 
     Blocks are dealt over all partitions first, so a huge archive is not parsed by one task.
     """
-    dealt = blocks.repartition(shuffle_partitions(blocks), "archive_name", "member_path", "first_line_no")
+    dealt = blocks.repartition(task_count(blocks, _BYTES_PER_TASK), "archive_name", "member_path", "first_line_no")
     lines = dealt.withColumn("member_name", _member_name()).select(
         "*", F.posexplode_outer(F.split("text", "\n")).alias("place", "line_text")
     )

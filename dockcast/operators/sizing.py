@@ -31,6 +31,11 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return rows.hint("shuffle_hash") if is_middling else rows
 
 
+def task_count(rows: DataFrame, bytes_per_task: int) -> int:
+    """Enough tasks to use every core and to give none of them much more than `bytes_per_task`."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // bytes_per_task)
+
+
 def widen(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
     """Deal a small table over idle cores before a step that does much work per row.
 

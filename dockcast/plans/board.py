@@ -11,7 +11,7 @@ from dockcast.sources.scratch import materialize
 
 def _newest_predictions(data: Dataset, model_dir: str | None = None) -> DataFrame:
     """What the hourly run would publish, without storing it."""
-    return data.model(model_dir).score_forecast(materialize(data.forecast([data.newest_batch()])), data.stations())
+    return data.model(model_dir).score_forecast(materialize(data.forecast(data.newest_batch())), data.stations())
 
 
 def availability_board(
@@ -31,7 +31,7 @@ def availability_board(
 def board_stations_by_city(spark: SparkSession, data_dir: str, *, time_zone: str = TIME_ZONE) -> DataFrame:
     """List the dashboard's cities, each with its sorted station names."""
     data = Dataset(spark, data_dir, time_zone)
-    return board.stations_by_city(data.predictions(batches=[data.newest_batch()]))
+    return board.stations_by_city(data.predictions(batch_id=data.newest_batch()))
 
 
 def board_slot_headers(
@@ -39,7 +39,7 @@ def board_slot_headers(
 ) -> DataFrame:
     """Pick and label the dashboard's time slots."""
     data = Dataset(spark, data_dir, time_zone)
-    return board.slot_headers(data.predictions(batches=[data.newest_batch()]), slots)
+    return board.slot_headers(data.predictions(batch_id=data.newest_batch()), slots)
 
 
 def board_weather_strip(

@@ -56,16 +56,16 @@ class Dataset:
         """The name of the latest forecast run."""
         return forecasts.newest_batch(self["forecast_docs"])
 
-    def forecast_entries(self, batches: list[str] | None = None) -> DataFrame:
-        """All entries in the documents of some forecast runs, or of all."""
+    def forecast_entries(self, batch_id: str | None = None) -> DataFrame:
+        """All entries in the documents of one forecast run, or of all."""
         documents = self["forecast_docs"]
-        if batches is not None:
-            documents = documents.where(F.col("batch_id").isin(batches))
+        if batch_id is not None:
+            documents = documents.where(F.col("batch_id") == batch_id)
         return forecasts.forecast_entries(documents, self.time_zone)
 
-    def forecast(self, batches: list[str] | None = None) -> DataFrame:
-        """The complete hours of some forecast runs, or of all."""
-        return forecasts.complete_hours(self.forecast_entries(batches))
+    def forecast(self, batch_id: str | None = None) -> DataFrame:
+        """The complete hours of one forecast run, or of all."""
+        return forecasts.complete_hours(self.forecast_entries(batch_id))
 
     def model(self, model_dir: str | None = None) -> LinearModel:
         """The model that a training job saved in `model_dir`, or else the one among the inputs."""
@@ -74,6 +74,6 @@ class Dataset:
         parent, _, name = str(model_dir).rstrip("/").rpartition("/")
         return LinearModel.load(Warehouse(self.spark, parent or "."), name)
 
-    def predictions(self, model_dir: str | None = None, batches: list[str] | None = None) -> DataFrame:
-        """A prediction for every station and hour of some forecast runs, or of all."""
-        return self.model(model_dir).score_forecast(self.forecast(batches), self.stations())
+    def predictions(self, model_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
+        """A prediction for every station and hour of one forecast run, or of all."""
+        return self.model(model_dir).score_forecast(self.forecast(batch_id), self.stations())

@@ -55,7 +55,8 @@ def _raw_tables(spark: SparkSession, raw_dir: str, warehouse: Warehouse) -> Iter
         yield "trips", alignment.union_releases(by_position)
     if days := _headed_releases(spark, raw_dir, "weather", False):
         columns = [*alignment.DAILY_WEATHER_HEADERS, "release_tag"]
-        yield "daily_weather", alignment.conform(alignment.align_daily_weather(days), columns, INPUT_TABLES["daily_weather"])
+        aligned = alignment.align_daily_weather(days)
+        yield "daily_weather", alignment.conform(aligned, columns, INPUT_TABLES["daily_weather"])
 
 
 def land_raw_files(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -36,7 +36,8 @@ SELECT station_id, local_date, local_time, count(*) AS batch_count, count(*) FIL
     max(batch_id) FILTER (is_flip) AS last_flip_batch
 FROM (
     SELECT *,
-        prediction <> lag(prediction) OVER (PARTITION BY station_id, local_date, local_time ORDER BY batch_id) AS is_flip
+        prediction <> lag(prediction) OVER (PARTITION BY station_id, local_date, local_time ORDER BY batch_id)
+            AS is_flip
     FROM ({BATCH_PREDICTIONS})
 )
 GROUP BY station_id, local_date, local_time

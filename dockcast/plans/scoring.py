@@ -31,8 +31,8 @@ def _batches(data: Dataset, batch_id: str | None) -> list[str]:
 
 
 def _store_snapshots(data: Dataset, warehouse: Warehouse, batches: list[str]) -> DataFrame:
-    """Replace the CSV snapshots and rejects of some batches and return the snapshots as stored."""
-    entries = materialize(data.forecast_entries(batches))
+    """Replace the CSV snapshots and rejects of one batch or of all, and return the snapshots as stored."""
+    entries = materialize(data.forecast_entries(batches[0] if len(batches) == 1 else None))
     run_together(
         data.spark,
         lambda: warehouse.rewrite_partitions(
@@ -44,7 +44,7 @@ def _store_snapshots(data: Dataset, warehouse: Warehouse, batches: list[str]) ->
 
 
 def _store_predictions(data: Dataset, warehouse: Warehouse, batches: list[str], model: LinearModel) -> DataFrame:
-    """Snapshot and score some batches, replace their prediction folders and return those."""
+    """Snapshot and score one batch or all, replace their prediction folders and return those."""
     predictions = model.score_forecast(_store_snapshots(data, warehouse, batches), data.stations())
     warehouse.rewrite_partitions(tables.PREDICTIONS, predictions, _BATCH, batches)
     return warehouse.read_partitions(tables.PREDICTIONS, PUBLICATION, _BATCH, batches).fillna("", [_BATCH])
@@ -85,7 +85,7 @@ def scaled_forecast(
 def forecast_by_station(spark: SparkSession, data_dir: str, *, time_zone: str = TIME_ZONE) -> DataFrame:
     """Repeat the newest forecast for every station listing in each city."""
     data = Dataset(spark, data_dir, time_zone)
-    return forecasts.by_listing(data.forecast([data.newest_batch()]), data["station_listings"])
+    return forecasts.by_listing(data.forecast(data.newest_batch()), data["station_listings"])
 
 
 def score_forecast_batches(
@@ -100,7 +100,7 @@ def score_forecast_batches(
     """Score every forecast run, or the named one, into its own folder without publishing it."""
     data = Dataset(spark, data_dir, time_zone)
     stored = _store_predictions(data, Warehouse.at(spark, out_dir), _batches(data, batch_id), data.model(model_dir))
-    return stored.select(_BATCH, "station_id", "station_name", "city", "local_date", "local_time", "margin", "prediction")
+    return stored.drop("dock_count", *MODEL_MEASURES, *SCORE_COLUMNS, "day_of_week")
 
 
 def predict_and_publish(

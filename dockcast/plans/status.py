@@ -29,8 +29,8 @@ def merge_status_releases(
 
     Only the days that a release touches are rewritten. Order and repetition make no difference.
     """
-    readings, warehouse, table = Dataset(spark, data_dir)["status_readings"], Warehouse.at(spark, out_dir), "merged_status"
-    columns = ["station_id", "reported_at", *status.COUNTS, "release_tag"]
+    readings, warehouse = Dataset(spark, data_dir)["status_readings"], Warehouse.at(spark, out_dir)
+    table, columns = "merged_status", ["station_id", "reported_at", *status.COUNTS, "release_tag"]
     history = status.readable(readings).select(*columns, "local_date")
 
     def merge_in_turn() -> None:

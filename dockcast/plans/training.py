@@ -1,4 +1,4 @@
-"""Jobs that fit, judge and save models.
+"""Jobs that fit, evaluate and save models.
 
 A model is saved as one table of weights and scaling statistics under `models/`. It replaces its
 predecessor only once it is whole.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from dockcast.defaults import SAMPLE_SEED, TIME_ZONE
-from dockcast.model import evaluation, fitting, probability, sampling, scaling, vectors
+from dockcast.model import evaluation, fitting, groups, probability, sampling, scaling, vectors
 from dockcast.model.blocks import MissingClassError, training_set
 from dockcast.model.linear import LinearModel
 from dockcast.operators import stations
@@ -149,7 +149,7 @@ def train_city_models(
     """
     warehouse, table = Warehouse.at(spark, out_dir), "models/no_bikes_by_city"
     scaled, stats = self_scaled(Dataset(spark, data_dir, time_zone).observations())
-    weights = fitting.fit_per_group(labelled(scaled), "city")
+    weights = groups.fit_per_group(labelled(scaled), "city")
     if weights.isEmpty():
         _log.warning("No model: no city has rows of both labels.")
         return weights

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockcast.operators.frames import small_table
-from dockcast.operators.sizing import estimated_bytes
+from dockcast.operators.sizing import task_count
 from dockcast.sources import filesystem
 from dockcast.sources.schemas import TEXT, schema_of
 
@@ -35,7 +35,7 @@ def read_whole_files(spark: SparkSession, root: str, names: str = "*") -> DataFr
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(root)
     folder = filesystem.absolute_path(spark, root)
     filled = files.select(_below(F.col("_metadata.file_path"), folder).alias("path"), "content")
-    filled = filled.coalesce(max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK))
+    filled = filled.coalesce(task_count(files, _BYTES_PER_TASK))
     listed = small_table(spark, [(uri,) for uri in filesystem.listed_files(files)], schema_of(uri=TEXT))
     blank = listed.select(_below(F.col("uri"), folder).alias("path")).join(filled, "path", "left_anti")
     return filled.unionByName(blank.withColumn("content", F.lit(b"")))
@@ -50,7 +50,8 @@ def read_document_tree(spark: SparkSession, root: str) -> DataFrame:
 def read_forecast_tree(spark: SparkSession, root: str) -> DataFrame:
     """The files `BATCH/CITY.json` as rows of `batch_id`, `city` and `json_text`."""
     batch_id, city = (F.regexp_extract("file_path", r"\A([^/]+)/([^/]+)\.json\z", group) for group in (1, 2))
-    return read_document_tree(spark, root).where(city != "").select(batch_id.alias("batch_id"), city.alias("city"), "json_text")
+    documents = read_document_tree(spark, root).where(city != "")
+    return documents.select(batch_id.alias("batch_id"), city.alias("city"), "json_text")
 
 
 def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file."""
+    storage, located = _locate(spark, path)
+    return storage.isFile(located)
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """A path from the root of its storage, without scheme or host."""
     storage, located = _locate(spark, path)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockcast.sources import filesystem
 from dockcast.sources.schemas import INPUT_TABLES
 
 
@@ -10,12 +11,12 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(INPUT_TABLES[table])
+    reader, path = spark.readStream.schema(INPUT_TABLES[table]), f"{data_dir}/{table}.parquet"
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses the plain path of a single file, but follows a pattern to either kind.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    if filesystem.is_file(spark, path):
+        # The file source refuses the plain path of a single file, but follows a pattern to it.
+        path = f"{data_dir}/{{{table}.parquet}}"
+    return reader.parquet(path)

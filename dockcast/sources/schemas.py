@@ -127,6 +127,8 @@ HOURLY_WEATHER = schema_of(
     **dict.fromkeys(WEATHER_MEASURES, DOUBLE),
 )
 
+OBSERVATIONS = StructType([*HOURLY_STATUS, *schema_of(city=TEXT, **dict.fromkeys(MODEL_MEASURES, DOUBLE))])
+
 FORECAST = schema_of(
     batch_id=TEXT,
     city=TEXT,

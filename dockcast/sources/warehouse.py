@@ -13,6 +13,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from dockcast.operators.frames import small_table
 from dockcast.sources import filesystem
 from dockcast.sources.scratch import scratch_folder
+from dockcast.tasks import run_together
 
 _log = logging.getLogger(__name__)
 
@@ -102,7 +103,7 @@ class Warehouse:
         Months are coarse enough for every task to write its own files, so no shuffle is needed.
         """
         monthly = rows.withColumn("month", F.trunc("local_date", "month"))
-        writer = monthly.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = monthly.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
         writer.partitionBy("month").parquet(self.path(table))
         _log.info("Replaced %s", self.path(table))
         return self.read_dates(table, rows.schema)
@@ -129,7 +130,7 @@ class Warehouse:
     ) -> None:
         """Replace the partitions that occur in `rows` and leave all others alone."""
         writer = rows.write.mode("overwrite").options(**_FORMAT_OPTIONS[file_format])
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+        writer = writer.option("partitionOverwriteMode", "DYNAMIC").partitionBy(*partitions)
         writer.save(self.path(table), file_format)
         _log.info("Replaced partitions of %s", self.path(table))
 
@@ -160,13 +161,19 @@ class Warehouse:
         touched = partition_values(changes, partition)
         overlap = self._stored_partitions(table, partition, touched)
         overlaps = F.col(partition).isin(overlap)
-        if len(overlap) < len(touched):
-            added = merge(changes.limit(0), changes.where(~overlaps))
-            self.replace_partitions(table, added.hint("rebalance", partition), [partition])
-        if overlap:
-            merged = merge(self.read_partitions(table, changes.schema, partition, overlap), changes.where(overlaps))
-            self._write_and_mark(f"pending/{table}", merged.hint("rebalance", partition))
-            self._apply_pending(table, changes.schema, partition)
+
+        def add_new() -> None:
+            if len(overlap) < len(touched):
+                added = merge(changes.limit(0), changes.where(~overlaps))
+                self.replace_partitions(table, added.hint("rebalance", partition), [partition])
+
+        def merge_stored() -> None:
+            if overlap:
+                merged = merge(self.read_partitions(table, changes.schema, partition, overlap), changes.where(overlaps))
+                self._write_and_mark(f"pending/{table}", merged.hint("rebalance", partition))
+
+        run_together(self.spark, add_new, merge_stored)
+        self._apply_pending(table, changes.schema, partition)
         return touched
 
     def add_edition(self, table: str, rows: DataFrame, file_format: str = "parquet") -> None:

@@ -170,7 +170,8 @@ def _listings(rng: random.Random) -> list[tuple]:
 
 def _us_text(rng: random.Random) -> str | None:
     moment = rng.choice(DAYS) + timedelta(days=_sometimes(rng, 0, [5, 9, 16], 0.3), minutes=rng.randrange(1440))
-    odd = [None, "", "11/2/2013", "11/2/2013 24:00", "11/02/2013 05:07", "11/2/2013 5:7", "13/1/2013 1:00", "11/2/2013x"]
+    odd = [None, "", "11/2/2013", "11/2/2013 24:00", "11/02/2013 05:07"]
+    odd += ["11/2/2013 5:7", "13/1/2013 1:00", "11/2/2013x"]
     return _sometimes(rng, f"{moment.month}/{moment.day}/{moment.year} {moment.hour}:{moment.minute:02d}", odd)
 
 

@@ -24,7 +24,9 @@ RAW = {
     "releases/201402_station_data.csv": 'a,b,c,d,e,f,g\r\n2,"Mill, ""Old"" ",37.25,-122,15,Alder Bay,8/6/2013\r\n',
     "releases/201408_station_data.csv": "other,names\n2,Mill,37.25,-122,tbd,Cove,8/6/2013\n\n3,closed\n",
     "releases/201402_status_data.csv": '"id","b","d","t"\n"2","0","15","2013/08/29 12:00:01"\n' * 2,
-    "releases/201402_trip_data.csv": f"{TRIP_HEADER},Rider Class,Zip Code\n1,NA,8/29/2013 9:08,A,2,,B,3,7,Customer,94107",
+    "releases/201402_trip_data.csv": (
+        f"{TRIP_HEADER},Rider Class,Zip Code\n1,NA,8/29/2013 9:08,A,2,,B,3,7,Customer,94107"
+    ),
     "releases/201508_trip_data.csv": f"{TRIP_HEADER},Subscriber Type,Postal,Pass\n2,60,,A,2,,B,3,7,Subscriber,nil,day",
     "releases/201402_weather_data.csv": "Date,Mean_Temperature_F,zip\n8/29/2013,68,94107\n",
     "releases/201408_weather_data.csv": "PDT, Mean TemperatureF,Zip\n3/1/2014,NA,94107\n",
@@ -76,7 +78,8 @@ def test_an_empty_raw_folder_is_an_error(spark, tmp_path):
 
 
 def test_combined_rides_keep_unknown_columns_and_infer_types(spark, raw_dir):
-    rides = landing.combine_release_files(spark, raw_dir).select("release_tag", "Duration", "Subscriber_Type", "Zip", "Pass")
+    rides = landing.combine_release_files(spark, raw_dir)
+    rides = rides.select("release_tag", "Duration", "Subscriber_Type", "Zip", "Pass")
     assert_same_rows(rides, [("201402", None, "Customer", "94107", None), ("201508", 60, "Subscriber", "nil", "day")])
 
 

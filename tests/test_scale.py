@@ -110,9 +110,10 @@ def test_large_tables_are_not_shuffled_to_widen_them(spark, plan_of):
 def busy_dir(inputs):
     """More rides and zips than the sketches can hold exactly, all made up."""
     rng = random.Random(5)
+    drawn = [(int(rng.paretovariate(1) * 60), str(rng.randrange(10**5))) for _ in range(60_000)]
     trips = [
-        (n, int(rng.paretovariate(1) * 60), "10/1/2013 5:00", "", n % 3, "", "", 0, 0, "", str(rng.randrange(10**5)), "1")
-        for n in range(60_000)
+        (n, duration, "10/1/2013 5:00", "", n % 3, "", "", 0, 0, "", zip_text, "1")
+        for n, (duration, zip_text) in enumerate(drawn)
     ]
     listings = [(n, "", 0.0, 0.0, 9, city, "", "1") for n, city in enumerate(["Cove", "Cove", "Dune"])]
     return inputs(trips=trips, station_listings=listings)

@@ -83,7 +83,7 @@ def test_recentring_is_exact(world, broadcast_sites, iterations):
 
 def test_available_stations_are_found_by_joins_too(spark, small_dir):
     data = Dataset(spark, small_dir)
-    shown = board.within_horizon(data.predictions(batches=[data.newest_batch()]), BOARD_SLOTS)
+    shown = board.within_horizon(data.predictions(batch_id=data.newest_batch()), BOARD_SLOTS)
     expected = run_sql(small_dir, board_sql.NEAREST_AVAILABLE_STATION)
     assert_same_rows(sites.nearest_available(shown, data.stations(), 0), expected)
 

@@ -67,6 +67,12 @@ def test_any_order_and_restarts_give_the_batch_result(spark, awkward_dir, tmp_pa
     assert_same_rows(job(spark, landing.path, out_dir), expected)
 
 
+def test_a_feed_may_be_partitioned_by_release(spark, awkward_dir, tmp_path):
+    readings = Dataset(spark, awkward_dir)["status_readings"]
+    readings.write.partitionBy("release_tag").parquet(f"{tmp_path}/status_readings.parquet")
+    assert_same_rows(status.stream_empty_alerts(spark, str(tmp_path)), run_sql(awkward_dir, status_sql.EMPTY_ALERTS))
+
+
 def crash_after_each_new_write(monkeypatch) -> None:
     """Make a job die right after the first write to any stored table that it has not died on before."""
     seen, lock = set(), threading.Lock()

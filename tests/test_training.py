@@ -1,5 +1,6 @@
 """Fitted models against small dense solvers written in numpy, and against held-out weeks."""
 
+import itertools
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -9,9 +10,9 @@ from pyspark.mllib.classification import SVMWithSGD
 from pyspark.mllib.regression import LabeledPoint
 from pyspark.sql import functions as F
 
-from dockcast.model import blocks, fitting, sampling, vectors
+from dockcast.model import blocks, fitting, groups, refresh, sampling, vectors
 from dockcast.model.blocks import MissingClassError, training_set
-from dockcast.model.linear import SHARED_TERMS
+from dockcast.model.linear import SHARED_TERMS, LinearModel
 from dockcast.model.scaling import STAT_TERMS
 from dockcast.operators.observations import OBSERVATION_KEY, labelled
 from dockcast.plans import observations, observations_sql, scoring, training
@@ -68,7 +69,8 @@ def least_hinge_cost(features, labels, penalty) -> float:
     for _ in range(80):
         width = np.maximum(np.abs(1 - signed @ weights), 1e-4)
         stiffness = row_weights / (2 * width)
-        weights = np.linalg.solve(signed.T @ (signed * stiffness[:, None]) + ridge, signed.T @ (stiffness * (1 + width)))
+        curvature = signed.T @ (signed * stiffness[:, None]) + ridge
+        weights = np.linalg.solve(curvature, signed.T @ (stiffness * (1 + width)))
     return hinge_cost(weights, features, labels, penalty)
 
 
@@ -132,7 +134,9 @@ def test_the_descent_solver_reproduces_mllib(spark, tiny_dir):
     assert weights == pytest.approx(np.r_[fitted.weights.toArray(), fitted.intercept], abs=1e-9)
 
 
-@pytest.mark.parametrize(("folder", "solver"), [("small_dir", "newton"), ("tiny_dir", "newton"), ("tiny_dir", "linear_svc")])
+@pytest.mark.parametrize(
+    ("folder", "solver"), [("small_dir", "newton"), ("tiny_dir", "newton"), ("tiny_dir", "linear_svc")]
+)
 def test_the_sampled_model_is_about_as_good_as_descent_on_all_rows(spark, request, out_dir, folder, solver):
     data_dir = request.getfixturevalue(folder)
     weights = weight_vector(training.train_empty_model(spark, data_dir, out_dir, solver=solver))
@@ -198,7 +202,7 @@ def test_each_city_model_is_near_its_least_cost(spark, request, out_dir, folder)
 
 def test_cities_too_large_for_one_task_are_fitted_just_as_well(spark, small_dir, no_broadcast):
     rows = labelled(observations.self_scaled(Dataset(spark, small_dir).observations())[0])
-    assert_each_city_near_least_cost(fitting.fit_per_group(rows, "city", block_rows=3000).toPandas(), small_dir)
+    assert_each_city_near_least_cost(groups.fit_per_group(rows, "city", block_rows=3000).toPandas(), small_dir)
 
 
 def test_a_fit_does_not_depend_on_how_rows_are_dealt(spark, tiny_dir, monkeypatch):
@@ -210,6 +214,30 @@ def test_a_fit_does_not_depend_on_how_rows_are_dealt(spark, tiny_dir, monkeypatc
         assert_same_rows(fitting.fit(dealt, 0.01).as_table(), expected.as_table())
 
 
+def test_degenerate_cities_are_fitted_too(spark):
+    rng = np.random.default_rng(2)
+    cities = []
+    for number, (size, shift, outlier) in enumerate(itertools.product([2, 5, 200], [0, 1e4], [1, 2000])):
+        rows = pd.DataFrame(np.abs(rng.standard_normal((size, 6))), columns=SCORE_COLUMNS)
+        rows.loc[0, "z_precipitation"] = outlier
+        ids = np.arange(size) % 4
+        rows = rows.assign(city=str(number), station_id=ids, label=ids % 2, day_of_week=0)
+        cities.append((rows, rows.assign(z_visibility=rows.z_visibility + shift)))
+    weights = groups.fit_per_group(spark.createDataFrame(pd.concat([city[1] for city in cities])), "city").toPandas()
+    for centred, shifted in cities:
+        own = weights[weights.city == shifted.city[0]].sort_values("station_id").set_index("term")
+        vector = own.weight[["station", *SHARED_TERMS[1:], "intercept"]].to_numpy()
+        ids, labels = sorted(set(shifted.station_id)), shifted.label.to_numpy()
+        least = least_hinge_cost(design(centred, ids), labels, 0.01)
+        assert hinge_cost(vector, design(shifted, ids), labels, 0.01) <= 1.0101 * least
+
+
+def test_rows_that_a_model_already_gets_right_do_not_stall_its_refresh(spark, tiny_dir):
+    rows = labelled(Dataset(spark, tiny_dir).observations()).withColumn("station_id", F.col("label").cast("bigint"))
+    sure = LinearModel({}, spark.createDataFrame([(0, -8.0), (1, 8.0)], "station_id bigint, weight double"))
+    assert dict(refresh.update(sure, rows, 1.0).station_weights.collect()) == pytest.approx({0: -4, 1: 4}, abs=1e-4)
+
+
 def test_held_out_margins_rank_better_than_station_history(spark, small_dir, out_dir):
     earlier, held_out = split(small_dir)
     result = training.holdout_empty_predictions(spark, small_dir, out_dir).toPandas()
@@ -249,11 +277,12 @@ def test_held_out_counts_do_not_leak_into_estimates(spark, inputs, awkward_dir,
     def estimates(data_dir):
         return job(spark, data_dir).select("station_id", "local_date", "local_time", F.round(estimate, 7)).distinct()
 
+    def flipped(station, bikes, docks, time, tag):
+        has_held_out_label = "2014" in (time or "") and bikes is not None and bikes >= 0
+        return station, int(bikes == 0) if has_held_out_label else bikes, docks, time, tag
+
     tables = samples.awkward_tables()
-    tables["status_readings"] = [
-        (station, int(bikes == 0) if "2014" in (time or "") and (bikes or 0) >= 0 and bikes is not None else bikes, docks, time, tag)
-        for station, bikes, docks, time, tag in tables["status_readings"]
-    ]
+    tables["status_readings"] = [flipped(*reading) for reading in tables["status_readings"]]
     assert_same_rows(estimates(inputs(**tables)), estimates(awkward_dir))
 
 
@@ -265,7 +294,8 @@ def test_the_penalty_search_saves_the_model_with_the_least_held_out_error(spark,
     assert [trial.penalty_exponent for trial in trials] == [-1, -2, -3, -4]
     for trial in trials:
         assert (trial.training_rows, trial.holdout_rows) == (len(earlier), len(held_out))
-        assert trial.training_cost == pytest.approx(least_hinge_cost(*problem, 10.0**trial.penalty_exponent), rel=0.0101)
+        least = least_hinge_cost(*problem, 10.0**trial.penalty_exponent)
+        assert trial.training_cost == pytest.approx(least, rel=0.0101)
 
     (chosen,) = [trial for trial in trials if trial.chosen]
     assert chosen == min(trials, key=lambda trial: trial.holdout_error)
@@ -302,7 +332,8 @@ def test_the_balanced_sample_is_whole_even_and_repeatable(spark, small_dir):
     rate = rows.label.sum() / (rows.label == 0).sum()
     for key in ["label", "station_id", "local_date"]:
         expected = rows[rows.label == 0].groupby(key).size() * rate
-        assert (expected.sub(drawn[drawn.label == 0].groupby(key).size(), fill_value=0).abs() < 5 * expected**0.5 + 3).all()
+        deviation = expected.sub(drawn[drawn.label == 0].groupby(key).size(), fill_value=0).abs()
+        assert (deviation < 5 * expected**0.5 + 3).all()
 
     again = labelled(Dataset(spark, small_dir).observations()).select(*sample.columns).repartition(3, "city")
     assert_same_rows(sampling.balance(again, 42), sample)
