@@ -7,7 +7,7 @@ how many of those a station can have, however often it reports.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.operators.sizing import fits_broadcast, shuffle_partitions
@@ -23,6 +23,13 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return dict(counts.select("key_hash", load.alias("load")).where("load > 1").collect())
 
 
+def _salt_count(keys: Sequence[str], hot: dict[int, float]) -> Column:
+    """The number of pieces into which a row's key is split: more the hotter it is, and else 1."""
+    key_hash, hottest_first = F.xxhash64(*keys), sorted(hot, key=hot.get, reverse=True)
+    pieces = F.map_from_arrays(F.lit(hottest_first), F.lit([4 * math.ceil(hot[key]) for key in hottest_first]))
+    return F.when(key_hash.isin(hottest_first), pieces[key_hash]).otherwise(1)
+
+
 def spread_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", origin: DataFrame | None = None
 ) -> DataFrame:
@@ -42,7 +49,7 @@ def spread_join(
     hot = _hot_keys(facts if origin is None else origin, keys)
     if not hot:
         return facts.join(lookup, keys, how)
-    salts = F.when(F.xxhash64(*keys).isin(list(hot)), 4 * math.ceil(max(hot.values()))).otherwise(1)
+    salts = _salt_count(keys, hot)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
