@@ -60,11 +60,18 @@ def make_folder_until_exit(spark: SparkSession, path: str) -> None:
     storage.deleteOnExit(located)
 
 
+def remove_made_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run created under a name of its own."""
+    storage, located = _locate(spark, path)
+    storage.delete(located, True)
+    storage.cancelDeleteOnExit(located)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
     """Create a folder that must not exist yet and that lasts until the block ends."""
-    storage, located = _make_new_folder(spark, path)
+    _make_new_folder(spark, path)
     try:
         yield
     finally:
-        storage.delete(located, True)
+        remove_made_folder(spark, path)

@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.sources import filesystem
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -18,10 +20,9 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dockcast-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _new_name(parent: str) -> str:
@@ -52,10 +53,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return a scan of the result.
 
-    Unlike a cache, the written table survives the loss of any executor, needs no release, and
-    gives later joins its true size.
+    Unlike a cache, the written table survives the loss of any executor and gives later joins its
+    true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        filesystem.remove_made_folder(table.sparkSession, _table_folders.pop(table))
