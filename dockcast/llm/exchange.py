@@ -50,7 +50,7 @@ def best_class(class_pairs: np.ndarray, current: int, after: np.ndarray, before:
     gains += _gain(rest[before > 0].T, before[before > 0]).sum(axis=1)
     # A class's pairs with itself grow by both sides at once, not by each alone.
     gains += _gain(rest.diagonal() + after, before + doubled) - _gain(rest.diagonal(), before)
-    gains -= 2 * _gain(rest.sum(axis=1), after.sum() + doubled)
+    gains -= 2 * _gain(rest.sum(axis=1) + before, after.sum() + doubled)
     return int(gains.argmax())
 
 
