@@ -60,14 +60,8 @@ def _stripe_starts(stripes: DataFrame, sources: DataFrame, seed: int) -> DataFra
     return starts.withColumn("start", F.col("start") + _sum_before(stretch, ["origin", "size"], "stripe"))
 
 
-def plan_mix(
-    docs: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_copies: int = 3, seed: int = 0
-) -> DataFrame:
-    """Add or replace `size`, `source_size`, `target` (the source's) and `copies` on every row of `docs`.
-
-    `weights` has a `source` and a `weight`; see `share_out`. Null is a source like any other, a
-    source without a weight or without words gets no copies, and a null text has size 0. Repeated
-    rows are documents of their own. The same rows and seed always give the same mix.
+def _count_copies(docs: DataFrame, weights: DataFrame, budget_share: float, max_copies: int, seed: int) -> DataFrame:
+    """Each row as the struct `doc`, with its `size`, `source_size`, `target` and `copies`.
 
     No task sees a whole source: the prefix sum runs over a source's distinct sizes, then over hashed
     stripes of one size, and only then over the documents of one stripe.
@@ -75,15 +69,11 @@ def plan_mix(
     # A struct equals itself even if its field is null, so the null source survives the joins.
     origin = F.struct("source").alias("origin")
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
-    kept = docs.drop("size", "source_size", "target", "copies")
-    sized = kept.select(
-        F.struct("*").alias("doc"),
-        origin,
-        F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long").alias("size"),
-        F.pmod(order, F.lit(_STRIPES)).alias("stripe"),
-        order.alias("order"),
-    )
-    stripe_keys = ["origin", "size", "stripe"]
+    size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long")
+    stripe, stripe_keys = F.pmod(order, F.lit(_STRIPES)), ["origin", "size", "stripe"]
+    keys = F.struct(origin, size.alias("size"), stripe.alias("stripe"), order.alias("order"))
+    # As the output of a generator, the size is not counted a second time for the join's null check.
+    sized = docs.select(F.struct("*").alias("doc"), F.inline(F.array(keys)))
     stripes = checkpoint(sized.groupBy(*stripe_keys).agg(F.count("*").alias("n_docs")))
     sources = (
         stripes.groupBy("origin")
@@ -94,10 +84,25 @@ def plan_mix(
     starts = _stripe_starts(stripes, share_out(sources, budget_share, max_copies), seed)
     start = F.col("start") + _sum_before(F.col("expected"), stripe_keys, "order")
     crossed = F.floor((start % _ONE_COPY + F.col("expected")) / _ONE_COPY)
-    return sized.join(starts, stripe_keys).select("doc.*", "size", "source_size", "target", crossed.alias("copies"))
+    return sized.join(starts, stripe_keys).select("doc", "size", "source_size", "target", crossed.alias("copies"))
+
+
+def plan_mix(
+    docs: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_copies: int = 3, seed: int = 0
+) -> DataFrame:
+    """Add or replace `size`, `source_size`, `target` (the source's) and `copies` on every row of `docs`.
+
+    `weights` has a `source` and a `weight`; see `share_out`. Null is a source like any other, a
+    source without a weight or without words gets no copies, and a null text has size 0. Repeated
+    rows are documents of their own. The same rows and seed always give the same mix.
+    """
+    added = ["size", "source_size", "target", "copies"]
+    return _count_copies(docs.drop(*added), weights, budget_share, max_copies, seed).select("doc.*", *added)
 
 
-def emit_copies(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row as often as its `copies` say, numbered from 1 in `copy`."""
-    taken = planned.where(F.col("copies") > 0)
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_copies: int = 3, seed: int = 0
+) -> DataFrame:
+    """The mix itself: every row of `docs`, unchanged, as often as `plan_mix` gives it copies."""
+    counted = _count_copies(docs, weights, budget_share, max_copies, seed)
+    return counted.select(F.inline(F.array_repeat("doc", F.col("copies").cast("int"))))

@@ -10,12 +10,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm import class_model, credentials, language, mixing, packing, quality
+from dockcast.llm import class_model, credentials, jaccard, language, mixing, packing, quality, substrings, toxicity
 from dockcast.operators.sizing import widen
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.5
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,14 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is to be toxic, as learned from the labels of four fifths of the documents."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, 5)
+    model = toxicity.fit_toxicity_model(docs, read_labels(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document, repeats counted."""
     docs = read_documents(spark, data_dir)
@@ -88,6 +97,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if they share 90% of all their three-word shingles."""
+    return jaccard.similar_groups(read_documents(spark, data_dir), width=3, threshold=0.9)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document passes the rules and reads like the documents labelled as good."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
@@ -102,3 +116,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir), _in_fold(2, 4)
     identified = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 50-word passages of earlier ones, and a digest of what is left."""
+    cleaned = substrings.remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
