@@ -167,7 +167,7 @@ def _find_repeats(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _verify_and_remove(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-    spans = zip(*[field.to_pylist() for field in repeats.flatten().flatten()])
+    spans = zip(*[repeats.flatten().field(name).to_pylist() for name in ["start", "n_words", "digest"]])
     counts, removed, kept_texts = [], [], []
     for words, n_spans in zip(_split_words(texts), repeats.value_lengths().fill_null(0).to_pylist()):
         is_kept = np.ones(len(words), bool)
