@@ -37,6 +37,25 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
+def _where_shared(listed: DataFrame) -> DataFrame:
+    """The rows of `set_id` and `shingle` whose shingle another set lists too, with the least such set as `anchor`."""
+    owners = listed.groupBy("shingle").agg(F.min("set_id").alias("anchor"), F.max("set_id").alias("last"))
+    return listed.join(owners.where("anchor < last"), "shingle")
+
+
+def _members(rows: DataFrame) -> DataFrame:
+    """Each `anchor` with the sets of its neighbourhood. Sets that share too little of their prefix join none."""
+    listed = rows.select("set_id", F.explode("prefix").alias("shingle"))
+    shared = checkpoint(_where_shared(listed).select("set_id", "shingle").distinct())
+    size = F.col("n_shingles").alias("size")
+    sets = rows.groupBy("set_id", size, "n_witnesses").agg(F.min("row_key").alias("row_key"))
+    hopeful = checkpoint(sets.join(shared.groupBy("set_id").count(), "set_id").where("count >= n_witnesses"))
+    joined = _where_shared(shared.join(hopeful, "set_id", "left_semi")).select("anchor", "set_id").distinct()
+    members = checkpoint(joined.join(hopeful.select("set_id", "size", "row_key"), "set_id"))
+    release(shared, hopeful)
+    return members
+
+
 class _Neighbourhoods:
     """The stored tables of one join: a summary of each row, the members of each neighbourhood, and their texts."""
 
@@ -47,12 +66,7 @@ class _Neighbourhoods:
         self.threshold = Fraction(threshold).limit_denominator(1_000_000)
         keyed = docs.select("doc_id", "text", _row_key())
         self.rows = checkpoint(with_prefixes(keyed, width, self.threshold).drop("text"))
-
-        listed = self.rows.select("set_id", F.explode("prefix").alias("shingle"))
-        anchors = listed.groupBy("shingle").agg(F.min("set_id").alias("anchor"), F.max("set_id").alias("last"))
-        joined = listed.join(anchors.where("anchor < last"), "shingle").select("anchor", "set_id").distinct()
-        sets = self.rows.groupBy("set_id").agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("size"))
-        self.members = checkpoint(joined.join(sets, "set_id"))
+        self.members = _members(self.rows)
         texts = keyed.drop("doc_id").join(self.members, "row_key", "left_semi")
         self.texts = checkpoint(texts.dropDuplicates(["row_key"]))
 

@@ -1,9 +1,9 @@
-"""The prefix filter: a few shingles per text, of which similar texts are sure to share one.
+"""The prefix filter: a few shingles per text, of which similar texts are sure to share several.
 
 Put all shingles in one order. A set of n shingles shares at least ceil(t * n) with any set whose
-Jaccard similarity to it is t or more, so the first shared one is among its first n - ceil(t * n) + 1.
-That holds for every order. Rare shingles go first only so that unrelated texts seldom meet, and
-for that, hashed counters of a fixed size are good enough.
+Jaccard similarity to it is t or more, so the first k shared ones are among its first
+n - ceil(t * n) + k (Wang, Li and Feng, 2012). That holds for every order. Rare shingles go first only
+so that unrelated texts seldom meet, and for that, hashed counters of a fixed size are good enough.
 """
 
 from collections.abc import Iterator
@@ -27,6 +27,15 @@ def _words(texts: pa.Array, width: int) -> Ragged:
     return padded(Words.of(texts, lower=True).hashes(), width)
 
 
+def _least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    return -(-sizes * threshold.numerator // threshold.denominator)
+
+
+def _witnesses(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """The k for sets of these sizes. It grows with the prefix, as the number of chance meetings does."""
+    return np.minimum(2 + (sizes - _least_overlap(sizes, threshold)) // 3, sizes)
+
+
 def _count_hashed(docs: DataFrame, width: int) -> np.ndarray:
     """Two rows of counters over all texts: of words and of shingles. Tasks add them up slice by slice."""
 
@@ -61,7 +70,8 @@ def with_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
     """Add `set_id`, a hash of a text's shingle set, its size `n_shingles`, and its `prefix` of ranked shingles.
 
     A shingle ranks by how far its counter stands above the noise, which puts boilerplate last, then
-    by how common its words are, then by its hash.
+    by how common its words are, then by its hash. The prefix of any similar set has at least
+    `n_witnesses` shingles of this one.
     """
     word_counts, shingle_counts = _count_hashed(docs, width)
     noise = np.median(shingle_counts)
@@ -77,9 +87,10 @@ def with_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
         ranks += running[first_words + width] - running[first_words]
         ranked = shingles._replace(values=(ranks << _HASH_BITS) + shingles.values % (1 << _HASH_BITS)).distinct()
         sets = shingles.distinct()
-        least_overlap = -(-sets.lengths * threshold.numerator // threshold.denominator)
-        lengths = np.minimum(sets.lengths - least_overlap + 1, ranked.lengths)
+        least_overlap = _least_overlap(sets.lengths, threshold)
+        lengths = np.minimum(sets.lengths - least_overlap + _witnesses(sets.lengths, threshold), ranked.lengths)
         prefixes = Ragged.of_lengths(ranked.values[ranges(ranked.offsets[:-1], lengths)], lengths)
-        return [sets.sums(scramble(sets.values)), sets.lengths, prefixes.to_arrow()]
+        set_ids = sets.sums(scramble(sets.values))
+        return [set_ids, sets.lengths, _witnesses(least_overlap, threshold), prefixes.to_arrow()]
 
-    return with_text_columns(docs, summarize, "set_id long, n_shingles long, prefix array<long>")
+    return with_text_columns(docs, summarize, "set_id long, n_shingles long, n_witnesses long, prefix array<long>")
