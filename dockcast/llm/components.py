@@ -7,19 +7,19 @@ of rounds grows only with the logarithm of the longest chain.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.llm.frames import checkpoint
+from dockcast.llm.frames import checkpoint, per_key
 from dockcast.sources.scratch import release
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its least one."""
-    least = edges.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("least"))
+    least = per_key(edges, "node", least=F.min("other")).withColumnRenamed("node", "other")
     return edges.join(least, "other", "left").select("node", F.coalesce("least", "other").alias("other"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
+    least = per_key(edges, "node", least=F.min("other"))
     moved = edges.join(least, "node").select(F.explode(F.array("node", "other")), "least").toDF("node", "other")
     return moved.where("node != other").distinct()
 

@@ -26,6 +26,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         settings.set(_DROP_SHUFFLE_FILES, earlier)
 
 
+def per_key(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """One row per value of an integer `key`, to be joined back to rows of which very many may share a key.
+
+    Spark splits the partition of a hot key only if both sides of a join come straight from a shuffle.
+    Computing the key anew hides that the aggregates are partitioned by it already.
+    """
+    summary = rows.groupBy(key).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    return summary.withColumn(key, F.col(key).bitwiseXOR(0))
+
+
 def over_texts(function: Callable[..., pa.Array], return_type: str | StructType) -> Callable[..., Column]:
     """A column function that hands `function` a text column, and any others, a chunk of rows at a time."""
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.llm.components import connected_components
-from dockcast.llm.frames import checkpoint, runs
+from dockcast.llm.frames import checkpoint, per_key, runs
 from dockcast.llm.prefixes import with_prefixes
 from dockcast.llm.ragged import Ragged, chunked
 from dockcast.llm.rtree import CountTree
@@ -39,17 +39,17 @@ def _row_key() -> Column:
 
 def _where_shared(listed: DataFrame) -> DataFrame:
     """The rows of `set_id` and `shingle` whose shingle another set lists too, with the least such set as `anchor`."""
-    owners = listed.groupBy("shingle").agg(F.min("set_id").alias("anchor"), F.max("set_id").alias("last"))
+    owners = per_key(listed, "shingle", anchor=F.min("set_id"), last=F.max("set_id"))
     return listed.join(owners.where("anchor < last"), "shingle")
 
 
 def _members(rows: DataFrame) -> DataFrame:
     """Each `anchor` with the sets of its neighbourhood. Sets that share too little of their prefix join none."""
     listed = rows.select("set_id", F.explode("prefix").alias("shingle"))
-    shared = checkpoint(_where_shared(listed).select("set_id", "shingle").distinct())
+    shared = checkpoint(_where_shared(listed).select("set_id", "shingle"))
     size = F.col("n_shingles").alias("size")
     sets = rows.groupBy("set_id", size, "n_witnesses").agg(F.min("row_key").alias("row_key"))
-    hopeful = checkpoint(sets.join(shared.groupBy("set_id").count(), "set_id").where("count >= n_witnesses"))
+    hopeful = checkpoint(sets.join(shared.distinct().groupBy("set_id").count(), "set_id").where("count >= n_witnesses"))
     joined = _where_shared(shared.join(hopeful, "set_id", "left_semi")).select("anchor", "set_id").distinct()
     members = checkpoint(joined.join(hopeful.select("set_id", "size", "row_key"), "set_id"))
     release(shared, hopeful)
@@ -73,7 +73,7 @@ class _Neighbourhoods:
     def tiled(self, members: DataFrame) -> DataFrame:
         """Per `anchor`, the number of `tiles` that these members fill."""
         tiles = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / self.tile_shingles)
-        return members.groupBy("anchor").agg(F.least(tiles, F.count("*")).alias("tiles"))
+        return per_key(members, "anchor", tiles=F.least(tiles, F.count("*")))
 
     def around_anchors(self) -> DataFrame:
         """One `cell` per tile, to each of which the anchor is added."""
@@ -131,7 +131,7 @@ def _all_links(tree: CountTree, set_ids: list[int]) -> list[tuple]:
 
 
 def _group_rows(docs: DataFrame, width: int, threshold: float, tile_shingles: int) -> DataFrame:
-    """Each row's `doc_id`, `row_key` and `n_shingles`, with the `root` and least `doc_id` of its group.
+    """Each row's `doc_id`, `row_key` and `n_shingles`, with the `root` that names its group.
 
     Near copies of their anchor are connected through it, whichever tiles they lie in. Only the
     other members of a neighbourhood have to meet its other tiles, so a huge group of near copies
@@ -153,7 +153,7 @@ def _group_rows(docs: DataFrame, width: int, threshold: float, tile_shingles: in
     rooted = near.rows.withColumn("set_id", own_set).join(roots, "set_id", "left")
     rooted = checkpoint(rooted.select("doc_id", "row_key", "n_shingles", F.coalesce("root", "set_id").alias("root")))
     release(near.rows, *spent)
-    return rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root")
+    return rooted
 
 
 def similar_groups(
@@ -165,7 +165,9 @@ def similar_groups(
     link like any others; `component_id` is null only if no row of the group has an id. Other columns
     are ignored.
     """
-    return _group_rows(docs, width, threshold, tile_shingles).select("doc_id", "n_shingles", "component_id")
+    rows = _group_rows(docs, width, threshold, tile_shingles)
+    groups = per_key(rows, "root", component_id=F.min("doc_id"))
+    return rows.join(groups, "root").select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(
@@ -175,8 +177,8 @@ def drop_near_duplicates(
 
     Rows without words all stay, except that rows equal in both id and text count as one.
     """
-    firsts = _group_rows(docs, width, threshold, tile_shingles).where("doc_id <=> component_id")
-    kept = firsts.groupBy("root").agg(F.min("row_key").alias("row_key"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))["row_key"]
+    kept = _group_rows(docs, width, threshold, tile_shingles).groupBy("root").agg(first.alias("row_key"))
     keyed = docs.select(F.struct("*").alias("doc"), _row_key())
     return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("doc.*")
 
