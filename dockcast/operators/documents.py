@@ -1,6 +1,6 @@
 """Answers of the weather service: JSON documents whose `hourly.data` lists one entry per hour."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +36,29 @@ def _document_type(entry_type: str) -> str:
     return f"struct<latitude: double, longitude: double, hourly: struct<data: array<{entry_type}>>>"
 
 
+def _seal_number() -> Column:
+    """A hash of the text that a double holds exactly."""
+    return F.shiftrightunsigned(F.xxhash64("json_text"), 12)
+
+
+def _seal() -> Column:
+    return F.concat(F.lit('{"latitude":'), _seal_number(), F.lit("}"))
+
+
 def _read_enclosed(value_type: str) -> Column:
-    """Parse `json_text` inside an envelope, since `from_json` ignores whatever follows a first value."""
-    enclosed = F.expr("""concat('{"items":[', json_text, '],"closed":true}')""")
-    return F.from_json(enclosed, f"items array<{value_type}>, closed boolean, damage string", _STRICT_JSON)
+    """Parse `json_text` in the middle of a list, since `from_json` ignores whatever follows a first value.
+
+    Its two neighbours hold its own hash, so no text can close the list and forge another.
+    """
+    enclosed = F.concat(F.lit('{"items":['), F.concat_ws(",", _seal(), "json_text", _seal()), F.lit("]}"))
+    return F.from_json(enclosed, f"items array<{value_type}>, damage string", _STRICT_JSON)
 
 
-def _sole_value(envelope: str) -> Column:
-    """The value in an envelope, if there is exactly one and it has the wanted type throughout."""
-    return F.expr("if({0}.closed AND {0}.damage IS NULL AND size({0}.items) = 1, {0}.items[0], NULL)".format(envelope))
+def _sole_value(envelope: str, is_seal: Callable[[Column], Column]) -> Column:
+    """The value between the seals, if there is exactly one and it has the wanted type throughout."""
+    items = F.col(f"{envelope}.items")
+    is_sealed = (F.size(items) == 3) & is_seal(F.get(items, 0)) & is_seal(F.get(items, 2))
+    return F.when(F.isnull(f"{envelope}.damage") & is_sealed, F.get(items, 1))
 
 
 def _read_entry_by_entry(entry_type: str) -> Column:
@@ -69,9 +83,9 @@ def parse(documents: DataFrame, fields: Collection[str] = ()) -> DataFrame:
     rows = widen(documents, "json_text", _BYTES_PER_TASK)
     return (
         with_computed(rows, typed=_read_enclosed(_document_type(json_entry)))
-        .withColumn("fitting", _sole_value("typed"))
+        .withColumn("fitting", _sole_value("typed", lambda item: item["latitude"] == _seal_number()))
         .withColumn("untyped", F.when(misfit, _read_enclosed("string")))
-        .withColumn("is_json", ~misfit | F.isnotnull(_sole_value("untyped")))
+        .withColumn("is_json", ~misfit | F.isnotnull(_sole_value("untyped", lambda item: item == _seal())))
         .withColumn("document", F.coalesce("fitting", F.when(F.col("is_json"), _read_entry_by_entry(json_entry))))
         .selectExpr(
             *[column for column in documents.columns if column != "json_text"],
