@@ -1,17 +1,18 @@
 """Bringing the ride and daily weather files of several releases under one set of columns.
 
-Each function takes one table per release tag. Columns it does not know pass through, and are null
-for releases that lack them.
+For exploration, whole tables are aligned: columns unknown here pass through, and are null for
+releases that lack them. For the input tables, a `Layout` says where each known column is.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockcast.functions.csv_text import typed_fields
+from dockcast.sources.schemas import INPUT_TABLES, STATION_CSV, STATUS_CSV
 
 # Releases whose daily weather header is replaced, by position, with that of another release.
 BORROWED_WEATHER_HEADERS = {"201402": "201408"}
@@ -31,6 +32,56 @@ DAILY_WEATHER_HEADERS = [
     "Events",
 ]
 
+# The headers under which each column of the `trips` input table is delivered, in its order.
+TRIP_HEADERS = [
+    ["Trip_ID"],
+    ["Duration"],
+    ["Start_Date"],
+    ["Start_Station"],
+    ["Start_Terminal"],
+    ["End_Date"],
+    ["End_Station"],
+    ["End_Terminal"],
+    ["Bike__", "Bike_No"],
+    ["Subscriber_Type", "Subscription_Type", "Rider_Class"],
+    ["Zip_Code", "Zip"],
+]
+
+_ABSENT = -1
+
+
+class Layout(NamedTuple):
+    """How a file's lines of `width` fields fill `schema`: each column's zero-based place, or -1."""
+
+    schema: StructType
+    places: Sequence[int]
+    width: int
+    required: Sequence[str] = ()
+
+
+def _trip_places(header: list[str]) -> list[int]:
+    """Columns are found by name. One without a known name is in its usual place, unless another is there."""
+    named = [next((header.index(name) for name in names if name in header), _ABSENT) for names in TRIP_HEADERS]
+    return [usual if place == _ABSENT and usual not in named else place for usual, place in enumerate(named)]
+
+
+def _weather_header(headers: Mapping[str, list[str]], tag: str) -> list[str]:
+    own = headers[tag]
+    borrowed = headers.get(BORROWED_WEATHER_HEADERS.get(tag), own)[: len(own)]
+    return ["Date", *borrowed[1:], *own[len(borrowed) :]]
+
+
+def layout_of(kind: str, headers: Mapping[str, list[str]], tag: str) -> Layout:
+    """The layout of one release's file, given the headers of that kind of file in all releases."""
+    if kind == "trip":
+        return Layout(INPUT_TABLES["trips"][:-1], _trip_places(headers[tag]), len(headers[tag]), ["trip_id"])
+    if kind == "weather":
+        header = _weather_header(headers, tag)
+        places = [header.index(name) if name in header else _ABSENT for name in DAILY_WEATHER_HEADERS]
+        return Layout(INPUT_TABLES["daily_weather"][:-1], places, len(header))
+    schema, required = {"station": (STATION_CSV, ["station_id"]), "status": (STATUS_CSV, [])}[kind]
+    return Layout(schema, range(len(schema)), len(schema), required)
+
 
 def rename_by_position(rows: DataFrame, names: Mapping[int, str]) -> DataFrame:
     """Rename the columns at some zero-based places."""
@@ -62,15 +113,5 @@ def align_trips(by_release: Mapping[str, DataFrame]) -> DataFrame:
 
 def align_daily_weather(by_release: Mapping[str, DataFrame]) -> DataFrame:
     """All daily weather, with the first column as `Date`."""
-
-    def aligned(tag: str) -> DataFrame:
-        header = by_release.get(BORROWED_WEATHER_HEADERS.get(tag), by_release[tag]).columns
-        return rename_by_position(by_release[tag], dict(enumerate(header)) | {0: "Date"})
-
-    return union_releases({tag: aligned(tag) for tag in by_release})
-
-
-def conform(rows: DataFrame, columns: list[str], schema: StructType) -> DataFrame:
-    """Bind text `columns` to `schema` by position. Absent columns and unreadable numbers are null."""
-    texts = F.array(*[F.col(name) if name in rows.columns else F.lit(None).cast("string") for name in columns])
-    return rows.select(*[value.alias(name) for name, value in typed_fields(texts, schema).items()])
+    headers = {tag: rows.columns for tag, rows in by_release.items()}
+    return union_releases({tag: rows.toDF(*_weather_header(headers, tag)) for tag, rows in by_release.items()})

@@ -1,6 +1,6 @@
 """The CSV files inside zipped releases, named `RELEASE_KIND_data.csv`, as typed tables."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -8,7 +8,7 @@ from dockcast.functions import parsing
 from dockcast.functions.aggregates import weighted_count
 from dockcast.functions.csv_text import csv_fields, field_named, typed_fields
 from dockcast.operators import stations, status
-from dockcast.operators.alignment import BORROWED_WEATHER_HEADERS, RIDER_TYPE_FIELD, ZIP_FIELD
+from dockcast.operators.alignment import BORROWED_WEATHER_HEADERS, RIDER_TYPE_FIELD, ZIP_FIELD, Layout
 from dockcast.operators.frames import Checked, with_computed
 from dockcast.operators.sizing import task_count
 from dockcast.sources.archives import unpack
@@ -48,11 +48,19 @@ def split_lines(blocks: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", F.col("first_line_no") + F.col("place")).drop("text", "place", "first_line_no")
 
 
-def _release_blocks(archives: DataFrame, kind: str) -> DataFrame:
-    blocks = unpack(archives, rf"\d{{6}}_{kind}_data\.csv")
+def release_blocks(archives: DataFrame, *kinds: str) -> DataFrame:
+    """The blocks of lines of some kinds of member, from one pass over the archives.
+
+    The functions below each pick their own kind, so store these blocks if several will read them.
+    """
+    blocks = unpack(archives, rf"\d{{6}}_(?:{'|'.join(kinds)})_data\.csv")
     return blocks.withColumn("release_tag", F.substring(_member_name(), 1, 6))
 
 
+def _of_kind(blocks: DataFrame, kind: str) -> DataFrame:
+    return blocks.where(is_damaged() | F.col("member_path").endswith(f"_{kind}_data.csv"))
+
+
 def _body_lines(blocks: DataFrame) -> DataFrame:
     """The non-empty lines after each header."""
     return split_lines(blocks).where(is_damaged() | ((F.col("line_no") > 1) & (F.col("line_text") != "")))
@@ -85,24 +93,33 @@ def _judged(typed: DataFrame, flaw: Column) -> DataFrame:
     return typed.withColumn("reason", reason).withColumns(evidence)
 
 
-def station_lines(archives: DataFrame) -> DataFrame:
+def station_lines(blocks: DataFrame) -> DataFrame:
     """All station lines, typed and judged. `accepted` and `rejected` take them apart."""
-    typed = stations.type_listings(_bound(_body_lines(_release_blocks(archives, "station")), STATION_CSV))
+    typed = stations.type_listings(_bound(_body_lines(_of_kind(blocks, "station")), STATION_CSV))
     return _judged(typed, _flaw(STATION_CSV)).select(*_REJECT_COLUMNS, *STATIONS.names)
 
 
-def status_lines(archives: DataFrame) -> DataFrame:
+def status_lines(blocks: DataFrame) -> DataFrame:
     """All status lines, typed and judged. `accepted` and `rejected` take them apart."""
-    typed = status.with_times(_bound(_body_lines(_release_blocks(archives, "status")), STATUS_CSV))
+    typed = status.with_times(_bound(_body_lines(_of_kind(blocks, "status")), STATUS_CSV))
     judged = _judged(typed, _flaw(STATUS_CSV, "reported_at"))
     return judged.select(*_REJECT_COLUMNS, "release_tag", *HOURLY_STATUS.names)
 
 
-def bind_lines(lines: DataFrame, schema: StructType) -> Checked:
-    """Type the lines of release files that came unpacked by position, keeping `release_tag`."""
-    judged = _bound(lines, schema).withColumn("reason", _flaw(schema))
+def bind_lines(lines: DataFrame, layout: Layout) -> Checked:
+    """Type the lines of a release file that came unpacked, keeping `release_tag`.
+
+    An empty field, or `NA` for a number, is null. A line is refused only if it has the wrong width,
+    holds something else that is no number where one belongs, or lacks a required value.
+    """
+    texts = {name: F.get("fields", place) for name, place in zip(layout.schema.names, layout.places)}
+    typed = with_computed(_with_fields(lines), **typed_fields(F.array(*texts.values()), layout.schema))
+    numbers = [column.name for column in layout.schema if not isinstance(column.dataType, StringType)]
+    flaws = [F.isnull(name) & (F.lit(name in layout.required) | ~texts[name].isin(_MISSING_VALUES)) for name in numbers]
+    reason = F.when(F.size("fields") != layout.width, "field_count").when(F.greatest(*flaws), "bad_value")
+    judged = typed.withColumn("reason", reason)
     return Checked(
-        judged.where(F.isnull("reason")).select(*schema.names, "release_tag"),
+        judged.where(F.isnull("reason")).select(*layout.schema.names, "release_tag"),
         judged.where(F.isnotnull("reason")).select("member_path", "line_text", "reason"),
     )
 
@@ -129,9 +146,9 @@ def _named(name: str) -> Column:
     return field_named(F.col("fields"), F.col("names"), name)
 
 
-def trips(archives: DataFrame) -> DataFrame:
+def trips(blocks: DataFrame) -> DataFrame:
     """The rides of all releases under one set of columns. Unreadable values are null."""
-    return _records(_release_blocks(archives, "trip")).select(
+    return _records(_of_kind(blocks, "trip")).select(
         "archive_name",
         "release_tag",
         parsing.integer(_named("Trip ID"), "bigint").alias("trip_id"),
@@ -144,13 +161,18 @@ def trips(archives: DataFrame) -> DataFrame:
     )
 
 
-def daily_weather(archives: DataFrame) -> DataFrame:
-    """The daily weather of all releases under one set of columns. Unreadable values are null."""
-    release, header = F.col("release_tag"), F.col("header")
+def _with_borrowed_headers(blocks: DataFrame) -> DataFrame:
     for borrower, lender in BORROWED_WEATHER_HEADERS.items():
-        lent = F.min_by("header", F.when(release == lender, F.col("member_path")))
-        header = F.coalesce(F.when(release == borrower, lent.over(Window.partitionBy("archive_name"))), header)
-    return _records(_release_blocks(archives, "weather").withColumn("header", header)).select(
+        lenders = blocks.where(F.col("release_tag") == lender).groupBy("archive_name")
+        lent = lenders.agg(F.lit(borrower).alias("release_tag"), F.min_by("header", "member_path").alias("lent"))
+        joined = blocks.join(lent, ["archive_name", "release_tag"], "left")
+        blocks = joined.withColumn("header", F.coalesce("lent", "header")).drop("lent")
+    return blocks
+
+
+def daily_weather(blocks: DataFrame) -> DataFrame:
+    """The daily weather of all releases under one set of columns. Unreadable values are null."""
+    return _records(_with_borrowed_headers(_of_kind(blocks, "weather"))).select(
         "archive_name",
         "release_tag",
         parsing.us_date(F.get("fields", 0)).alias("local_date"),

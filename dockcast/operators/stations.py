@@ -1,5 +1,7 @@
 """Station listings: every release lists its stations again, so an id has several versions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +30,18 @@ def type_listings(listings: DataFrame) -> DataFrame:
     )
 
 
-def current(listings: DataFrame) -> DataFrame:
+def current(listings: DataFrame, tie_breakers: Sequence[str] = _TIE_BREAKERS) -> DataFrame:
     """One row per station: its listing in the newest release that has it."""
-    order = [F.desc(column) for column in ["release_tag", *_TIE_BREAKERS]]
-    newest = type_listings(keep_first(listings, ["station_id"], order))
+    order = [F.desc(column) for column in ["release_tag", *tie_breakers]]
+    newest = keep_first(type_listings(listings), ["station_id"], order)
     return newest.select(*_DESCRIPTION, "city", "installed_date", "release_tag")
 
 
+def current_imported(stored_stations: DataFrame) -> DataFrame:
+    """`current` for the table that pools all sources, whose cities are compared by their keys."""
+    return current(stored_stations, ["dock_count", "station_name", "city", "latitude", "longitude", "installed_text"])
+
+
 def cities(listings: DataFrame) -> DataFrame:
     """The current `city` of every station that has one."""
     return current(listings).select("station_id", "city").where(F.col("city").isNotNull())

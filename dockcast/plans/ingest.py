@@ -16,7 +16,7 @@ from dockcast.plans.dataset import Dataset
 from dockcast.plans.weather import store_requests, store_weather
 from dockcast.sources import tables
 from dockcast.sources.schemas import HOURLY_STATUS, STATIONS
-from dockcast.sources.scratch import materialize
+from dockcast.sources.scratch import materialize, release
 from dockcast.sources.warehouse import Warehouse
 from dockcast.tasks import run_together
 
@@ -36,12 +36,13 @@ def _unpacked_delivery(data: Dataset) -> _Delivery:
 
 
 def _packed_delivery(data: Dataset) -> _Delivery:
-    archives = data["release_archives"]
+    blocks = materialize(releases.release_blocks(data["release_archives"], "station", "status"))
     listed, hourly = run_together(
         data.spark,
-        lambda: materialize(releases.station_lines(archives)),
-        lambda: materialize(releases.without_off_hour(releases.status_lines(archives))),
+        lambda: materialize(releases.station_lines(blocks)),
+        lambda: materialize(releases.without_off_hour(releases.status_lines(blocks))),
     )
+    release(blocks)
     rejects = releases.rejected(listed, hourly)
     return _Delivery("release_archives", releases.accepted(listed), releases.accepted(hourly), rejects)
 
@@ -78,6 +79,11 @@ def curate_for_training(data: Dataset, warehouse: Warehouse) -> None:
     )
 
 
+def imported_stations(warehouse: Warehouse) -> DataFrame:
+    """The current row of every station that an import stored, whether it came zipped or not."""
+    return stations.current_imported(warehouse.read(tables.STATIONS, STATIONS))
+
+
 def _inventory(name: str, table: DataFrame, date_column: str = "local_date") -> DataFrame:
     return table.agg(
         F.lit(name).alias("table_name"),

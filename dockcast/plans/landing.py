@@ -10,15 +10,15 @@ A raw folder may hold any of these:
     sites.csv                               city, latitude and longitude of each weather site
 """
 
-from collections.abc import Iterator
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.operators import alignment, releases
+from dockcast.operators.frames import Checked
 from dockcast.sources import files, filesystem
-from dockcast.sources.schemas import INPUT_TABLES, STATION_CSV, STATUS_CSV
+from dockcast.sources.schemas import INPUT_TABLES
 from dockcast.sources.warehouse import Warehouse
 from dockcast.tasks import run_together
 
@@ -31,48 +31,50 @@ _OWN_PATHS = {
     "weather_sites": ("sites.csv", partial(files.read_declared_csv, schema=INPUT_TABLES["weather_sites"])),
 }
 
-# The release files whose fields are bound by position, with their kind and schema.
-_POSITIONAL = {"station_listings": ("station", STATION_CSV), "status_readings": ("status", STATUS_CSV)}
+# Each input table that is made of release files, with their kind.
+_RELEASE_KINDS = {
+    "station_listings": "station",
+    "status_readings": "status",
+    "trips": "trip",
+    "daily_weather": "weather",
+}
 
 
-def _headed_releases(spark: SparkSession, raw_dir: str, kind: str, infer_types: bool) -> dict[str, DataFrame]:
-    paths = files.release_files(spark, f"{raw_dir}/releases", kind)
-    return {tag: files.read_headed_csv(spark, path, infer_types) for tag, path in paths.items()}
-
-
-def _raw_tables(spark: SparkSession, raw_dir: str, warehouse: Warehouse) -> Iterator[tuple[str, DataFrame]]:
-    for table, (path, read) in _OWN_PATHS.items():
-        if filesystem.exists(spark, f"{raw_dir}/{path}"):
-            yield table, read(spark, f"{raw_dir}/{path}")
-    for table, (kind, schema) in _POSITIONAL.items():
-        if paths := files.release_files(spark, f"{raw_dir}/releases", kind):
-            rows, rejects = releases.bind_lines(files.read_release_lines(spark, list(paths.values())), schema)
-            warehouse.quarantine(f"{kind}_files", rejects)
-            yield table, rows
-    if rides := _headed_releases(spark, raw_dir, "trip", False):
-        layout = INPUT_TABLES["trips"][:-1]
-        by_position = {tag: alignment.conform(rows, rows.columns, layout) for tag, rows in rides.items()}
-        yield "trips", alignment.union_releases(by_position)
-    if days := _headed_releases(spark, raw_dir, "weather", False):
-        columns = [*alignment.DAILY_WEATHER_HEADERS, "release_tag"]
-        aligned = alignment.align_daily_weather(days)
-        yield "daily_weather", alignment.conform(aligned, columns, INPUT_TABLES["daily_weather"])
+def _checked_releases(spark: SparkSession, kind: str, paths: dict[str, str]) -> Checked:
+    headers = {tag: files.read_headed_csv(spark, path).columns for tag, path in paths.items()}
+    bound = [
+        releases.bind_lines(files.read_release_lines(spark, path), alignment.layout_of(kind, headers, tag))
+        for tag, path in paths.items()
+    ]
+    return Checked(*[reduce(DataFrame.unionByName, parts) for parts in zip(*bound)])
 
 
 def land_raw_files(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pack raw files into the input tables that all other jobs read, and count their rows.
 
     Small files are slow to list and open, so that is paid for once. Tables without raw files are
-    left as they are, and `out_dir` can then serve as a `data_dir`.
+    left as they are, and `out_dir` can then serve as a `data_dir`. Missing values become nulls; release
+    lines of the wrong width or with an unreadable number go to `rejects/KIND_files`.
     """
     warehouse = Warehouse.at(spark, out_dir)
 
     def land(table: str, rows: DataFrame) -> DataFrame:
-        packed = rows.select(*INPUT_TABLES[table].names)
-        stored = warehouse.overwrite(f"{table}.parquet", packed.hint("rebalance") if table in _OWN_PATHS else packed)
+        stored = warehouse.overwrite(f"{table}.parquet", rows.select(*INPUT_TABLES[table].names))
         return stored.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
 
-    landings = [partial(land, table, rows) for table, rows in _raw_tables(spark, raw_dir, warehouse)]
+    def land_releases(table: str, kind: str, paths: dict[str, str]) -> DataFrame:
+        rows, rejects = _checked_releases(spark, kind, paths)
+        return run_together(spark, lambda: land(table, rows), lambda: warehouse.quarantine(f"{kind}_files", rejects))[0]
+
+    landings = [
+        partial(land, table, read(spark, f"{raw_dir}/{path}"))
+        for table, (path, read) in _OWN_PATHS.items()
+        if filesystem.exists(spark, f"{raw_dir}/{path}")
+    ] + [
+        partial(land_releases, table, kind, paths)
+        for table, kind in _RELEASE_KINDS.items()
+        if (paths := files.release_files(spark, f"{raw_dir}/releases", kind))
+    ]
     if not landings:
         raise FileNotFoundError(f"{raw_dir} holds no raw files.")
     return reduce(DataFrame.unionByName, run_together(spark, *landings))
@@ -80,7 +82,8 @@ def land_raw_files(spark: SparkSession, raw_dir: str, out_dir: str | None = None
 
 def combine_release_files(spark: SparkSession, raw_dir: str, *, kind: str = "trip") -> DataFrame:
     """Stack all releases' files of one kind for exploration, with every column and inferred types."""
-    by_release = _headed_releases(spark, raw_dir, kind, True)
+    paths = files.release_files(spark, f"{raw_dir}/releases", kind)
+    by_release = {tag: files.read_headed_csv(spark, path, infer_types=True) for tag, path in paths.items()}
     if not by_release:
         raise FileNotFoundError(f"{raw_dir}/releases holds no {kind} files.")
     align = {"trip": alignment.align_trips, "weather": alignment.align_daily_weather}

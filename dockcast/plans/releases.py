@@ -14,6 +14,10 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "release_archives")
 
 
+def _blocks(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+    return releases.release_blocks(_archives(spark, data_dir), *kinds)
+
+
 def unpack_lines(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Return every line of every whole archive and list the others in `rejects/damaged_archives`."""
     blocks = materialize(unpack(archives))
@@ -36,7 +40,7 @@ def _accept(judged: DataFrame, warehouse: Warehouse, source: str) -> DataFrame:
 
 def archive_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the station files of all archives; bad lines go to `rejects/archive_stations`."""
-    judged = releases.station_lines(_archives(spark, data_dir))
+    judged = releases.station_lines(_blocks(spark, data_dir, "station"))
     listed = _accept(judged, Warehouse.at(spark, out_dir), "archive_stations")
     described = ["station_id", "station_name", "latitude", "longitude", "dock_count", "city", "installed_date"]
     return listed.select("archive_name", "release_tag", *described)
@@ -44,25 +48,25 @@ def archive_stations(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def archive_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the status files of all archives; bad lines go to `rejects/archive_status`."""
-    judged = releases.status_lines(_archives(spark, data_dir))
+    judged = releases.status_lines(_blocks(spark, data_dir, "status"))
     return _accept(judged, Warehouse.at(spark, out_dir), "archive_status")
 
 
 def archive_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the station lines, status lines and archives that an import refuses."""
-    archives = _archives(spark, data_dir)
-    rejects = releases.rejected(releases.station_lines(archives), releases.status_lines(archives))
+    blocks = materialize(_blocks(spark, data_dir, "station", "status"))
+    rejects = releases.rejected(releases.station_lines(blocks), releases.status_lines(blocks))
     return Warehouse.at(spark, out_dir).quarantine("release_archives", rejects)
 
 
 def archive_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the ride files of all archives, whose headers differ between releases."""
-    return releases.trips(_archives(spark, data_dir))
+    return releases.trips(_blocks(spark, data_dir, "trip"))
 
 
 def archive_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the daily weather files of all archives, whose columns differ between releases."""
-    return releases.daily_weather(_archives(spark, data_dir))
+    return releases.daily_weather(materialize(_blocks(spark, data_dir, "weather")))
 
 
 def archive_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

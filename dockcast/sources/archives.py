@@ -11,6 +11,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,9 @@ ship_with_tasks(__name__)
 
 BLOCK_BYTES = 1 << 20
 
+# No line of an archive may leave before all its checksums hold. Up to this size, members wait in memory.
+_HELD_BYTES = 64 << 20
+
 _BLOCKS = schema_of(archive_name=TEXT, member_path=TEXT, header=TEXT, first_line_no=LONG, text=TEXT)
 
 # What `zipfile` and its codecs raise for cut-off, corrupt, encrypted or exotic archives.
@@ -39,35 +43,43 @@ _DAMAGE = (
 )
 
 
-def _open_if_whole(content: bytes) -> zipfile.ZipFile | None:
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        return archive if archive.testzip() is None else None
-    except _DAMAGE:
-        return None
+def _checked_members(content: bytes, wanted: str) -> dict[str, IO[bytes]]:
+    """The wanted members as streams. Those that fit in memory are inflated only once, for the check."""
+    archive, members, room = zipfile.ZipFile(io.BytesIO(content)), {}, _HELD_BYTES
+    for entry in archive.infolist():
+        is_wanted = re.fullmatch(wanted, entry.filename.rpartition("/")[2], re.ASCII | re.DOTALL)
+        if is_wanted and entry.file_size <= room:
+            members[entry.filename], room = io.BytesIO(archive.read(entry)), room - entry.file_size
+            continue
+        with archive.open(entry) as member:
+            while member.read(BLOCK_BYTES):
+                pass
+        if is_wanted:
+            members[entry.filename] = archive.open(entry)
+    return members
 
 
-def _member_blocks(archive: zipfile.ZipFile, path: str, block_bytes: int) -> Iterator[dict]:
+def _member_blocks(member: IO[bytes], block_bytes: int) -> Iterator[dict]:
     header, line_no = None, 1
-    with archive.open(path) as member:
+    with member:
         while chunk := member.read(block_bytes):
             text = (chunk + member.readline()).decode("utf-8", "replace")
             text = text.replace("\r\n", "\n").removesuffix("\n")
             if header is None:
                 header = text.partition("\n")[0]
-            yield {"member_path": path, "header": header, "first_line_no": line_no, "text": text}
+            yield {"header": header, "first_line_no": line_no, "text": text}
             line_no += text.count("\n") + 1
 
 
 def _archive_blocks(name: str, content: bytes, wanted: str, block_bytes: int) -> Iterator[dict]:
-    archive = _open_if_whole(content)
-    if archive is None:
+    try:
+        members = _checked_members(content, wanted)
+    except _DAMAGE:
         yield {"archive_name": name}
         return
-    for path in dict.fromkeys(archive.namelist()):
-        if re.fullmatch(wanted, path.rpartition("/")[2], re.ASCII | re.DOTALL):
-            for block in _member_blocks(archive, path, block_bytes):
-                yield {"archive_name": name, **block}
+    for path, member in members.items():
+        for block in _member_blocks(member, block_bytes):
+            yield {"archive_name": name, "member_path": path, **block}
 
 
 def unpack(archives: DataFrame, member_names: str = ".+", block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -1,45 +1,18 @@
 """Readers for raw files as they are delivered: folder trees of JSON, zip archives and CSV."""
 
 import re
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockcast.operators.frames import small_table
-from dockcast.operators.sizing import task_count
 from dockcast.sources import filesystem
 from dockcast.sources.schemas import TEXT, schema_of
+from dockcast.sources.trees import read_whole_files
 
 _RELEASE_FILE = r"/(\d{6})_[a-z]+_data\.csv(?:/[^/]*)?$"
 _HEADED_CSV = {"header": True, "escape": '"'}
 
-# Left to itself, Spark would start a task for every few dozen files, however tiny they are.
-_BYTES_PER_TASK = 16 << 20
-
-
-def _below(uri: Column, root: str) -> Column:
-    """The part of a file's URI under the folder `root`, as plain text."""
-    plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(plain, r"\A[^/]*:(?://[^/]*)?", "")
-    return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
-
-
-def read_whole_files(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
-    """The relative `path` and the `content` of each file under `root` whose name matches a glob.
-
-    Spark's scan passes over files of zero bytes, which is what a failed download leaves behind. They
-    are taken from the listing that Spark made for the scan; no content leaves the executors.
-    """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(root)
-    folder = filesystem.absolute_path(spark, root)
-    filled = files.select(_below(F.col("_metadata.file_path"), folder).alias("path"), "content")
-    filled = filled.coalesce(task_count(files, _BYTES_PER_TASK))
-    listed = small_table(spark, [(uri,) for uri in filesystem.listed_files(files)], schema_of(uri=TEXT))
-    blank = listed.select(_below(F.col("uri"), folder).alias("path")).join(filled, "path", "left_anti")
-    return filled.unionByName(blank.withColumn("content", F.lit(b"")))
-
 
 def read_document_tree(spark: SparkSession, root: str) -> DataFrame:
     """A folder tree with one JSON value per file, as rows of `file_path` and `json_text`."""
@@ -56,7 +29,7 @@ def read_forecast_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
     """The zip files under a folder, as rows of `archive_name` and `zip_bytes`."""
-    return read_whole_files(spark, root, "*.zip").toDF("archive_name", "zip_bytes")
+    return read_whole_files(spark, root, r"(?i).*\.zip").toDF("archive_name", "zip_bytes")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -78,15 +51,15 @@ def release_files(spark: SparkSession, folder: str, kind: str) -> dict[str, str]
     return {re.search(_RELEASE_FILE, path)[1]: path for path in sorted(paths)}
 
 
-def read_release_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The non-empty lines after the header of some release files, with `member_path` and `release_tag`."""
+def read_release_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty lines after the header of a release file, with `member_path` and `release_tag`."""
     whole_lines = {"header": True, "sep": "\x1e", "quote": "", "mode": "FAILFAST"}
-    path = F.col("_metadata.file_path")
+    file = F.col("_metadata.file_path")
     return (
         spark.read.schema(schema_of(line_text=TEXT))
         .options(**whole_lines)
-        .csv(list(paths))
-        .select(path.alias("member_path"), F.regexp_extract(path, _RELEASE_FILE, 1).alias("release_tag"), "line_text")
+        .csv(path)
+        .select(file.alias("member_path"), F.regexp_extract(file, _RELEASE_FILE, 1).alias("release_tag"), "line_text")
     )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,10 +23,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return storage.isFile(located)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """A path from the root of its storage, without scheme or host."""
+def storage_and_path(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The URI of the storage that holds a path, and the path from that storage's root."""
     storage, located = _locate(spark, path)
-    return storage.makeQualified(located).toUri().getPath()
+    return storage.getUri().toString(), storage.makeQualified(located).toUri().getPath()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -35,11 +35,6 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(located) or []]
 
 
-def listed_files(rows: DataFrame) -> list[str]:
-    """`rows.inputFiles()` in one call to the JVM instead of one per file."""
-    return rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString(" ").split()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     storage, located = _locate(spark, path)

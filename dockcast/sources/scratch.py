@@ -65,6 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def release(*tables: DataFrame) -> None:
-    """Remove the files of tables that `materialize` returned and that nothing will read again."""
+    """Remove the files of tables that `materialize` returned and nothing will read again; others have none."""
     for table in tables:
-        filesystem.remove_made_folder(table.sparkSession, _table_folders.pop(table))
+        if folder := _table_folders.pop(table, None):
+            filesystem.remove_made_folder(table.sparkSession, folder)

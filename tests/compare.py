@@ -7,15 +7,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dockcast.sources.schemas import INPUT_TABLES
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """The result of a query over the input tables of a folder."""
+    """The result of a query over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql).arrow())
 
 

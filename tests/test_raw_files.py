@@ -1,6 +1,9 @@
 """Raw files become input tables. All file contents here are made up for the tests."""
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv
 
 from dockcast.plans import landing, weather
 from dockcast.sources import files
@@ -18,6 +21,8 @@ RAW = {
     "forecasts/notes.txt": "not a forecast",
     "archives/one.zip": samples.zipped({"README.txt": "hello"}),
     "archives/blank.zip": b"",
+    "archives/_two.zip": samples.zipped({"README.txt": "hidden from Spark"}),
+    "archives/inner/THREE.ZIP": samples.zipped({"README.txt": "upper case"}),
     "archives/notes.txt": "not an archive",
     "weather.csv": "first\n\nthird,line\n",
     "sites.csv": "city,lat,long\nCove,37.5,-122\n",
@@ -34,20 +39,25 @@ RAW = {
 }
 
 
-@pytest.fixture(scope="module")
-def raw_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("raw files")
-    for path, content in RAW.items():
+def write_raw(folder, contents: dict) -> str:
+    for path, content in contents.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(content if isinstance(content, bytes) else content.encode())
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def raw_dir(tmp_path_factory):
+    return write_raw(tmp_path_factory.mktemp("raw files"), RAW)
+
+
 def test_landing_fills_every_input_table(spark, raw_dir, out_dir):
     expected = {
         "weather_docs": [(path.removeprefix("weather/"), text) for path, text in RAW.items() if "weather/" in path],
         "forecast_docs": [("2013-11-02-17-00", "Cove", "{}")],
-        "release_archives": [("one.zip", RAW["archives/one.zip"]), ("blank.zip", b"")],
+        "release_archives": [
+            (name, RAW[f"archives/{name}"]) for name in ["one.zip", "blank.zip", "_two.zip", "inner/THREE.ZIP"]
+        ],
         "weather_lines": [(1, "first"), (2, ""), (3, "third,line")],
         "weather_sites": [("Cove", 37.5, -122.0)],
         "station_listings": [(2, 'Mill, "Old" ', 37.25, -122.0, 15, "Alder Bay", "8/6/2013", "201402")],
@@ -72,6 +82,48 @@ def test_landing_fills_every_input_table(spark, raw_dir, out_dir):
     assert_same_rows(verdicts, [("Alder Bay+%41", "valid"), ("Cove", "empty")])
 
 
+def test_missing_values_land_as_nulls_and_only_bad_lines_are_refused(spark, tmp_path, out_dir):
+    swapped = TRIP_HEADER.replace("Trip ID,Duration", "Duration,Trip ID") + ",Zip Code,Subscriber Type"
+    lines = {
+        "station": ["header", "2,,,,,,", ",No id,37,-122,15,Cove,"],
+        "status": ["header", ",,3,2013-10-01 08:00:00", "2,many,3,2013-10-01 08:00:00"],
+        "trip": [swapped, "600,1,,A,2,,B,3,,94107,Customer", "garbage", "60,2,,A,,2,,B,3,7,1,Customer", "60,,,,,,,,,,"],
+        "weather": ["PDT,Mean TemperatureF,Zip", "9/1/2014,,95113", "9/2/2014,warm,95113", "9/3/2014,70"],
+    }
+    raw = {f"releases/201408_{kind}_data.csv": "\n".join(file_lines) for kind, file_lines in lines.items()}
+    landing.land_raw_files(spark, write_raw(tmp_path / "raw", raw), out_dir)
+    landed = {
+        "station_listings": (2, None, None, None, None, None, None),
+        "status_readings": (None, None, 3, "2013-10-01 08:00:00"),
+        "trips": (1, 600, None, "A", 2, None, "B", 3, None, "Customer", "94107"),
+        "daily_weather": ("95113", "9/1/2014", None, None, None, None, None),
+    }
+    reasons = {
+        "station": ["bad_value"],
+        "status": ["bad_value"],
+        "trip": ["field_count", "field_count", "bad_value"],
+        "weather": ["bad_value", "field_count"],
+    }
+    for (table, row), kind in zip(landed.items(), lines):
+        assert_same_rows(read_input(spark, out_dir, table), [(*row, "201408")])
+        rejects = spark.read.parquet(f"{out_dir}/rejects/{kind}_files").select("line_text", "reason")
+        assert_same_rows(rejects, list(zip(lines[kind][2:], reasons[kind], strict=True)))
+
+
+def test_tables_written_as_release_files_land_unchanged(spark, small_dir, tmp_path, out_dir):
+    kinds = {"station_listings": "station", "status_readings": "status"}
+    (tmp_path / "releases").mkdir()
+    for table, kind in kinds.items():
+        rows = pq.read_table(f"{small_dir}/{table}.parquet")
+        for tag in samples.RELEASES:
+            release = rows.filter(pc.field("release_tag") == tag).drop_columns("release_tag")
+            csv.write_csv(release, tmp_path / f"releases/{tag}_{kind}_data.csv")
+    landing.land_raw_files(spark, str(tmp_path), out_dir)
+    for table in kinds:
+        landed, given = read_input(spark, out_dir, table), read_input(spark, small_dir, table).replace("", None)
+        assert landed.count() == given.count() and landed.exceptAll(given).isEmpty()
+
+
 def test_an_empty_raw_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         landing.land_raw_files(spark, str(tmp_path))
