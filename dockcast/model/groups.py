@@ -4,6 +4,8 @@ A small group is one block, which a single task fits from start to end. Large gr
 blocks and advance together, one pass at a time, with the state of each fit kept in a table.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +13,29 @@ from pyspark.sql import functions as F
 from dockcast.model.blocks import BLOCK_ROWS, Block, pack, task_count
 from dockcast.model.fitting import station_penalty
 from dockcast.model.linear import STATION_TERM
-from dockcast.model.newton import HINGE, SEARCH, advance, label_weights, measure, shared_terms, start, station_weights
+from dockcast.model.newton import (
+    HINGE,
+    SEARCH,
+    advance,
+    give_up,
+    label_weights,
+    measure,
+    shared_terms,
+    start,
+    station_weights,
+)
 from dockcast.operators.joins import spread_join
-from dockcast.sources.scratch import materialize
+from dockcast.sources.scratch import materialize, release
 from dockcast.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_log = logging.getLogger(__name__)
+
 # A group with no more rows than this is fitted by a single task; larger ones are split.
 GROUP_BLOCK_ROWS = 100_000
 
+_STUCK_TERM = "stuck"
 _WEIGHT_LIST = "array<struct<term: string, station_id: bigint, weight: double>>"
 
 
@@ -36,13 +51,22 @@ def _block_sums(payload: bytes, state: bytes) -> list[float]:
     return measure(Block(payload), _decode(state), HINGE).tolist()
 
 
+def _advance(search: np.void, total: np.ndarray) -> np.void:
+    try:
+        return advance(search, total, HINGE)
+    except (ArithmeticError, np.linalg.LinAlgError):
+        return give_up(search)
+
+
 def _next_state(state: bytes, total: list[float]) -> tuple[bytes, bool]:
-    search = advance(_decode(state), np.array(total), HINGE)
+    search = _advance(_decode(state), np.array(total))
     return search.tobytes(), bool(search["done"])
 
 
 def _shared_rows(state: bytes) -> list[tuple]:
-    return [(term, None, weight) for term, weight in shared_terms(_decode(state)).items()]
+    search = _decode(state)
+    terms = shared_terms(search) | ({_STUCK_TERM: 1.0} if search["stuck"] else {})
+    return [(term, None, weight) for term, weight in terms.items()]
 
 
 def _station_rows(payload: bytes, state: bytes) -> list[tuple]:
@@ -54,7 +78,7 @@ def _station_rows(payload: bytes, state: bytes) -> list[tuple]:
 def _fit_alone(payload: bytes, state: bytes) -> list[tuple]:
     block, search = Block(payload), _decode(state)
     while not search["done"]:
-        search = advance(search, measure(block, search, HINGE), HINGE)
+        search = _advance(search, measure(block, search, HINGE))
     return _shared_rows(search.tobytes()) + _station_rows(payload, search.tobytes())
 
 
@@ -78,7 +102,8 @@ def _settle(blocks: DataFrame, searches: DataFrame, group: str) -> DataFrame:
         stepped = running.join(totals, group).withColumn(
             "next", _call(_next_state, "state binary, done boolean", "state", "total")
         )
-        searches = materialize(stepped.select(group, "next.*").unionByName(searches.where("done")))
+        earlier, searches = searches, materialize(stepped.select(group, "next.*").unionByName(searches.where("done")))
+        release(earlier)
     return searches
 
 
@@ -86,6 +111,7 @@ def fit_per_group(labelled: DataFrame, group: str, block_rows: int = GROUP_BLOCK
     """Fit a balanced classifier for every value of the column `group` that has both labels.
 
     Returns `group`, `term`, `station_id` and `weight`. There may be any number of groups of any size.
+    A group whose fit gets stuck keeps the best weights it reached, is logged, and does not stop the others.
     """
     sizes = labelled.groupBy(group).agg(
         F.count_if(F.col("label") == 0).alias("negatives"),
@@ -107,10 +133,13 @@ def fit_per_group(labelled: DataFrame, group: str, block_rows: int = GROUP_BLOCK
         split_blocks = blocks.where(is_split)
         settled = _settle(split_blocks, searches.where(is_split), group)
         alone = blocks.where(~is_split).join(searches.select(group, "state"), group)
-        return materialize(
+        fitted = materialize(
             weights(alone, _fit_alone, "block", "state")
             .unionByName(weights(settled, _shared_rows, "state"))
             .unionByName(weights(spread_join(split_blocks, settled, [group]), _station_rows, "block", "state"))
         )
     finally:
         blocks.unpersist()
+    if stuck := fitted.where(F.col("term") == _STUCK_TERM).take(10):
+        _log.warning("No proof of a near-least cost for groups such as %s", [row[group] for row in stuck])
+    return fitted.where(F.col("term") != _STUCK_TERM)

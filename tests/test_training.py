@@ -217,7 +217,7 @@ def test_a_fit_does_not_depend_on_how_rows_are_dealt(spark, tiny_dir, monkeypatc
 def test_degenerate_cities_are_fitted_too(spark):
     rng = np.random.default_rng(2)
     cities = []
-    for number, (size, shift, outlier) in enumerate(itertools.product([2, 5, 200], [0, 1e4], [1, 2000])):
+    for number, (size, shift, outlier) in enumerate(itertools.product([2, 5, 200], [0, 1e4, 1e6], [1, 2000])):
         rows = pd.DataFrame(np.abs(rng.standard_normal((size, 6))), columns=SCORE_COLUMNS)
         rows.loc[0, "z_precipitation"] = outlier
         ids = np.arange(size) % 4
@@ -232,6 +232,16 @@ def test_degenerate_cities_are_fitted_too(spark):
         assert hinge_cost(vector, design(shifted, ids), labels, 0.01) <= 1.0101 * least
 
 
+@pytest.mark.parametrize("block_rows", [groups.GROUP_BLOCK_ROWS, 4])
+def test_a_city_that_cannot_be_fitted_does_not_fail_the_others(spark, caplog, block_rows):
+    rows = pd.DataFrame(np.ones((8, 6)), columns=SCORE_COLUMNS).assign(station_id=[0, 1] * 4, label=[0, 1] * 4)
+    cities = pd.concat([rows.assign(city="Cove"), rows.assign(city="Dune", z_visibility=1e300)]).assign(day_of_week=0)
+    weights = groups.fit_per_group(spark.createDataFrame(cities), "city", block_rows).toPandas()
+    assert set(weights.city) == {"Cove", "Dune"} and np.isfinite(weights.weight).all()
+    assert weights.query("city == 'Cove' and station_id == 1").weight.item() > 0.9
+    assert "['Dune']" in caplog.text
+
+
 def test_rows_that_a_model_already_gets_right_do_not_stall_its_refresh(spark, tiny_dir):
     rows = labelled(Dataset(spark, tiny_dir).observations()).withColumn("station_id", F.col("label").cast("bigint"))
     sure = LinearModel({}, spark.createDataFrame([(0, -8.0), (1, 8.0)], "station_id bigint, weight double"))
