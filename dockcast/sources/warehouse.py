@@ -3,7 +3,7 @@
 import logging
 import re
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,14 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from dockcast.operators.frames import small_table
 from dockcast.sources import filesystem
-from dockcast.sources.scratch import scratch_folder
+from dockcast.sources.scratch import materialize, scratch_folder
 from dockcast.tasks import run_together
 
 _log = logging.getLogger(__name__)
 
+# Enough for a slow reader to finish with an edition that was current when it began.
+KEPT_EDITIONS = 3
+
 # Options under which every value comes back exactly as it was written.
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -50,6 +53,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _own_editions: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, out_dir: str | None) -> "Warehouse":
@@ -176,13 +180,46 @@ class Warehouse:
         self._apply_pending(table, changes.schema, partition)
         return touched
 
+    def read_settled(self, table: str, schema: StructType, partition: str, values: Collection) -> DataFrame:
+        """`read_partitions` for the table's writer, which first finishes any interrupted `upsert`."""
+        self._apply_pending(table, schema, partition)
+        return self.read_partitions(table, schema, partition, values)
+
+    def put(self, table: str, rows: DataFrame, key: Sequence[str], partition: str) -> None:
+        """Add or replace rows by key. New keys are appended; only partitions with a stored key are rewritten.
+
+        Putting the same rows again alters nothing.
+        """
+
+        def matching(some: DataFrame, others: DataFrame, how: str) -> DataFrame:
+            keys = others.select(F.struct(*key).alias("_key"))
+            return some.join(keys, F.struct(*key) == F.col("_key"), how)
+
+        def replace(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            return changes.unionByName(matching(stored, changes, "left_anti"))
+
+        self._apply_pending(table, rows.schema, partition)
+        if not filesystem.exists(self.spark, self.path(table)):
+            self.append(table, rows, partition)
+            return
+        rows = materialize(rows)
+        stored = self.read_partitions(table, rows.schema, partition, partition_values(rows, partition))
+        revised = materialize(matching(rows, stored, "left_semi"))
+        self.append(table, matching(rows, revised, "left_anti"), partition)
+        self.upsert(table, revised, partition, replace)
+
     def add_edition(self, table: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Replace a table in one step, by writing its next numbered edition.
 
         An edition counts only once it is marked complete, so readers never see a part of one and
-        a failed write leaves the earlier edition in service.
+        a failed write leaves the earlier edition in service. Of the editions that this object wrote,
+        the newest `KEPT_EDITIONS` stay; those of earlier runs are never removed.
         """
-        self._write_and_mark(f"{table}/edition-{self._last_edition(table) + 1:08d}", rows, file_format)
+        folder, own = f"{table}/edition-{self._last_edition(table) + 1:08d}", self._own_editions.setdefault(table, [])
+        self._write_and_mark(folder, rows, file_format)
+        own.append(folder)
+        if len(own) > KEPT_EDITIONS:
+            filesystem.remove_made_folder(self.spark, self.path(own.pop(0)))
 
     def read_edition(self, table: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
         """The newest complete edition of a table."""

@@ -1,8 +1,9 @@
 """Streaming jobs that keep stored tables current as files land in the input tables.
 
 Readings arrive weeks late and weather is backfilled for years, so no watermark could be safe, and
-without one Spark's state store would grow forever. State therefore lives in the stored tables, in one
-folder per day, and a micro-batch reads and rewrites only the days it touches.
+without one Spark's state store would grow forever. State therefore lives in the stored tables. A
+micro-batch reads only the days or stations it touches, and appends what is new; a day is rewritten
+only if one of its stored rows changes.
 
 Spark repeats a micro-batch that was cut short, so every step here gives the same tables when it is
 run twice. A job returns its table once it has caught up; called again with the same `out_dir` it

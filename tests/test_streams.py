@@ -4,6 +4,7 @@ import itertools
 import random
 import shutil
 import threading
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,8 +17,9 @@ from dockcast.model.scaling import STAT_TERMS
 from dockcast.operators.observations import labelled
 from dockcast.plans import observations_sql, weather_sql
 from dockcast.plans.dataset import Dataset
-from dockcast.sources.warehouse import Warehouse
-from dockcast.streaming import scoring, scoring_sql, status, status_sql, training, weather
+from dockcast.sources.schemas import LONG, schema_of
+from dockcast.sources.warehouse import KEPT_EDITIONS, Warehouse
+from dockcast.streaming import ledger, scoring, scoring_sql, status, status_sql, training, weather
 from tests import samples
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -90,13 +92,13 @@ def crash_after_each_new_write(monkeypatch) -> None:
 
         return write_and_crash
 
-    for name in ["append", "replace_partitions", "add_edition"]:
+    for name in ["append", "replace_partitions", "add_edition", "overwrite"]:
         monkeypatch.setattr(Warehouse, name, crashing(name))
 
 
 def restart_until_done(run):
     """The result of the first run that does not crash, which must not be the very first."""
-    for attempt in range(10):
+    for attempt in range(16):
         try:
             result = run()
         except StreamingQueryException as error:
@@ -177,3 +179,67 @@ def test_a_crash_does_not_make_the_model_learn_twice(spark, awkward_dir, out_dir
     crash_after_each_new_write(monkeypatch)
     restarted = restart_until_done(lambda: training.stream_model_refresh(spark, awkward_dir, out_dir))
     assert dict(restarted.groupBy("term").sum("weight").collect()) == pytest.approx(undisturbed, abs=1e-6)
+
+
+def test_a_file_that_is_delivered_again_leaves_the_model_unchanged(spark, tiny_dir, tmp_path, out_dir):
+    landing = Landing(tiny_dir, tmp_path, ["status_readings"])
+    readings = pq.read_table(f"{tiny_dir}/status_readings.parquet")
+    landing.land("status_readings", readings)
+    first = rows_of(training.stream_model_refresh(spark, landing.path, out_dir))
+    landing.land("status_readings", readings)
+    assert rows_of(training.stream_model_refresh(spark, landing.path, out_dir)) == first
+
+
+def rows_moved(spark, job) -> tuple[int, int]:
+    """The rows that a job shuffles and that it writes to any file, intermediate ones included."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        spark.range(1, numPartitions=1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first = next_stage()
+    job()
+    stages = [context.statusStore().lastStageAttempt(number) for number in range(first, next_stage())]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+
+
+@pytest.mark.parametrize(
+    ("job", "most_shuffled"),
+    [(status.stream_empty_alerts, 400), (status.stream_station_state, 10), (training.stream_weather_observations, 400)],
+)
+def test_one_reading_on_a_long_history_moves_few_rows(spark, inputs, tmp_path, out_dir, job, most_shuffled):
+    days, stations = range(1, 11), range(100)
+    hours = [datetime(2013, 10, day, hour) for day in days for hour in range(24)]
+    history = [(station, hour.hour // 4 % 2, 5, str(hour), "201402") for hour in hours for station in stations]
+    document = samples.document([samples.entry(samples.epoch(hour)) for hour in hours])
+    source = inputs(
+        station_listings=[samples.listing(station) for station in stations],
+        weather_docs=[("2013-10-01/weather_Cove.json", document)],
+    )
+    landing = Landing(source, tmp_path, ["status_readings"])
+    landing.land("status_readings", history[:-1])
+    job(spark, landing.path, out_dir)
+    landing.land("status_readings", history[-1:])
+    shuffled, written = rows_moved(spark, lambda: job(spark, landing.path, out_dir))
+    assert shuffled <= most_shuffled and 1 <= written <= 20
+
+
+def test_a_ledger_keeps_its_rows_through_compactions_and_repeats(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(ledger, "COMPACT_EVERY", 2)
+    schema = schema_of(key=LONG, value=LONG)
+    table = ledger.Ledger(Warehouse(spark, out_dir), "table", schema, ["key"])
+    states = {0: [(1, 1), (2, 1)], 1: [(1, 2), (2, 1), (3, 1)], 2: [(2, 1), (3, 2)], 7: [(1, 3), (2, 1)]}
+    for number in [0, 1, 2, 2, 7]:
+        table.revise(number, table.read(before=number), spark.createDataFrame(states[number], schema))
+        assert_same_rows(table.read(), states[number])
+    assert len(list(Path(out_dir).glob("table/*/micro_batch=*"))) <= 4
+
+
+def test_a_run_removes_its_own_old_editions_only(spark, out_dir):
+    Warehouse(spark, out_dir).add_edition("table", spark.range(1))
+    warehouse = Warehouse(spark, out_dir)
+    for size in range(2, KEPT_EDITIONS + 4):
+        warehouse.add_edition("table", spark.range(size))
+    assert sorted(int(path.name[-8:]) for path in Path(out_dir, "table").iterdir()) == [1, 4, 5, 6]
