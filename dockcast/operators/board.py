@@ -1,4 +1,7 @@
-"""The tables behind the dashboard, made from published predictions."""
+"""The tables behind the dashboard, made from published predictions.
+
+Functions that need only hours, or only stations, also take those without the other.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -1,15 +1,17 @@
 """Exact nearest-neighbour join, without comparing every point with every site.
 
 Sites are grouped into boxes, and a point is compared only with the sites of boxes that could hold
-something nearer than a site it has already found. Up to `BROADCAST_SITES` sites, the boxes are sent
-to the tasks and points are not shuffled. Beyond that, points descend a grid of ever finer cells by
-equi-joins, however far away or crowded the sites are.
+something nearer than a site it has already found. Up to `BROADCAST_SITES` sites, they are sent to
+the tasks and points are not shuffled. Beyond that, the tasks get the cells of the finest grid that
+has about as many. A point then meets the sites of its small cells by an equi-join, and only points
+near a crowded cell descend to finer grids.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockcast.operators.joins import spread_join
-from dockcast.sources.scratch import materialize
+from dockcast.sources.scratch import materialize, release
 from dockcast.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,6 +38,14 @@ _RELATIVE_SLACK = 1 + 1e-6
 _ABSOLUTE_SLACK = 1e-24
 
 
+class _Extents(NamedTuple):
+    """Per site or cell of sites, its lower and upper corner and the position of one site."""
+
+    low: np.ndarray
+    high: np.ndarray
+    sample: np.ndarray
+
+
 def nearest_candidates(
     points: DataFrame,
     sites: DataFrame,
@@ -50,8 +60,9 @@ def nearest_candidates(
     """
     few = sites.limit(broadcast_sites + 1).toArrow()
     if few.num_rows <= broadcast_sites:
-        return _search_in_tasks(points, few, sites.schema, axes)
-    return _search_by_joins(points, sites, point_key, axes)
+        positions = np.column_stack([few[column].to_numpy() for _, column in axes])
+        return _search_in_tasks(points, axes, _Extents(positions, positions, positions), few, sites.schema)
+    return _search_by_joins(points, sites, point_key, axes, broadcast_sites)
 
 
 def _reach(squared_distance):
@@ -69,23 +80,28 @@ def _boxes(positions: np.ndarray, members: np.ndarray, size: int) -> Iterator[np
         yield members
 
 
-def _nearest_pairs(points: np.ndarray, sites: np.ndarray, boxes: list[np.ndarray]) -> np.ndarray:
-    """The row numbers of points and of their nearest sites."""
+def _squared_gap(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return ((points - points.clip(low, high)) ** 2).sum(axis=-1)
+
 
-    def distances(chosen: np.ndarray, box: np.ndarray) -> np.ndarray:
-        return ((points[chosen, None] - sites[box]) ** 2).sum(axis=2)
+def _nearest_pairs(points: np.ndarray, extents: _Extents, boxes: list[np.ndarray]) -> np.ndarray:
+    """The row numbers of points and of the extents that could hold their nearest site."""
+    low, high, sample = extents
 
-    to_box = np.stack([((points - points.clip(sites[b].min(0), sites[b].max(0))) ** 2).sum(1) for b in boxes])
+    def to_samples(chosen: np.ndarray, box: np.ndarray) -> np.ndarray:
+        return ((points[chosen, None] - sample[box]) ** 2).sum(axis=2).min(axis=1)
+
+    to_box = np.stack([_squared_gap(points, low[box].min(axis=0), high[box].max(axis=0)) for box in boxes])
     home, least = to_box.argmin(axis=0), np.empty(len(points))
     for number, box in enumerate(boxes):
         chosen = np.flatnonzero(home == number)
-        least[chosen] = distances(chosen, box).min(axis=1)
+        least[chosen] = to_samples(chosen, box)
 
     pairs, apart = [], []
     for number, box in enumerate(boxes):
         chosen = np.flatnonzero(to_box[number] <= _reach(least))
-        squared = distances(chosen, box)
-        least[chosen] = np.minimum(least[chosen], squared.min(axis=1))
+        least[chosen] = np.minimum(least[chosen], to_samples(chosen, box))
+        squared = _squared_gap(points[chosen, None], low[box], high[box])
         rows, columns = np.nonzero(squared <= _reach(least[chosen, None]))
         pairs.append([chosen[rows], box[columns]])
         apart.append(squared[rows, columns])
@@ -94,22 +110,22 @@ def _nearest_pairs(points: np.ndarray, sites: np.ndarray, boxes: list[np.ndarray
 
 
 def _search_in_tasks(
-    points: DataFrame, sites: pa.Table, site_schema: StructType, axes: Sequence[tuple[str, str]]
+    points: DataFrame, axes: Sequence[tuple[str, str]], extents: _Extents, labels: pa.Table, label_schema: StructType
 ) -> DataFrame:
-    positions = np.column_stack([sites[column].to_numpy() for _, column in axes])
-    boxes = list(_boxes(positions, np.arange(len(positions)), max(8, math.isqrt(len(positions)))))
-    site_columns = [column.combine_chunks() for column in sites.columns]
-    names = [*points.columns, *site_schema.names]
+    """Each point beside the `labels` row of every extent that could hold its nearest site."""
+    boxes = list(_boxes(extents.sample, np.arange(labels.num_rows), max(8, math.isqrt(labels.num_rows))))
+    label_columns = [column.combine_chunks() for column in labels.columns]
+    names = [*points.columns, *label_schema.names]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if boxes:
                 located = np.column_stack([batch[column].to_numpy() for column, _ in axes])
-                point_rows, site_rows = _nearest_pairs(located, positions, boxes)
-                found = [column.take(site_rows) for column in site_columns]
+                point_rows, label_rows = _nearest_pairs(located, extents, boxes)
+                found = [column.take(label_rows) for column in label_columns]
                 yield pa.record_batch([*batch.take(point_rows).columns, *found], names)
 
-    return points.mapInArrow(search, StructType([*points.schema, *site_schema]).toNullable())
+    return points.mapInArrow(search, StructType([*points.schema, *label_schema]).toNullable())
 
 
 def _sum_of_squares(differences: Sequence[Column]) -> Column:
@@ -117,7 +133,7 @@ def _sum_of_squares(differences: Sequence[Column]) -> Column:
 
 
 def _search_by_joins(
-    points: DataFrame, sites: DataFrame, point_key: Sequence[str], axes: Sequence[tuple[str, str]]
+    points: DataFrame, sites: DataFrame, point_key: Sequence[str], axes: Sequence[tuple[str, str]], most_cells: int
 ) -> DataFrame:
     """Keep for each point the grid cells that could hold its nearest site, and split them until they are small.
 
@@ -131,8 +147,8 @@ def _search_by_joins(
     root_width = 2.0 ** math.frexp(width)[1]
     same_point = Window.partitionBy(*point_key)
 
-    def cell(level: int) -> Column:
-        step = root_width / _CELL_SPLIT**level
+    def cell(level: int | Column) -> Column:
+        step = root_width / F.pow(_CELL_SPLIT, F.lit(level))
         return F.array(*[F.floor((F.col(axis) - low) / step) for axis, low in zip(site_axes, corner)])
 
     def within_reach(pairs: DataFrame, at_least: Column, at_most: Column) -> DataFrame:
@@ -143,20 +159,37 @@ def _search_by_joins(
         [F.greatest(F.col(f"_low.{s}") - F.col(p), F.col(p) - F.col(f"_high.{s}"), F.lit(0.0)) for p, s in axes]
     )
     to_sample = _sum_of_squares([F.col(p) - F.col(f"_sample.{s}") for p, s in axes])
-    frontier = materialize(points.withColumn("_cell", F.lit([0] * len(axes)).cast("array<bigint>")))
-    for level in range(1, _DEEPEST_LEVEL + 1):
-        children = materialize(
-            sites.groupBy(cell(level - 1).alias("_cell"), cell(level).alias("_child")).agg(
-                F.struct(*[F.min(axis).alias(axis) for axis in site_axes]).alias("_low"),
-                F.struct(*[F.max(axis).alias(axis) for axis in site_axes]).alias("_high"),
-                F.min(F.struct(*site_axes)).alias("_sample"),
-                F.count("*").alias("_sites"),
-            )
-        )
-        open_cells = within_reach(spread_join(frontier, children, ["_cell"]), to_box, to_sample)
-        frontier = materialize(open_cells.select(*points.columns, F.col("_child").alias("_cell")))
-        if children.where(F.col("_sites") > _SITES_PER_CELL).isEmpty():
-            break
     to_site = _sum_of_squares([F.col(p) - F.col(s) for p, s in axes])
-    pairs = spread_join(frontier, sites.withColumn("_cell", cell(level)), ["_cell"])
-    return within_reach(pairs, to_site, to_site).drop("_cell")
+    summary = [
+        F.struct(*[F.min(axis).alias(axis) for axis in site_axes]).alias("_low"),
+        F.struct(*[F.max(axis).alias(axis) for axis in site_axes]).alias("_high"),
+        F.min(F.struct(*site_axes)).alias("_sample"),
+        F.count("*").alias("_sites"),
+    ]
+
+    levels = sites.withColumn("_level", F.explode(F.sequence(F.lit(1), F.lit(_DEEPEST_LEVEL))))
+    cell_counts = levels.groupBy("_level").agg(F.approx_count_distinct(F.xxhash64(cell(F.col("_level"))))).collect()
+    level = max((level for level, count in cell_counts if count <= most_cells), default=0)
+    cells = sites.groupBy(cell(level).alias("_cell")).agg(*summary)
+    top, labels = cells.toArrow(), ["_cell", "_sites"]
+    extents = _Extents(*[np.column_stack(top[name].flatten()) for name in ["_low", "_high", "_sample"]])
+    frontier = materialize(_search_in_tasks(points, axes, extents, top.select(labels), cells.select(labels).schema))
+
+    found = []
+    while True:
+        is_crowded = (F.col("_sites") > _SITES_PER_CELL) & F.lit(level < _DEEPEST_LEVEL)
+        located, crowded = sites.withColumn("_cell", cell(level)), frontier.where(is_crowded).drop("_sites")
+        pairs = spread_join(frontier.where(~is_crowded), located, ["_cell"]).drop(*labels)
+        found.append(materialize(within_reach(pairs, to_site, to_site)))
+        if crowded.isEmpty():
+            break
+        level += 1
+        wanted = located.join(crowded.select("_cell").distinct(), "_cell", "left_semi")
+        children = wanted.groupBy("_cell", cell(level).alias("_child")).agg(*summary)
+        open_cells = within_reach(spread_join(crowded, children, ["_cell"]), to_box, to_sample)
+        earlier = frontier
+        frontier = materialize(open_cells.select(*points.columns, F.col("_child").alias("_cell"), "_sites"))
+        release(earlier)
+    nearest = materialize(within_reach(reduce(DataFrame.unionByName, found), to_site, to_site))
+    release(sites, frontier, *found)
+    return nearest

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from dockcast.operators.joins import spread_join
 from dockcast.operators.nearest import BROADCAST_SITES, nearest_candidates
-from dockcast.sources.scratch import materialize
+from dockcast.sources.scratch import materialize, release
 
 EARTH_RADIUS_KM = 6371.0
 
 # No two unit vectors are this far apart.
 _SLOT_SPACING = 4.0
 
+# A mean of the same positions can differ by this much with the order in which they are added.
+_ROUNDING_DEGREES = 1e-12
+
 
 def _on_earth(places: DataFrame) -> DataFrame:
     return places.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
@@ -44,6 +47,23 @@ def _km_to_site() -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
 
 
+def with_new_cities(sites: DataFrame, typed_listings: DataFrame) -> DataFrame:
+    """The sites, and a new one at the mean position of the station versions of each city that has none."""
+    version = ["station_id", "station_name", "latitude", "longitude", "dock_count", "city", "installed_date"]
+    versions = _on_earth(typed_listings).where(F.col("city") != "").select(*version).distinct()
+    cities = versions.groupBy("city").agg(
+        F.avg("latitude").alias("mean_latitude"),
+        F.avg("longitude").alias("mean_longitude"),
+        F.count_distinct("station_id").alias("station_count"),
+    )
+    return sites.join(cities, "city", "full").select(
+        "city",
+        *[F.coalesce(axis, f"mean_{axis}").alias(axis) for axis in ["latitude", "longitude"]],
+        F.isnull("latitude").alias("is_new"),
+        F.zeroifnull("station_count").alias("station_count"),
+    )
+
+
 def nearest_site(stations: DataFrame, sites: DataFrame, broadcast_sites: int = BROADCAST_SITES) -> DataFrame:
     """Each station's nearest weather site by great circle, beside the site of its own city."""
     place = ["station_id", "city", "latitude", "longitude"]
@@ -72,12 +92,13 @@ def nearest_available(
 ) -> DataFrame:
     """For each station and `slot_no` predicted empty, the nearest station predicted to have bikes then.
 
+    The alternative is null if the station has no position, or if no placed station has bikes then.
     All slots are searched at once: each is a globe of its own, set apart on a fourth axis.
     """
     key = ["station_id", "slot_no", "local_date", "local_time"]
     positions = _on_earth(stations).select("station_id", "latitude", "longitude")
-    placed = slot_predictions.select(*key, "prediction").join(positions, "station_id")
-    placed = materialize(placed.withColumn("layer", F.col("slot_no") * _SLOT_SPACING))
+    predicted = materialize(slot_predictions.select(*key, "prediction").join(positions, "station_id", "left"))
+    placed = predicted.where(F.isnotnull("latitude")).withColumn("layer", F.col("slot_no") * _SLOT_SPACING)
     spot = [F.col(axis).alias(f"site_{axis}") for axis in ["latitude", "longitude", "layer"]]
     stocked = placed.where(F.col("prediction") == 0).groupBy(*spot).agg(F.min("station_id").alias("site"))
     candidates = nearest_candidates(
@@ -89,20 +110,19 @@ def nearest_available(
     )
     nearest = F.min(F.struct(_km_to_site().alias("distance_km"), F.col("site").alias("alternative_id")))
     found = candidates.where(F.col("layer") == F.col("site_layer")).groupBy(*key).agg(nearest.alias("nearest"))
-    return found.select(*key, "nearest.alternative_id", "nearest.distance_km")
+    empty = predicted.where(F.col("prediction") == 1)
+    return empty.join(found, key, "left").select(*key, "nearest.alternative_id", "nearest.distance_km")
 
 
 def recentre(
     stations: DataFrame, sites: DataFrame, iterations: int, broadcast_sites: int = BROADCAST_SITES
 ) -> DataFrame:
-    """Move each site to the mean of the stations nearest to it, `iterations` times (k-means).
+    """Move each site to the mean of its nearest stations, `iterations` times or until none moves (k-means).
 
     Spark ML's `KMeans` cannot start from given centres, and it needs all of them on every task.
     """
-    spark = stations.sparkSession
     spots = materialize(_on_earth(stations).groupBy("latitude", "longitude").count())
-    centres = _on_earth(sites).withColumn("station_count", F.lit(0).cast("bigint"))
-    are_few = centres.count() <= broadcast_sites
+    centres = materialize(_on_earth(sites).withColumn("station_count", F.lit(0).cast("bigint")))
     axes = [("latitude", "site_latitude"), ("longitude", "site_longitude")]
     north, east = (F.col(own) - F.col(site) for own, site in axes)
     winner = F.min(F.struct(north * north + east * east, "site"))["site"].alias("city")
@@ -112,11 +132,18 @@ def recentre(
         moved = F.try_divide(F.sum(F.col(axis) * F.col("count")), F.sum("count"))
         return F.coalesce(moved, F.min(axis)).alias(axis)
 
-    moves = [mean("latitude"), mean("longitude"), F.sum("count").alias("station_count")]
+    def shift(axis: str) -> Column:
+        return F.abs(mean(axis) - F.max(F.when(F.col("count") == 0, F.col(axis))))
+
+    has_moved = (F.greatest(shift("latitude"), shift("longitude")) > _ROUNDING_DEGREES).alias("has_moved")
+    moves = [mean("latitude"), mean("longitude"), F.sum("count").alias("station_count"), has_moved]
     for _ in range(iterations):
         candidates = nearest_candidates(spots, _contenders(centres), ["latitude", "longitude"], axes, broadcast_sites)
         assigned = candidates.groupBy(*spots.columns).agg(winner)
         anchors = centres.select("latitude", "longitude", F.lit(0).alias("count"), "city")
-        moved = assigned.unionByName(anchors).groupBy("city").agg(*moves)
-        centres = spark.createDataFrame(moved.toArrow(), moved.schema) if are_few else materialize(moved)
-    return centres
+        earlier, centres = centres, materialize(assigned.unionByName(anchors).groupBy("city").agg(*moves))
+        release(earlier, candidates)
+        if centres.where("has_moved").isEmpty():
+            break
+    release(spots)
+    return centres.drop("has_moved")

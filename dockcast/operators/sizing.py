@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame
 # By default Spark does not cut files into smaller splits than this.
 _SPLIT_BYTES = 4 << 20
 
+# Rows take up to this many times their compressed size in a hash table.
+_EXPANSION = 8
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which Spark itself would choose a join for `rows`."""
@@ -16,7 +19,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame, pieces: int = 1) -> bool:
+def fits_broadcast(rows: DataFrame, pieces: float = 1) -> bool:
     """Whether `rows`, or each of its equal `pieces`, is within `spark.sql.autoBroadcastJoinThreshold`."""
     return estimated_bytes(rows) <= pieces * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
@@ -24,10 +27,10 @@ def fits_broadcast(rows: DataFrame, pieces: int = 1) -> bool:
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare a table with about one row per key for being joined to many facts.
 
-    If it is too large to broadcast but each of its partitions is not, it is hashed, which spares
-    sorting the facts.
+    If it is too large to broadcast but each of its partitions is not, even once decompressed, it is
+    hashed, which spares sorting the facts.
     """
-    is_middling = not fits_broadcast(rows) and fits_broadcast(rows, shuffle_partitions(rows))
+    is_middling = not fits_broadcast(rows) and fits_broadcast(rows, shuffle_partitions(rows) / _EXPANSION)
     return rows.hint("shuffle_hash") if is_middling else rows
 
 

@@ -9,11 +9,16 @@ from dockcast.plans.scoring import predict_and_publish
 from dockcast.sources.scratch import materialize
 
 
-def _newest_predictions(data: Dataset, model_dir: str | None = None) -> DataFrame:
+def _newest_predictions(data: Dataset, model_dir: str | None) -> DataFrame:
     """What the hourly run would publish, without storing it."""
     return data.model(model_dir).score_forecast(materialize(data.forecast(data.newest_batch())), data.stations())
 
 
+def _hours_with_stations(data: Dataset) -> DataFrame:
+    """The newest forecast of the cities that get predictions, without pairing its hours with their stations."""
+    return data.forecast(data.newest_batch()).join(data.station_cities().select("city").distinct(), "city", "left_semi")
+
+
 def availability_board(
     spark: SparkSession,
     data_dir: str,
@@ -31,22 +36,22 @@ def availability_board(
 def board_stations_by_city(spark: SparkSession, data_dir: str, *, time_zone: str = TIME_ZONE) -> DataFrame:
     """List the dashboard's cities, each with its sorted station names."""
     data = Dataset(spark, data_dir, time_zone)
-    return board.stations_by_city(data.predictions(batch_id=data.newest_batch()))
+    forecast_cities = data.forecast(data.newest_batch()).select("city").distinct()
+    return board.stations_by_city(data.stations()).join(forecast_cities, "city", "left_semi")
 
 
 def board_slot_headers(
     spark: SparkSession, data_dir: str, *, slots: int = BOARD_SLOTS, time_zone: str = TIME_ZONE
 ) -> DataFrame:
     """Pick and label the dashboard's time slots."""
-    data = Dataset(spark, data_dir, time_zone)
-    return board.slot_headers(data.predictions(batch_id=data.newest_batch()), slots)
+    return board.slot_headers(_hours_with_stations(Dataset(spark, data_dir, time_zone)), slots)
 
 
 def board_weather_strip(
     spark: SparkSession, data_dir: str, *, slots: int = BOARD_SLOTS, time_zone: str = TIME_ZONE
 ) -> DataFrame:
     """Label the weather that the dashboard shows above each city's stations."""
-    return board.weather_strip(_newest_predictions(Dataset(spark, data_dir, time_zone)), slots)
+    return board.weather_strip(materialize(_hours_with_stations(Dataset(spark, data_dir, time_zone))), slots)
 
 
 def nearest_available_station(
@@ -57,7 +62,7 @@ def nearest_available_station(
     model_dir: str | None = None,
     time_zone: str = TIME_ZONE,
 ) -> DataFrame:
-    """Tell riders where to go instead, for every cell that the dashboard shows as unavailable."""
+    """Tell riders where to go instead, for every station and dashboard slot that is predicted empty."""
     data = Dataset(spark, data_dir, time_zone)
     return sites.nearest_available(board.within_horizon(_newest_predictions(data, model_dir), slots), data.stations())
 

@@ -64,18 +64,22 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
-NEAREST_AVAILABLE_STATION = f"""{_WITH_SLOTS}, placed AS MATERIALIZED (
-    SELECT station_id, slot_no, local_date, local_time, prediction, latitude, longitude
+NEAREST_AVAILABLE_STATION = f"""{_WITH_SLOTS}, shown AS MATERIALIZED (
+    SELECT station_id, slot_no, local_date, local_time, prediction, latitude, longitude,
+        abs(latitude) <= 90 AND abs(longitude) <= 180 AS is_placed
     FROM published JOIN slots USING (local_date, local_time) JOIN ({CURRENT_STATIONS}) USING (station_id)
-    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+), nearest AS (
+    SELECT here.station_id, slot_no, there.station_id AS alternative_id,
+        2 * 6371 * asin(least(1, sqrt(
+            sin(radians(there.latitude - here.latitude) / 2) ** 2
+            + cos(radians(here.latitude)) * cos(radians(there.latitude))
+                * sin(radians(there.longitude - here.longitude) / 2) ** 2
+        ))) AS distance_km
+    FROM shown AS here JOIN shown AS there USING (slot_no)
+    WHERE here.is_placed AND there.is_placed AND there.prediction = 0
+    QUALIFY row_number() OVER (PARTITION BY here.station_id, slot_no ORDER BY distance_km, alternative_id) = 1
 )
-SELECT here.station_id, slot_no, here.local_date, here.local_time, there.station_id AS alternative_id,
-    2 * 6371 * asin(least(1, sqrt(
-        sin(radians(there.latitude - here.latitude) / 2) ** 2
-        + cos(radians(here.latitude)) * cos(radians(there.latitude))
-            * sin(radians(there.longitude - here.longitude) / 2) ** 2
-    ))) AS distance_km
-FROM placed AS here JOIN placed AS there USING (slot_no)
-WHERE here.prediction = 1 AND there.prediction = 0
-QUALIFY row_number() OVER (PARTITION BY here.station_id, slot_no ORDER BY distance_km, alternative_id) = 1
+SELECT station_id, slot_no, local_date, local_time, alternative_id, distance_km
+FROM shown LEFT JOIN nearest USING (station_id, slot_no)
+WHERE prediction = 1
 """

@@ -6,11 +6,12 @@ import random
 import pytest
 
 from dockcast.defaults import BOARD_SLOTS
-from dockcast.operators import board, sites
+from dockcast.operators import board, nearest, sites
 from dockcast.operators.nearest import BROADCAST_SITES
 from dockcast.plans import board_sql
 from dockcast.plans import stations as jobs
 from dockcast.plans.dataset import Dataset
+from dockcast.sources.scratch import materialize
 from tests.compare import assert_same_rows, run_sql
 from tests.samples import listing
 
@@ -69,7 +70,7 @@ def world(spark, inputs):
     return Dataset(spark, inputs(weather_sites=places, station_listings=listings))
 
 
-@pytest.mark.parametrize("broadcast_sites", [BROADCAST_SITES, 0])
+@pytest.mark.parametrize("broadcast_sites", [BROADCAST_SITES, 60, 0])
 def test_nearest_site_is_exact(world, broadcast_sites):
     found = sites.nearest_site(world.stations(), world["weather_sites"], broadcast_sites)
     assert_same_rows(found, list(all_pairs_nearest(world)))
@@ -88,6 +89,20 @@ def test_available_stations_are_found_by_joins_too(spark, small_dir):
     assert_same_rows(sites.nearest_available(shown, data.stations(), 0), expected)
 
 
+def test_only_points_near_a_crowd_descend_to_finer_cells(world, monkeypatch):
+    descending = []
+
+    def counting(rows):
+        table = materialize(rows)
+        if "_cell" in table.columns:
+            descending.append(table.select("station_id").distinct().count())
+        return table
+
+    monkeypatch.setattr(nearest, "materialize", counting)
+    sites.nearest_site(world.stations().where("station_id < 160"), world["weather_sites"], 60)
+    assert descending[0] == 160 and 10 <= max(descending[1:]) < 25
+
+
 def test_a_single_site_is_found_by_joins_too(spark, inputs):
     data = Dataset(spark, inputs(weather_sites=[("Cove", -37.0, 58.0)], station_listings=[listing(1)]))
     assert_same_rows(sites.nearest_site(data.stations(), data["weather_sites"], 0), list(all_pairs_nearest(data)))
