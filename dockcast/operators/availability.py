@@ -27,13 +27,13 @@ def _weighted_zero_share(column: str) -> Column:
     return F.try_divide(weighted_count(F.col(column) == 0, ROWS), weighted_count(F.isnotnull(column), ROWS))
 
 
-def daily_by_name(readings: DataFrame, listings: DataFrame) -> DataFrame:
+def daily_by_name(dated_readings: DataFrame, listings: DataFrame) -> DataFrame:
     """Per day and station name in the reading's own release: median counts and shortage shares.
 
     A reading counts once per listing of its station. Both sides are counted before the join, so
     that is a multiplication of weights and not of rows.
     """
-    counted = status.with_times(readings).groupBy(*_LISTING_KEY, "local_date", *status.COUNTS).count()
+    counted = dated_readings.groupBy(*_LISTING_KEY, "local_date", *status.COUNTS).count()
     names = listings.groupBy(*_LISTING_KEY, "station_name").agg(F.count("*").alias("listing_count"))
     named = counted.join(as_lookup(names), _LISTING_KEY, "left")
     weight = F.col("count") * F.coalesce("listing_count", F.lit(1))

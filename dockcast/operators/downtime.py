@@ -12,9 +12,7 @@ from dockcast.functions.clock import DAY_SECONDS, HOUR_SECONDS, hour_number, wal
 from dockcast.operators import rides
 from dockcast.operators.spells import MAX_SILENCE_SECONDS
 
-_STATION_HOUR = ["station_id", "local_date", "hour_of_day"]
-
-# With less time in stock than this, a few rides would suggest an absurd demand.
+# With less time in stock than this, a few rides would suggest an absurd demand for a period.
 _LEAST_STOCKED_SECONDS = HOUR_SECONDS
 
 
@@ -36,19 +34,6 @@ def _standing(trusted_readings: DataFrame) -> DataFrame:
     )
 
 
-def _by_hour(trusted_readings: DataFrame) -> DataFrame:
-    """Per station and clock hour, the seconds its state was known, without bikes and without docks."""
-    since, until, hour = F.col("since"), F.col("until"), F.col("hour")
-    return (
-        _standing(trusted_readings)
-        .withColumn("hour", F.explode(F.sequence(hour_number(since), hour_number(until - 1))))
-        .withColumn("seconds", F.least(until, (hour + 1) * HOUR_SECONDS) - F.greatest(since, hour * HOUR_SECONDS))
-        .groupBy("station_id", "day", F.pmod(hour, F.lit(24)).cast("int").alias("hour_of_day"))
-        .agg(*_seconds_by_state())
-        .withColumn("local_date", F.date_from_unix_date(F.col("day").cast("int")))
-    )
-
-
 def _seconds_by_state() -> list[Column]:
     return [
         F.sum("seconds").alias("known_seconds"),
@@ -66,33 +51,58 @@ def by_day(trusted_readings: DataFrame) -> DataFrame:
     return dated.withColumnRenamed("day", "local_date")
 
 
-def lost_rides(trusted_readings: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per station, the rides that would have begun while it was empty, beside those that did begin.
+def _timeline(trusted_readings: DataFrame, trips: DataFrame) -> DataFrame:
+    """A station's standing readings, cut at full hours, among its `departures`, and whether it `has_bikes` then.
 
-    Demand is the station's own rate of departures while in stock, at the same hour of a workday or
-    of a weekend. Empty time for which no such rate is known is reported as `unrated_hours`.
+    That is null for a departure while no reading stands.
     """
-    started = rides.with_start_time(trips.distinct())
+    since, until, hour = F.col("since"), F.col("until"), F.col("hour")
+    stretches = (
+        _standing(trusted_readings)
+        .withColumn("hour", F.explode(F.sequence(hour_number(since), hour_number(until - 1))))
+        .withColumn("since", F.greatest(since, hour * HOUR_SECONDS))
+        .withColumn("seconds", F.least(until, (hour + 1) * HOUR_SECONDS) - since)
+        .select("station_id", "since", "seconds", F.struct("until", "bikes_available").alias("reading"))
+    )
+    started = rides.with_start_time(trips.where(F.isnotnull("start_station_id")).distinct())
     departures = started.groupBy(
-        F.col("start_station_id").alias("station_id"),
-        F.col("started_at").cast("date").alias("local_date"),
-        F.hour("started_at").alias("hour_of_day"),
-    ).count()
+        F.col("start_station_id").alias("station_id"), wall_seconds(F.col("started_at")).alias("since")
+    ).agg(F.count("*").alias("departures"))
+    in_hour = Window.partitionBy("station_id", hour_number(since)).orderBy(since)
+    return (
+        stretches.unionByName(departures, allowMissingColumns=True)
+        .withColumn("reading", F.last("reading", ignorenulls=True).over(in_hour))
+        .withColumn("has_bikes", F.when(since < F.col("reading.until"), F.col("reading.bikes_available") > 0))
+    )
+
+
+def lost_rides(trusted_readings: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per station, the rides that would have begun while it was empty, beside all that did begin.
+
+    Demand is the station's departures while a reading with bikes stood, per second that one stood,
+    at the same hour of a workday or of a weekend. A period with less than an hour in stock takes
+    the station's rate over all periods. Only a station that was never in stock has `unrated_hours`.
+    """
+    has_bikes, hour = F.col("has_bikes"), hour_number(F.col("since"))
+    is_weekend = F.weekday(F.date_from_unix_date(F.floor(hour / 24).cast("int"))) >= 5
     periods = (
-        _by_hour(trusted_readings)
-        .join(departures, _STATION_HOUR, "left")
-        .groupBy("station_id", F.weekday("local_date") >= 5, "hour_of_day")
+        _timeline(trusted_readings, trips)
+        .fillna(0, ["departures", "seconds"])
+        .groupBy("station_id", is_weekend, F.pmod(hour, F.lit(24)))
         .agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("departures"),
-            F.sum("no_bikes_seconds").alias("empty"),
-            F.sum(F.col("known_seconds") - F.col("no_bikes_seconds")).alias("stocked"),
+            F.sum("departures").alias("departures"),
+            weighted_count(has_bikes, "departures").alias("served"),
+            weighted_count(has_bikes, "seconds").alias("stocked"),
+            weighted_count(~has_bikes, "seconds").alias("empty"),
         )
     )
-    is_rated = F.col("stocked") >= _LEAST_STOCKED_SECONDS
-    missed = F.when(is_rated, F.col("empty") * F.col("departures") / F.col("stocked")).otherwise(0.0)
+    has_own_rate = F.col("stocked") >= _LEAST_STOCKED_SECONDS
+    by_own_rate = F.sum(F.when(has_own_rate, F.col("empty") * F.col("served") / F.col("stocked")).otherwise(0.0))
+    station_rate = F.try_divide(F.sum("served"), F.sum("stocked"))
+    empty_hours = F.sum("empty") / HOUR_SECONDS
     return periods.groupBy("station_id").agg(
         F.sum("departures").alias("departures"),
-        (F.sum("empty") / HOUR_SECONDS).alias("empty_hours"),
-        (weighted_count(~is_rated, "empty") / HOUR_SECONDS).alias("unrated_hours"),
-        F.sum(missed).alias("lost_rides"),
+        empty_hours.alias("empty_hours"),
+        F.when(F.isnull(station_rate), empty_hours).otherwise(0.0).alias("unrated_hours"),
+        (by_own_rate + weighted_count(~has_own_rate, "empty") * F.zeroifnull(station_rate)).alias("lost_rides"),
     )

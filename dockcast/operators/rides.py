@@ -7,7 +7,7 @@ from dockcast.functions import clock
 from dockcast.functions.aggregates import weighted_count
 from dockcast.functions.parsing import us_date, us_time, zip_code
 from dockcast.operators import status
-from dockcast.operators.frames import first_numbered, keep_first, with_computed
+from dockcast.operators.frames import first_numbered, with_computed
 from dockcast.operators.joins import spread_join
 from dockcast.operators.medians import ROWS, histogram_groups, median
 from dockcast.operators.weather import HOUR_KEY
@@ -44,9 +44,20 @@ def _count_and_median(trips: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def daily_stats(trips: DataFrame) -> DataFrame:
+def type_trips(trips: DataFrame) -> DataFrame:
+    """Add the `local_date` of each ride's start and its rider's `zip_code`."""
+    return _dated(trips).withColumn("zip_code", zip_code(F.col("zip_text")))
+
+
+def type_daily_weather(daily_weather: DataFrame) -> DataFrame:
+    """The `zip_code` and `local_date` of each row, with the measures that rides are given."""
+    typed = _with_zip_and_date(daily_weather, "date_text")
+    return typed.select("zip_code", "local_date", "mean_temperature_f", "precipitation_text", "weather_events")
+
+
+def daily_stats(typed_trips: DataFrame) -> DataFrame:
     """The number of rides and their exact median duration per start date."""
-    return _count_and_median(_dated(trips), "local_date")
+    return _count_and_median(typed_trips, "local_date")
 
 
 def duration_quantiles(trips: DataFrame) -> DataFrame:
@@ -58,20 +69,25 @@ def duration_quantiles(trips: DataFrame) -> DataFrame:
     return days.select("local_date", "ride_count", *quantiles)
 
 
-def with_daily_weather(trips: DataFrame, daily_weather: DataFrame) -> DataFrame:
-    """Each ride with every daily weather row of its rider's zip and its date; null matches null."""
-    measures = ["mean_temperature_f", "precipitation_text", "weather_events"]
+def with_daily_weather(typed_trips: DataFrame, typed_weather: DataFrame) -> DataFrame:
+    """Each ride with the measures of every weather row of its rider's zip and its date; null matches null."""
+    measures = typed_weather.drop("zip_code", "local_date").columns
     ride = ["trip_id", "release_tag", "duration_seconds", "local_date", "start_station", "subscriber_type", "zip_code"]
     key = F.struct("zip_code", "local_date").alias("zip_day")
-    weather = _with_zip_and_date(daily_weather, "date_text").select(key, F.lit(True).alias("matched"), *measures)
-    joined = spread_join(_with_zip_and_date(trips, "start_text").select(key, *ride), weather, ["zip_day"], "left")
+    weather = typed_weather.select(key, F.lit(True).alias("matched"), *measures)
+    joined = spread_join(typed_trips.select(key, *ride), weather, ["zip_day"], "left")
     return joined.select(*ride, F.col("matched").isNotNull().alias("has_weather"), *measures)
 
 
-def preview(rides_with_weather: DataFrame, count: int) -> DataFrame:
-    """The first rows of `with_daily_weather` by release and ride, for a look at the join."""
+def preview(typed_trips: DataFrame, typed_weather: DataFrame, count: int) -> DataFrame:
+    """The first rows of `with_daily_weather` by release and ride, for a look at the join.
+
+    Every ride gives at least one row, so only the first `count` rides are joined, with all their copies.
+    """
     shown = ["local_date", "start_station", "zip_code", "mean_temperature_f"]
-    first = first_numbered(rides_with_weather, ["release_tag", "trip_id", *shown], count, "row_no")
+    key = ["release_tag", "trip_id"]
+    first_rides = typed_trips.join(F.broadcast(typed_trips.select(*key).orderBy(*key).limit(count)), key, "left_semi")
+    first = first_numbered(with_daily_weather(first_rides, typed_weather), [*key, *shown], count, "row_no")
     return first.select("row_no", *shown)
 
 
@@ -172,19 +188,39 @@ def station_flow(trips: DataFrame, readings: DataFrame) -> DataFrame:
 def relocations(trips: DataFrame) -> DataFrame:
     """Per station and day, the bikes that came or went without a ride, that is, on a van.
 
-    A bike was moved if its next ride starts elsewhere than its last one ended. The move is dated
-    by that next ride. A bike can start only one ride a minute, so among records that claim more
-    the greatest `trip_id` counts, which also limits the window of a placeholder id.
+    A bike was moved if its next ride starts elsewhere than its last one ended, and the move is dated
+    by that next ride. Rides follow each other by start, end and `trip_id`. One whose start is
+    unreadable is placed by its end; one without a bike or any readable time has no place. Records
+    that agree in bike, id, times and stations are one ride.
+
+    Rides are ordered within a bike's day, and only each day's first ride meets the other days.
     """
-    ends = ["start_station_id", "end_station_id"]
-    tracked = with_start_time(trips.where(F.col("bike_id").isNotNull()))
-    tracked = keep_first(tracked, ["bike_id", "started_at"], [F.desc(column) for column in ["trip_id", *ends]])
-    left_at = F.lag("end_station_id").over(Window.partitionBy("bike_id").orderBy("started_at"))
-    moves = tracked.withColumn("left_at", left_at).where(F.col("left_at") != F.col("start_station_id"))
-    day = F.col("started_at").cast("date").alias("local_date")
+    order = ["moment", "ended_at", "trip_id", "start_station_id", "end_station_id"]
+    started_at, ended_at = us_time(F.col("start_text")), us_time(F.col("end_text"))
+    timed = with_computed(trips, moment=F.coalesce(started_at, ended_at), ended_at=ended_at)
+    placed = timed.dropna(subset=["bike_id", "moment"]).withColumn("local_date", F.col("moment").cast("date"))
+    in_day = Window.partitionBy("bike_id", "local_date").orderBy(*order)
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    was_moved, opens_day = F.col("left_at") != F.col("start_station_id"), F.col("opens_day")
+    within_days = (
+        placed.select("bike_id", "local_date", *order)
+        .distinct()
+        .withColumns(
+            {
+                "left_at": F.lag("end_station_id").over(in_day),
+                "opens_day": F.row_number().over(in_day) == 1,
+                "overnight_at": F.last("end_station_id").over(whole_day),
+            }
+        )
+        .where(opens_day | was_moved)
+    )
+    across_days = Window.partitionBy("bike_id", F.when(~opens_day, F.col("local_date"))).orderBy("local_date")
+    left_at = F.when(opens_day, F.lag("overnight_at").over(across_days)).otherwise(F.col("left_at"))
     is_removal = F.col("side") == "left_at"
     return (
-        moves.unpivot(day, ["left_at", "start_station_id"], "side", "station_id")
+        within_days.withColumn("left_at", left_at)
+        .where(was_moved)
+        .unpivot("local_date", ["left_at", "start_station_id"], "side", "station_id")
         .groupBy("station_id", "local_date")
         .agg(F.count_if(~is_removal).alias("delivered"), F.count_if(is_removal).alias("removed"))
         .withColumn("net_delivered", F.col("delivered") - F.col("removed"))

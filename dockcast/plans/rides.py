@@ -1,19 +1,21 @@
 """Reports on rides, and the exploratory analysis that sets them beside availability."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockcast.defaults import TIME_ZONE
-from dockcast.operators import availability, downtime, rides
+from dockcast.operators import availability, downtime, releases, rides, stations, status
 from dockcast.plans.dataset import Dataset
-from dockcast.plans.stations import city_centroids
-from dockcast.plans.status import daily_availability
+from dockcast.sources.scratch import materialize, release
 from dockcast.sources.warehouse import Warehouse
 from dockcast.tasks import run_together
 
 
 def daily_trip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the number of rides and their exact median duration per day."""
-    return rides.daily_stats(Dataset(spark, data_dir)["trips"])
+    return rides.daily_stats(rides.type_trips(Dataset(spark, data_dir)["trips"]))
 
 
 def approx_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +26,13 @@ def approx_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 def trips_with_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each ride that day's weather at the rider's home zip."""
     data = Dataset(spark, data_dir)
-    return rides.with_daily_weather(data["trips"], data["daily_weather"])
+    return rides.with_daily_weather(rides.type_trips(data["trips"]), rides.type_daily_weather(data["daily_weather"]))
 
 
 def trip_weather_preview(spark: SparkSession, data_dir: str, *, rows: int = 40) -> DataFrame:
     """Show the first rides with their zip's mean temperature."""
-    return rides.preview(trips_with_daily_weather(spark, data_dir), rows)
+    data = Dataset(spark, data_dir)
+    return rides.preview(rides.type_trips(data["trips"]), rides.type_daily_weather(data["daily_weather"]), rows)
 
 
 def zip_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +81,48 @@ def lost_ride_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return downtime.lost_rides(data.trusted_readings(), data["trips"])
 
 
-def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the four exploratory tables under `reports/` and sum them up in one line per day."""
-    warehouse = Warehouse.at(spark, out_dir)
+def _explore(
+    reports: Warehouse, typed_trips: DataFrame, typed_weather: DataFrame, listings: DataFrame, dated_readings: DataFrame
+) -> DataFrame:
     trip_stats, rides_with_weather, by_name, _ = run_together(
-        spark,
-        lambda: warehouse.overwrite("reports/daily_trip_stats", daily_trip_stats(spark, data_dir)),
-        lambda: warehouse.overwrite("reports/trips_with_daily_weather", trips_with_daily_weather(spark, data_dir)),
-        lambda: warehouse.overwrite("reports/daily_availability", daily_availability(spark, data_dir)),
-        lambda: warehouse.overwrite("reports/city_centroids", city_centroids(spark, data_dir)),
+        reports.spark,
+        lambda: reports.overwrite("daily_trip_stats", rides.daily_stats(typed_trips)),
+        lambda: reports.overwrite("trips_with_daily_weather", rides.with_daily_weather(typed_trips, typed_weather)),
+        lambda: reports.overwrite("daily_availability", availability.daily_by_name(dated_readings, listings)),
+        lambda: reports.overwrite("city_centroids", stations.centroids(listings)),
     )
     return availability.daily_overview(trip_stats, rides_with_weather, by_name)
+
+
+def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the four exploratory tables under `reports/` and sum them up in one line per day."""
+    data = Dataset(spark, data_dir)
+    return _explore(
+        Warehouse.at(spark, out_dir).within("reports"),
+        rides.type_trips(data["trips"]),
+        rides.type_daily_weather(data["daily_weather"]),
+        data["station_listings"],
+        status.with_times(data["status_readings"]),
+    )
+
+
+def explore_release_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Do what `exploration_report` does for the zipped releases, under `reports/archives/`.
+
+    Each archive is unpacked once for all four kinds of file. What is refused goes to
+    `rejects/release_archives`.
+    """
+    warehouse, archives = Warehouse.at(spark, out_dir), Dataset(spark, data_dir)["release_archives"]
+    blocks = materialize(releases.release_blocks(archives, "station", "status", "trip", "weather"))
+    parsers = [releases.station_lines, releases.status_lines, releases.trips, releases.daily_weather]
+    listed, readings, trips, days = run_together(spark, *[partial(materialize, parse(blocks)) for parse in parsers])
+    warehouse.quarantine("release_archives", releases.rejected(listed, readings))
+    overview = _explore(
+        warehouse.within("reports/archives"),
+        trips,
+        days.drop("archive_name", "release_tag"),
+        releases.accepted(listed).withColumn("landmark", F.col("city")),
+        releases.accepted(readings),
+    )
+    release(blocks, listed, readings, trips, days)
+    return overview

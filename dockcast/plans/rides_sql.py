@@ -2,7 +2,7 @@
 
 from dockcast.functions.parsing_sql import us_date, us_time, zip_code
 from dockcast.plans.stations_sql import CURRENT_STATIONS
-from dockcast.plans.status_sql import DAILY_AVAILABILITY, STANDING_BY_HOUR, STATUS_HISTORY
+from dockcast.plans.status_sql import DAILY_AVAILABILITY, STANDING_BY_HOUR, STATUS_HISTORY, TRUSTED_READINGS
 from dockcast.plans.weather_sql import CURATED_WEATHER
 
 RIDES = f"SELECT *, {us_date('start_text')} AS local_date, {zip_code('zip_text')} AS zip_code FROM trips"
@@ -120,16 +120,15 @@ FROM flow LEFT JOIN stock USING (station_id, hour_start)
 
 BIKE_RELOCATIONS = f"""
 WITH rides AS (
-    SELECT *
-    FROM (SELECT *, {us_time("start_text")} AS started_at FROM trips)
-    WHERE bike_id IS NOT NULL AND started_at IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY bike_id, started_at
-        ORDER BY trip_id DESC, start_station_id DESC NULLS LAST, end_station_id DESC NULLS LAST
-    ) = 1
+    SELECT DISTINCT bike_id, trip_id, start_station_id, end_station_id, {us_time("end_text")} AS ended_at,
+        coalesce({us_time("start_text")}, ended_at) AS moment
+    FROM trips
+    WHERE bike_id IS NOT NULL AND moment IS NOT NULL
 ), moves AS (
-    SELECT started_at::DATE AS local_date, start_station_id,
-        lag(end_station_id) OVER (PARTITION BY bike_id ORDER BY started_at) AS left_at
+    SELECT moment::DATE AS local_date, start_station_id, lag(end_station_id) OVER (
+        PARTITION BY bike_id
+        ORDER BY moment, ended_at NULLS FIRST, trip_id, start_station_id NULLS FIRST, end_station_id NULLS FIRST
+    ) AS left_at
     FROM rides
     QUALIFY left_at <> start_station_id
 ), sides AS (
@@ -143,20 +142,26 @@ GROUP BY ALL
 """
 
 LOST_RIDES = f"""
-WITH hours AS (
-    SELECT station_id, hour_start,
-        sum(if(bikes_available = 0, held, 0)) AS without_bikes, sum(if(bikes_available > 0, held, 0)) AS with_bikes
-    FROM ({STANDING_BY_HOUR})
-    GROUP BY ALL
+WITH events AS (
+    SELECT station_id, hour_start AS moment, bikes_available > 0 AS has_bikes, held, 0 AS begun FROM ({STANDING_BY_HOUR})
+    UNION ALL
+    SELECT start_station_id, started_at, if(started_at < reported_at + INTERVAL 1 HOUR, bikes_available > 0, NULL), 0, 1
+    FROM (SELECT DISTINCT *, {us_time("start_text")} AS started_at FROM trips)
+    ASOF LEFT JOIN ({TRUSTED_READINGS}) ON start_station_id = station_id AND started_at >= reported_at
+    WHERE start_station_id IS NOT NULL AND started_at IS NOT NULL
 ), periods AS (
-    SELECT station_id, coalesce(sum(departures), 0) AS begun, sum(without_bikes) AS dry, sum(with_bikes) AS stocked
-    FROM hours LEFT JOIN ({STATION_HOURLY_FLOW}) USING (station_id, hour_start)
-    GROUP BY station_id, isodow(hour_start) > 5, hour(hour_start)
+    SELECT station_id, sum(begun) AS all_begun, sum(if(has_bikes, begun, 0)) AS served,
+        sum(if(has_bikes, held, 0)) AS stocked, sum(if(NOT has_bikes, held, 0)) AS dry
+    FROM events
+    GROUP BY station_id, isodow(moment) > 5, hour(moment)
+), rated AS (
+    SELECT *, if(stocked >= 3600, served / stocked, sum(served) OVER own / nullif(sum(stocked) OVER own, 0)) AS rate
+    FROM periods
+    WINDOW own AS (PARTITION BY station_id)
 )
-SELECT station_id, sum(begun)::BIGINT AS departures, sum(dry) / 3600 AS empty_hours,
-    sum(if(stocked < 3600, dry, 0)) / 3600 AS unrated_hours,
-    sum(if(stocked < 3600, 0, dry * begun / stocked)) AS lost_rides
-FROM periods
+SELECT station_id, sum(all_begun)::BIGINT AS departures, sum(dry) / 3600 AS empty_hours,
+    sum(if(rate IS NULL, dry, 0)) / 3600 AS unrated_hours, sum(dry * coalesce(rate, 0)) AS lost_rides
+FROM rated
 GROUP BY station_id
 """
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockcast.defaults import TIME_ZONE
 from dockcast.operators import availability, downtime, observations, spells, status
 from dockcast.plans.dataset import Dataset
-from dockcast.sources.scratch import materialize
+from dockcast.sources.scratch import materialize, release
 from dockcast.sources.warehouse import Warehouse, partition_values
 from dockcast.tasks import run_together
 
@@ -34,9 +34,11 @@ def merge_status_releases(
     history = status.readable(readings).select(*columns, "local_date")
 
     def merge_in_turn() -> None:
-        for tag in partition_values(readings, "release_tag") if release_tag is None else [release_tag]:
-            release = materialize(history.where(F.col("release_tag") == tag))
-            warehouse.upsert(table, release, "local_date", status.with_corrections)
+        chosen = history if release_tag is None else history.where(F.col("release_tag") == release_tag)
+        staged = materialize(chosen.sortWithinPartitions("release_tag"))
+        for tag in partition_values(staged, "release_tag"):
+            warehouse.upsert(table, staged.where(F.col("release_tag") == tag), "local_date", status.with_corrections)
+        release(staged)
 
     run_together(spark, merge_in_turn, lambda: warehouse.quarantine("status_readings", status.unreadable(readings)))
     return warehouse.read_or_empty(table, history.schema).select(*columns)
@@ -57,7 +59,7 @@ def status_with_release_station(spark: SparkSession, data_dir: str) -> DataFrame
 def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per day and station name the median bikes and docks, and how often either ran out."""
     data = Dataset(spark, data_dir)
-    return availability.daily_by_name(data["status_readings"], data["station_listings"])
+    return availability.daily_by_name(status.with_times(data["status_readings"]), data["station_listings"])
 
 
 def approx_availability_medians(spark: SparkSession, data_dir: str) -> DataFrame:
