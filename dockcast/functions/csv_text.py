@@ -55,3 +55,15 @@ def typed_fields(fields: Column, schema: StructType) -> dict[str, Column]:
         column.name: _typed(F.get(fields, position), column.dataType)
         for position, column in enumerate(schema)
     }
+
+
+def plain_decimal(number: Column) -> Column:
+    """A double with all its digits and without an exponent, which Spark writes below 0.001 and from ten million on."""
+    text = number.cast("string")
+    sign = F.when(number < 0, "-").otherwise("")
+    digits = F.regexp_replace(text, r"\A-|\.|0*E.*", "")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    filled = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
+    large = F.concat(sign, F.overlay(filled, F.lit("."), exponent + 2, 0))
+    return F.when(~text.contains("E"), text).when(exponent < 0, small).otherwise(large)

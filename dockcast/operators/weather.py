@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions import parsing
-from dockcast.functions.csv_text import typed_fields
+from dockcast.functions.csv_text import plain_decimal, typed_fields
 from dockcast.operators import documents
 from dockcast.operators.frames import Checked, keep_first, with_computed
 from dockcast.operators.sizing import widen
@@ -70,14 +70,24 @@ def complete_entries(entries: DataFrame) -> DataFrame:
     return timed_entries(entries).dropna(subset=["local_date", *_NUMBERS])
 
 
-def first_per_hour(complete: DataFrame) -> DataFrame:
-    """The winning entry of each city and local hour."""
-    return keep_first(complete, HOUR_KEY, ENTRY_ORDER)
-
-
 def curate(entries: DataFrame) -> DataFrame:
     """The hourly weather table: one complete row per city, local date and local time."""
-    return first_per_hour(complete_entries(entries)).select(*HOURLY_WEATHER.names)
+    return keep_first(complete_entries(entries), HOUR_KEY, ENTRY_ORDER).select(*HOURLY_WEATHER.names)
+
+
+def as_export(entries: DataFrame) -> DataFrame:
+    """The 14 fields of the flat export as text, with numbers as plain decimals."""
+    fields = [plain_decimal(F.col(name)) if name in _NUMBERS else F.col(name) for name in HOURLY_WEATHER.names]
+    return entries.select(*[field.cast("string") for field in fields]).toDF(*HOURLY_WEATHER.names)
+
+
+def type_export(fields: DataFrame) -> DataFrame:
+    """Type rows of `as_export`, and give each an `outcome`: `complete`, `incomplete` or `rejected`."""
+    values = typed_fields(F.array(*HOURLY_WEATHER.names), HOURLY_WEATHER)
+    is_unreadable = F.greatest(*[F.isnull(values[name]) & (F.col(name) != "") for name in ["local_date", *_NUMBERS]])
+    is_incomplete = F.greatest(*[F.isnull(parsing.non_empty(F.col(name))) for name in _NUMBERS])
+    outcome = F.when(is_unreadable, "rejected").when(is_incomplete, "incomplete").otherwise("complete")
+    return fields.withColumns({**values, "outcome": outcome})
 
 
 def parse_export(lines: DataFrame) -> Checked:

@@ -3,12 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockcast.defaults import HISTORY_END, HISTORY_START, REQUEST_BUDGET, TIME_ZONE
-from dockcast.operators import coverage, weather
+from dockcast.operators import coverage, releases, sites, stations, weather
 from dockcast.plans.dataset import Dataset
 from dockcast.sources import tables
-from dockcast.sources.schemas import HOURLY_WEATHER
 from dockcast.sources.scratch import materialize
 from dockcast.sources.warehouse import Warehouse
 from dockcast.tasks import run_together
@@ -32,7 +32,7 @@ def flatten_weather_history(
     """List every hourly entry, complete or not, and export them as headerless CSV."""
     warehouse = Warehouse.at(spark, out_dir)
     entries = materialize(weather.timed_entries(Dataset(spark, data_dir, time_zone).weather_entries()))
-    warehouse.overwrite("exports/weather_history", entries.select(*HOURLY_WEATHER.names), "csv")
+    warehouse.overwrite(tables.WEATHER_EXPORT, weather.as_export(entries), "csv")
     return entries
 
 
@@ -60,13 +60,41 @@ def transform_weather_csv(spark: SparkSession, data_dir: str, out_dir: str | Non
     rows, rejects = weather.parse_export(Dataset(spark, data_dir)["weather_lines"])
     stored, _ = run_together(
         spark,
-        lambda: warehouse.overwrite_by_month("exported_weather", rows),
+        lambda: warehouse.overwrite_by_month(tables.EXPORTED_WEATHER, rows),
         lambda: warehouse.quarantine("weather_lines", rejects),
     )
     warehouse.overwrite("reports/exported_weather_range", weather.daily_range(stored))
     return stored
 
 
+def export_and_transform_weather(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, time_zone: str = TIME_ZONE
+) -> DataFrame:
+    """Export the weather documents as flat CSV, then build the typed weather table from that export alone.
+
+    Quotes are honoured, so a summary may hold commas. `reports/weather_export` counts the rows that
+    were exported, incomplete, rejected and stored.
+    """
+    warehouse = Warehouse.at(spark, out_dir)
+    entries = materialize(Dataset(spark, data_dir, time_zone).weather_entries())
+    exported, _ = run_together(
+        spark,
+        lambda: warehouse.overwrite(tables.WEATHER_EXPORT, weather.as_export(weather.timed_entries(entries)), "csv"),
+        lambda: warehouse.quarantine("weather_docs", weather.bad_documents(entries)),
+    )
+    typed, outcome = materialize(weather.type_export(exported)), F.col("outcome")
+    stored = warehouse.overwrite_by_month(tables.EXPORTED_WEATHER, typed.where(outcome == "complete").drop("outcome"))
+    counts = typed.agg(
+        F.count("*").alias("exported"), *[F.count_if(outcome == name).alias(name) for name in ["incomplete", "rejected"]]
+    ).withColumn("stored", stored.agg(F.count("*")).scalar())
+    run_together(
+        spark,
+        lambda: warehouse.overwrite("reports/weather_export", counts),
+        lambda: warehouse.overwrite("reports/exported_weather_range", weather.daily_range(stored)),
+    )
+    return stored
+
+
 def upsert_weather_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, time_zone: str = TIME_ZONE
 ) -> DataFrame:
@@ -97,6 +125,29 @@ def missing_weather_days(
     return Dataset(spark, data_dir).missing_weather(first_date, last_date)
 
 
+def register_weather_sites(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_date: date = HISTORY_START,
+    last_date: date = HISTORY_END,
+) -> DataFrame:
+    """Give every city with stations, zipped or not, a point to request weather for, and list what to fetch.
+
+    Sites set by hand stay as they are. The stored `weather_sites.parquet` can replace the input
+    table of that name, and `missing_weather` holds the requests.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, out_dir)
+    packed = releases.accepted(releases.station_lines(releases.release_blocks(data["release_archives"], "station")))
+    listed = stations.type_listings(data["station_listings"]).unionByName(packed.drop("archive_name"))
+    registered = materialize(sites.with_new_cities(data["weather_sites"], listed))
+    missing = coverage.missing_days(registered, weather.check_documents(data["weather_docs"]), first_date, last_date)
+    per_city = warehouse.overwrite("missing_weather", missing).groupBy("city").agg(F.count("*").alias("missing_days"))
+    counted = registered.join(per_city, "city", "left").fillna(0, ["missing_days"])
+    return warehouse.overwrite("weather_sites.parquet", counted)
+
+
 def store_requests(missing: DataFrame, budget: int, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Replace the list of requests for the next import; return the plan and the list as stored."""
     missing = materialize(missing)

@@ -57,6 +57,10 @@ FROM ({_HISTORY_FILES})
 
 WEATHER_ENTRIES = f"SELECT file_path, entry_no, epoch_seconds, {_COLUMNS} FROM ({timed_entries(_HISTORY_FILES)})"
 
+COMPLETE_ENTRIES = f"""
+SELECT * REPLACE (nullif(summary, '') AS summary) FROM (SELECT {_COLUMNS} FROM ({WEATHER_ENTRIES}) WHERE {_IS_COMPLETE})
+"""
+
 CURATED_WEATHER = f"""
 SELECT {_COLUMNS}
 FROM ({WEATHER_ENTRIES})

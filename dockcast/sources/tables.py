@@ -4,6 +4,8 @@ STATIONS = "stations"
 HOURLY_STATUS = "hourly_status"
 HOURLY_WEATHER = "hourly_weather"
 WEATHER_REQUESTS = "weather_requests"
+WEATHER_EXPORT = "exports/weather_history"
+EXPORTED_WEATHER = "exported_weather"
 TRAINING_EXPORT = "exports/training_set"
 FORECASTS = "forecasts"
 PREDICTIONS = "predictions"
