@@ -1,6 +1,6 @@
 """Forecast runs, called batches: their hours, and how well they matched the weather."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions import clock
@@ -51,6 +51,45 @@ def by_listing(forecast: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def station_coverage(entries: DataFrame, current_stations: DataFrame, sites: DataFrame, slots: int) -> DataFrame:
+    """For every batch and station, its forecast hours, the dashboard slots it lacks, and the first reason why.
+
+    A batch's slots are the earliest among the hours of cities with stations. Everything is settled
+    per city, and only the result is repeated for its stations.
+    """
+    key, slot = ["batch_id", "city"], ["batch_id", "local_date", "local_time"]
+    cities = current_stations.select("city").distinct()
+    hours = entries.where(~_is_incomplete()).select("city", *slot).distinct().join(cities, "city", "left_semi")
+    slot_no = F.row_number().over(Window.partitionBy("batch_id").orderBy(*slot))
+    shown = hours.select(*slot).distinct().withColumn("slot_no", slot_no).where(F.col("slot_no") <= slots)
+    counted = hours.join(shown, slot, "left").groupBy(*key)
+    counted = counted.agg(F.count("*").alias("hour_count"), F.count("slot_no").alias("slot_count"))
+    delivered = entries.groupBy(*key).agg(F.bool_or(F.col("verdict") == documents.VALID).alias("is_valid"))
+    batches = entries.select("batch_id").distinct().join(shown, "batch_id", "left").groupBy("batch_id")
+    batch_list = batches.agg(F.count("slot_no").alias("batch_slots")).agg(F.collect_list(F.struct("*"))).scalar()
+    outcome = (
+        F.when(F.isnull("city"), "no_city")
+        .when(F.isnull("is_valid") & F.isnull("has_site"), "not_requested")
+        .when(F.isnull("is_valid"), "no_document")
+        .when(~F.col("is_valid"), "bad_document")
+        .when(F.col("hour_count") == 0, "no_hours")
+        .when(F.col("missing_slots") > 0, "gaps")
+        .otherwise("covered")
+    )
+    place = F.struct("city").alias("place")
+    by_city = (
+        cities.join(sites.select("city", F.lit(True).alias("has_site")), "city", "left")
+        .withColumn("batches", batch_list)
+        .select("city", "has_site", F.inline("batches"))
+        .join(delivered.join(counted, key, "left"), key, "left")
+        .fillna(0, ["hour_count", "slot_count"])
+        .withColumn("missing_slots", (F.col("batch_slots") - F.col("slot_count")).cast("int"))
+        .select(place, "batch_id", outcome.alias("outcome"), "hour_count", "missing_slots")
+    )
+    covered = spread_join(current_stations.select(place, "station_id", "city"), by_city, ["place"])
+    return covered.select("batch_id", "station_id", "city", "outcome", "hour_count", "missing_slots")
+
+
 def error_by_lead(forecast: DataFrame, weather: DataFrame) -> DataFrame:
     """How far each forecast measure lay from the recorded one, by hours ahead of its run."""
     recorded = weather.select(*HOUR_KEY, *[F.col(m).alias(f"recorded_{m}") for m in MODEL_MEASURES])

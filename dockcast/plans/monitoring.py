@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockcast.defaults import TIME_ZONE
+from dockcast.defaults import BOARD_SLOTS, TIME_ZONE
 from dockcast.model import evaluation
 from dockcast.operators import forecasts
 from dockcast.operators.observations import labelled
@@ -47,3 +47,12 @@ def forecast_error_by_lead(spark: SparkSession, data_dir: str, *, time_zone: str
     """Measure how the forecasts' error grows with the hours they look ahead."""
     data = Dataset(spark, data_dir, time_zone)
     return forecasts.error_by_lead(data.forecast(), data.weather())
+
+
+def prediction_coverage(
+    spark: SparkSession, data_dir: str, *, slots: int = BOARD_SLOTS, time_zone: str = TIME_ZONE
+) -> DataFrame:
+    """Account for every station in every forecast run: does it get the dashboard's slots, and if not, why?"""
+    data = Dataset(spark, data_dir, time_zone)
+    entries, stations = materialize(data.forecast_entries()), materialize(data.stations())
+    return forecasts.station_coverage(entries, stations, data["weather_sites"], slots)

@@ -2,8 +2,9 @@
 
 from dockcast.plans.observations_sql import LABELLED_OBSERVATIONS, MEASURES, SCORES
 from dockcast.plans.scoring_sql import BATCH_PREDICTIONS, FORECAST_HOURS, SCALED_FORECAST, scored
+from dockcast.plans.stations_sql import CURRENT_STATIONS
 from dockcast.plans.status_sql import STATUS_HISTORY
-from dockcast.plans.weather_sql import CURATED_WEATHER
+from dockcast.plans.weather_sql import CURATED_WEATHER, DOCUMENT
 
 _CONFUSION = """count(*) FILTER (prediction = 1 AND label = 1) AS true_positives,
     count(*) FILTER (prediction = 1 AND label = 0) AS false_positives,
@@ -66,3 +67,30 @@ JOIN (
 ) USING (city, local_date, local_time, measure)
 GROUP BY ALL
 """
+
+PREDICTION_COVERAGE = f"""
+WITH hours AS MATERIALIZED (
+    SELECT batch_id, station_id, dense_rank() OVER (PARTITION BY batch_id ORDER BY local_date, local_time) AS slot_no
+    FROM ({FORECAST_HOURS}) JOIN ({CURRENT_STATIONS}) USING (city)
+), documents AS (
+    SELECT DISTINCT batch_id, city, coalesce(json_type({DOCUMENT}, '$.hourly.data') = 'ARRAY', false) AS is_valid
+    FROM forecast_docs
+), counted AS (
+    SELECT batch_id, station_id, city, count(slot_no) AS hour_count,
+        (count(*) FILTER (slot_no <= 12))::INTEGER AS own_slots,
+        least(coalesce(max(max(slot_no)) OVER (PARTITION BY batch_id), 0), 12)::INTEGER AS batch_slots
+    FROM (SELECT *, unnest((SELECT list(DISTINCT batch_id) FROM forecast_docs)) AS batch_id FROM ({CURRENT_STATIONS}))
+    LEFT JOIN hours USING (batch_id, station_id)
+    GROUP BY batch_id, station_id, city
+)
+SELECT batch_id, station_id, city,
+    CASE WHEN city IS NULL THEN 'no_city'
+        WHEN is_valid IS NULL AND city NOT IN (SELECT city FROM weather_sites) THEN 'not_requested'
+        WHEN is_valid IS NULL THEN 'no_document'
+        WHEN NOT is_valid THEN 'bad_document'
+        WHEN hour_count = 0 THEN 'no_hours'
+        WHEN own_slots < batch_slots THEN 'gaps'
+        ELSE 'covered' END AS outcome,
+    hour_count, batch_slots - own_slots AS missing_slots
+FROM counted LEFT JOIN documents USING (batch_id, city)
+"""

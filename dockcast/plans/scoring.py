@@ -4,13 +4,15 @@ They use the model among the input tables, unless `model_dir` names one that a t
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockcast.defaults import SAMPLE_SEED, TIME_ZONE
 from dockcast.model.linear import LinearModel
 from dockcast.model.scaling import scale
 from dockcast.operators import forecasts
 from dockcast.plans.dataset import Dataset
-from dockcast.plans.training import train_empty_model
+from dockcast.plans.ingest import imported_stations, ingest_all_sources
+from dockcast.plans.training import curated_observations, train_empty_model, train_from_curated
 from dockcast.sources import tables
 from dockcast.sources.schemas import FORECAST, MODEL_MEASURES, PUBLICATION, SCORE_COLUMNS
 from dockcast.sources.scratch import materialize
@@ -43,9 +45,11 @@ def _store_snapshots(data: Dataset, warehouse: Warehouse, batches: list[str]) ->
     return warehouse.read_partitions(tables.FORECASTS, FORECAST, _BATCH, batches, "csv").fillna("")
 
 
-def _store_predictions(data: Dataset, warehouse: Warehouse, batches: list[str], model: LinearModel) -> DataFrame:
+def _store_predictions(
+    data: Dataset, warehouse: Warehouse, batches: list[str], model: LinearModel, stations: DataFrame
+) -> DataFrame:
     """Snapshot and score one batch or all, replace their prediction folders and return those."""
-    predictions = model.score_forecast(_store_snapshots(data, warehouse, batches), data.stations())
+    predictions = model.score_forecast(_store_snapshots(data, warehouse, batches), stations)
     warehouse.rewrite_partitions(tables.PREDICTIONS, predictions, _BATCH, batches)
     return warehouse.read_partitions(tables.PREDICTIONS, PUBLICATION, _BATCH, batches).fillna("", [_BATCH])
 
@@ -55,8 +59,10 @@ def read_publication(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_edition(tables.PUBLICATION, PUBLICATION, "json")
 
 
-def _publish(data: Dataset, warehouse: Warehouse, batch_id: str | None, model: LinearModel) -> DataFrame:
-    predictions = _store_predictions(data, warehouse, _batches(data, batch_id)[-1:], model)
+def _publish(
+    data: Dataset, warehouse: Warehouse, batch_id: str | None, model: LinearModel, stations: DataFrame
+) -> DataFrame:
+    predictions = _store_predictions(data, warehouse, _batches(data, batch_id)[-1:], model, stations)
     warehouse.add_edition(tables.PUBLICATION, predictions, "json")
     return read_publication(warehouse)
 
@@ -98,8 +104,8 @@ def score_forecast_batches(
     time_zone: str = TIME_ZONE,
 ) -> DataFrame:
     """Score every forecast run, or the named one, into its own folder without publishing it."""
-    data = Dataset(spark, data_dir, time_zone)
-    stored = _store_predictions(data, Warehouse.at(spark, out_dir), _batches(data, batch_id), data.model(model_dir))
+    data, warehouse = Dataset(spark, data_dir, time_zone), Warehouse.at(spark, out_dir)
+    stored = _store_predictions(data, warehouse, _batches(data, batch_id), data.model(model_dir), data.stations())
     return stored.drop("dock_count", *MODEL_MEASURES, *SCORE_COLUMNS, "day_of_week")
 
 
@@ -117,7 +123,16 @@ def predict_and_publish(
     Other batches' folders are left alone, and a failed run leaves the earlier publication whole.
     """
     data = Dataset(spark, data_dir, time_zone)
-    return _publish(data, Warehouse.at(spark, out_dir), batch_id, data.model(model_dir)).drop("margin")
+    return _publish(data, Warehouse.at(spark, out_dir), batch_id, data.model(model_dir), data.stations()).drop("margin")
+
+
+def predict_from_curated(
+    spark: SparkSession, data_dir: str, out_dir: str, *, batch_id: str | None = None, time_zone: str = TIME_ZONE
+) -> DataFrame:
+    """The hourly run for all stations of an earlier import, zipped ones too, with the model trained there."""
+    warehouse = Warehouse.at(spark, out_dir)
+    model = LinearModel.load(warehouse, tables.NO_BIKES_MODEL)
+    return _publish(Dataset(spark, data_dir, time_zone), warehouse, batch_id, model, imported_stations(warehouse))
 
 
 def retrain_and_publish(
@@ -129,10 +144,34 @@ def retrain_and_publish(
     time_zone: str = TIME_ZONE,
 ) -> DataFrame:
     """Import the raw tables, train a fresh model and publish its view of the newest forecast."""
-    warehouse = Warehouse.at(spark, out_dir)
+    data, warehouse = Dataset(spark, data_dir, time_zone), Warehouse.at(spark, out_dir)
     train_empty_model(spark, data_dir, warehouse.root, seed=seed, time_zone=time_zone)
     model = LinearModel.load(warehouse, tables.NO_BIKES_MODEL)
-    published = _publish(Dataset(spark, data_dir, time_zone), warehouse, None, model)
+    published = _publish(data, warehouse, None, model, data.stations())
     return published.select(
         _BATCH, "station_id", "city", "local_date", "local_time", *SCORE_COLUMNS, "day_of_week", "margin", "prediction"
     )
+
+
+def archives_to_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    seed: int = SAMPLE_SEED,
+    time_zone: str = TIME_ZONE,
+) -> DataFrame:
+    """Import all sources, train on the stored tables and publish predictions for every stored station.
+
+    `observation_count` tells how much the model has seen of a station. `train_from_curated` and
+    `predict_from_curated` each repeat one of the later steps alone.
+    """
+    warehouse = Warehouse.at(spark, out_dir)
+    ingest_all_sources(spark, data_dir, warehouse.root, time_zone=time_zone)
+    train_from_curated(spark, warehouse.root, seed=seed)
+    published = predict_from_curated(spark, data_dir, warehouse.root, time_zone=time_zone)
+    seen = curated_observations(warehouse, imported_stations(warehouse)).groupBy("station_id").count()
+    station = ["station_id", "station_name", "city", "dock_count", F.zeroifnull("count").alias("observation_count")]
+    return published.join(seen, "station_id", "left").select(
+        _BATCH, *station, "local_date", "local_time", *SCORE_COLUMNS, "day_of_week", "margin", "prediction"
+    )

@@ -21,7 +21,7 @@ from dockcast.operators import stations
 from dockcast.operators.frames import small_table
 from dockcast.operators.observations import OBSERVATION_KEY, labelled, observe
 from dockcast.plans.dataset import Dataset
-from dockcast.plans.ingest import curate_for_training
+from dockcast.plans.ingest import curate_for_training, imported_stations
 from dockcast.plans.observations import export_scaled, self_scaled
 from dockcast.sources import schemas, tables
 from dockcast.sources.schemas import DOUBLE, INT, LONG, MODEL_TERMS, schema_of
@@ -47,6 +47,32 @@ _PENALTY_TRIALS = schema_of(
 )
 
 
+def curated_observations(
+    curated: Warehouse, current_stations: DataFrame, first_date: date | None = None, last_date: date | None = None
+) -> DataFrame:
+    """The observations that an import's stored readings and weather give for some stations."""
+    return observe(
+        curated.read_dates(tables.HOURLY_STATUS, schemas.HOURLY_STATUS, first_date, last_date),
+        current_stations.select("station_id", "city"),
+        curated.read_dates(tables.HOURLY_WEATHER, schemas.HOURLY_WEATHER, first_date, last_date),
+    )
+
+
+def _train_and_save(observed: DataFrame, warehouse: Warehouse, seed: int, station_slots: int, solver: str) -> DataFrame:
+    spark, (scaled, stats) = warehouse.spark, self_scaled(observed)
+
+    def fit_and_report() -> LinearModel:
+        sample = materialize(sampling.balance(labelled(scaled), seed))
+        fitted = vectors.train_svm(sample, station_slots, solver).with_terms(stats)
+        on_sample = F.struct(F.count("*").alias("training_rows"), evaluation.error_rate().alias("training_error"))
+        report = sampling.class_balance(scaled).withColumn("fit", fitted.score(sample).agg(on_sample).scalar())
+        warehouse.overwrite("reports/training", report.select("*", "fit.*").drop("fit"))
+        return fitted
+
+    model, _ = run_together(spark, fit_and_report, lambda: export_scaled(scaled, warehouse))
+    return vectors.weight_table(spark, vectors.to_vector(model.save(warehouse, tables.NO_BIKES_MODEL), station_slots))
+
+
 def train_from_curated(
     spark: SparkSession,
     out_dir: str,
@@ -63,24 +89,8 @@ def train_from_curated(
     the error on the balanced sample. If a class is empty the job fails and the earlier model stays.
     """
     warehouse = Warehouse.at(spark, out_dir)
-    scaled, stats = self_scaled(
-        observe(
-            warehouse.read_dates(tables.HOURLY_STATUS, schemas.HOURLY_STATUS, first_date, last_date),
-            stations.cities(warehouse.read(tables.STATIONS, schemas.STATIONS)),
-            warehouse.read_dates(tables.HOURLY_WEATHER, schemas.HOURLY_WEATHER, first_date, last_date),
-        )
-    )
-
-    def fit_and_report() -> LinearModel:
-        sample = materialize(sampling.balance(labelled(scaled), seed))
-        fitted = vectors.train_svm(sample, station_slots, solver).with_terms(stats)
-        on_sample = F.struct(F.count("*").alias("training_rows"), evaluation.error_rate().alias("training_error"))
-        report = sampling.class_balance(scaled).withColumn("fit", fitted.score(sample).agg(on_sample).scalar())
-        warehouse.overwrite("reports/training", report.select("*", "fit.*").drop("fit"))
-        return fitted
-
-    model, _ = run_together(spark, fit_and_report, lambda: export_scaled(scaled, warehouse))
-    return vectors.weight_table(spark, vectors.to_vector(model.save(warehouse, tables.NO_BIKES_MODEL), station_slots))
+    observed = curated_observations(warehouse, imported_stations(warehouse), first_date, last_date)
+    return _train_and_save(observed, warehouse, seed, station_slots, solver)
 
 
 def train_empty_model(
@@ -93,10 +103,15 @@ def train_empty_model(
     solver: str = "newton",
     time_zone: str = TIME_ZONE,
 ) -> DataFrame:
-    """Curate the raw tables, then train and save the no-bikes classifier; return its weights."""
+    """Curate the unpacked raw tables, then train and save the no-bikes classifier; return its weights.
+
+    They are curated under `training_inputs/`, so the tables of an import in the same folder stay whole.
+    """
     warehouse = Warehouse.at(spark, out_dir)
-    curate_for_training(Dataset(spark, data_dir, time_zone), warehouse)
-    return train_from_curated(spark, warehouse.root, seed=seed, station_slots=station_slots, solver=solver)
+    curated = warehouse.within("training_inputs")
+    curate_for_training(Dataset(spark, data_dir, time_zone), curated)
+    observed = curated_observations(curated, stations.current(curated.read(tables.STATIONS, schemas.STATIONS)))
+    return _train_and_save(observed, warehouse, seed, station_slots, solver)
 
 
 def svm_descent_weights(
