@@ -6,11 +6,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from dockcast.operators import sizing
+from dockcast.operators import releases, sizing
 from dockcast.operators.joins import spread_join
 from dockcast.plans import (
     board,
     board_sql,
+    ingest,
     monitoring,
     observations,
     observations_sql,
@@ -23,6 +24,8 @@ from dockcast.plans import (
     status_sql,
     weather,
 )
+from dockcast.sources.archives import unpack
+from dockcast.sources.inputs import read_input
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
@@ -47,6 +50,7 @@ def plan_of(capsys):
         stations.station_changes,
         rides.trips_with_daily_weather,
         rides.lost_ride_estimate,
+        rides.bike_relocations,
         weather.missing_weather_days,
         monitoring.prediction_flips,
         board.latest_predictions,
@@ -57,6 +61,30 @@ def test_reports_need_no_python_no_broadcast_and_no_single_task(spark, tiny_dir,
     assert not re.findall("Python|InArrow|InPandas|Broadcast|Cartesian|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("job", [board.board_stations_by_city, board.board_slot_headers, board.board_weather_strip])
+def test_board_frames_do_not_pair_hours_with_stations(spark, tiny_dir, plan_of, job):
+    plan = plan_of(job(spark, tiny_dir))
+    assert not re.findall(r"keys \[1\]: \[city#\d+\]\nJoin type: Inner|station_weights", plan)
+
+
+def test_the_preview_limits_rides_before_it_joins_weather(spark, tiny_dir, plan_of):
+    tree = plan_of(rides.trip_weather_preview(spark, tiny_dir)).partition("\n\n")[0]
+    assert re.search("LeftOuter.*LeftSemi.*TakeOrdered", tree, re.DOTALL)
+
+
+def test_an_import_unpacks_the_archives_once(spark, tiny_dir, monkeypatch):
+    opened = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            opened.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(releases, "unpack", lambda rows, names: unpack(rows.mapInArrow(counting, rows.schema), names))
+    ingest.ingest_release_archives(spark, tiny_dir)
+    assert opened.value == read_input(spark, tiny_dir, "release_archives").count()
+
+
 def test_scans_read_only_what_is_needed(spark, tiny_dir, plan_of):
     trip_stats = plan_of(rides.daily_trip_stats(spark, tiny_dir))
     assert "ReadSchema: struct<duration_seconds:int,start_text:string>" in trip_stats
