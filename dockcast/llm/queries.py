@@ -1,38 +1,20 @@
 """The text operators with production settings, applied to the tables of a data folder.
 
-`documents.parquet` has `doc_id`, `text`, `lang`, `source` and `n_chars`. `labels.parquet` marks some
-`doc_id`s with `quality` and `toxic`, each 0 or 1. Jobs that learn hold a share of the documents out,
-so that their results show how well they do on unseen text.
+Jobs that learn hold a share of the documents out, so that their results show how well they do on
+unseen text.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.llm import class_model, credentials, jaccard, language, mixing, packing, quality, substrings, toxicity
-from dockcast.operators.sizing import widen
+from dockcast.llm.inputs import read_documents, read_labels, tokenizer_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
-TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.5
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus, dealt over the cores if it is one small file."""
-    return widen(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", 1 << 20)
-
-
-def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/labels.parquet")
-
-
-def tokenizer_path(tokenizer_dir: str | None = None) -> str:
-    """The tokenizer's file in the given folder, or else in the one that `TOKENIZER_DIR` names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-
-
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether a row's `doc_id` falls into a fold; a null id falls into none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -63,7 +63,8 @@ def test_scores_equal_those_from_plain_counts(spark):
             math.log10((pairs[a, b] + 1) / (sizes[a] + 5) * (counts[token] + 1) / (sizes[b] + members[b] + 1))
             for token, a, b in zip(tokens, classes[-1:] + classes, classes)
         )
-        return doc_id, len(tokens), sum(token in counts for token in tokens), unigram, score, 10 ** (-score / len(tokens))
+        n_known = sum(token in counts for token in tokens)
+        return doc_id, len(tokens), n_known, unigram, score, 10 ** (-score / len(tokens))
 
     scored = score_documents(documents(spark, training + unseen), model)
     assert_same_rows(scored, [expected(*row) for row in training + unseen])
@@ -77,7 +78,8 @@ def test_clustering_finds_parts_of_speech_and_beats_unigrams_on_unseen_text(spar
     found = [set(classes_of(model, " ".join(part))[:-1]) for part in parts]
     assert sum(map(len, found)) == len(set.union(*found))
     backwards = " ".join(reversed(texts[0].split()))
-    *natural, unnatural = sorted(score_documents(documents(spark, enumerate([*texts[100:], backwards])), model).collect())
+    unseen = documents(spark, enumerate([*texts[100:], backwards]))
+    *natural, unnatural = sorted(score_documents(unseen, model).collect())
     assert all(row.score > row.unigram_score + 5 for row in natural) and unnatural.score < unnatural.unigram_score
 
 

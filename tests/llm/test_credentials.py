@@ -57,7 +57,7 @@ def test_rules_give_leftmost_spans_in_code_points(spark, formats):
 def test_a_learned_format_is_found_without_its_keyword_and_prose_is_not(spark, formats):
     rng = random.Random(2)
     bare = [f"see {made_up_key(rng)}. Thanks" for _ in range(50)]
-    harmless = [prose(rng, 30).replace(" ", "", 12), "so_badekilomunarisotuve", "4111111111111111", "a/long/path/of.words"]
+    harmless = [prose(rng, 30).replace(" ", "", 12), "so_badekilomunarisotuve", "4111111111111111", "a/path/of/a.file"]
     found = find_secrets(documents(spark, enumerate(bare + harmless)), formats)
     assert_same_rows(found.selectExpr("doc_id", "inline(spans)"), [(number, "inferred", 4, 31) for number in range(50)])
 
@@ -66,7 +66,8 @@ def test_redaction_reaches_the_end_of_long_texts_and_changes_nothing_else(spark,
     long_text = "word " * 300_000
     docs = documents(spark, [*odd_rows(), (99, f"{long_text}token='{HEX}x' and {HEX}")])
     redacted = redact_secrets(docs, formats)
-    assert_same_rows(redacted.select("doc_id", "text"), [*odd_rows(), (99, f"{long_text}token='[SECRET]' and [SECRET]")])
+    expected = [*odd_rows(), (99, f"{long_text}token='[SECRET]' and [SECRET]")]
+    assert_same_rows(redacted.select("doc_id", "text"), expected)
     assert keeps_extra_columns(redacted)
     assert find_secrets(redacted, formats).where("size(spans) = 0").count() == len(odd_rows()) + 1
 

@@ -74,7 +74,8 @@ def test_pairs_hold_every_link_between_different_sets(spark, rows):
     sets = dict(sorted((row.set_id, shingles_of(texts[row.doc_id], 3)) for row in members.collect()))
     ids, values = list(sets), list(sets.values())
     links = all_links(values, Fraction(9, 10))
-    assert_same_rows(pairs, [(ids[i], ids[j], len(values[i] & values[j]) / len(values[i] | values[j])) for i, j in links])
+    expected = [(ids[i], ids[j], len(values[i] & values[j]) / len(values[i] | values[j])) for i, j in links]
+    assert_same_rows(pairs, expected)
 
 
 def test_one_row_of_each_group_stays(spark):

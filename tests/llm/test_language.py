@@ -30,7 +30,8 @@ def test_the_machine_finds_the_widest_margin():
 
 def test_relatives_are_told_apart_on_unseen_text(spark):
     model = fit_language_model(documents(spark, [*texts(1, 600), (1, "no label", None), (2, None, "zz")]), max_rows=200)
-    assert [(family.languages, len(family.duels)) for family in model] == [(["de"], 0), (["es", "it", "pt"], 3), (["xx"], 0)]
+    shape = [(family.languages, len(family.duels)) for family in model]
+    assert shape == [(["de"], 0), (["es", "it", "pt"], 3), (["xx"], 0)]
     late_start = (999, "de " * 20 + prose(random.Random(3), 50_000, SYLLABLES["xx"]), "xx")
     found = identify_languages(documents(spark, [*texts(2, 200), late_start]), model).collect()
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in found)

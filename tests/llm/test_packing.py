@@ -12,8 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from dockcast.llm.inputs import tokenizer_path
 from dockcast.llm.packing import Placement, balance, pack_documents
-from dockcast.llm.queries import tokenizer_path
 from dockcast.llm.tokenizing import Encoder
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose

@@ -21,7 +21,8 @@ def figures(text):
 
 def test_figures_and_rules_at_their_boundaries(spark):
     distinct = [f"w{number}" for number in range(50)]
-    texts = ["a a a", "a a a a", "a b c x a b c", "ab c d a bc d", "<#> $5 & 10%|*", " ".join(distinct), " ".join(distinct[1:])]
+    texts = ["a a a", "a a a a", "a b c x a b c", "ab c d a bc d", "<#> $5 & 10%|*"]
+    texts += [" ".join(distinct), " ".join(distinct[1:])]
     texts += [" ".join(["r"] * count + distinct[count:]) for count in (25, 26)]
     rows = [*odd_rows(), *enumerate(texts, 100)]
     judged = judge_quality(documents(spark, rows).selectExpr("*", "'old' AS n_words", "'old' AS kept"), [0.0])

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
-from dockcast.llm import queries, queries_sql
+from dockcast.llm import inputs, queries, queries_sql
 from dockcast.llm.frames import checkpoint
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import documents, edited, keeps_extra_columns, odd_rows, prose, write_corpus
@@ -54,7 +54,7 @@ def test_mixing_and_quality_need_no_python(spark, tiny_dir, capsys, job):
     result = job(spark, tiny_dir)
     result.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
-    assert len(result.collect()) == queries.read_documents(spark, tiny_dir).count()
+    assert len(result.collect()) == inputs.read_documents(spark, tiny_dir).count()
 
 
 def test_findings_are_listed_by_start_and_then_by_kind(spark, tmp_path):

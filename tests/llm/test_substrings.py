@@ -23,16 +23,18 @@ def by_dictionary(rows, width):
     for doc_id, text in rows:
         starts = [start for start, window in windows(text) if doc_id is not None and first[window] < doc_id]
         removed, words = {start + step for start in starts for step in range(width)}, words_of(text)
-        yield doc_id, len(words), len(removed), " ".join(word for place, word in enumerate(words) if place not in removed)
+        kept = [word for place, word in enumerate(words) if place not in removed]
+        yield doc_id, len(words), len(removed), " ".join(kept)
 
 
 def test_passages_of_fifty_words(spark):
     rng = random.Random(1)
     passage, original = prose(rng, 120).split(), prose(rng, 400)
-    texts = [f"{prose(rng, 30)} {' '.join(passage[start:end])}\n{prose(rng, 30)}" for start, end in [(0, 60), (40, 120)]]
+    texts = [f"{prose(rng, 30)} {' '.join(part)}\n{prose(rng, 30)}" for part in (passage[:60], passage[40:])]
     texts += ["\t".join(passage), " ".join(passage[:49]), " ".join(passage[:50]), " ".join(passage).upper()]
     texts += [edited(rng, original, rng.randrange(4)) for _ in range(20)]
-    texts += ["la " * 200, "la " * 51 + "lo " + "la " * 49, "do re mi " * 70, "re mi do " * 30, f"{prose(rng, 70)} " * 2]
+    texts += ["la " * 200, "la " * 51 + "lo " + "la " * 49, "do re mi " * 70, "re mi do " * 30]
+    texts += [f"{prose(rng, 70)} " * 2]
     rows = [*odd_rows(), *enumerate(texts, 100), (None, original), (99, odd_rows()[10][1][-2000:])]
     cleaned = remove_repeated_passages(documents(spark, rows).selectExpr("*", "'old' AS n_words"))
     assert_same_rows(cleaned.select("doc_id", "n_words", "n_removed", "kept_text"), list(by_dictionary(rows, 50)))
