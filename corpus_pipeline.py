@@ -9,14 +9,14 @@ in `dockcast.llm` describe.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm import credentials, jaccard, mixing, packing, queries, toxicity
+from dockcast.llm import credentials, inputs, jaccard, mixing, packing, queries, toxicity
 from dockcast.llm.frames import checkpoint
 from dockcast.sources.scratch import release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model of the folder's labelled documents finds clean."""
-    model = toxicity.fit_toxicity_model(queries.read_documents(spark, sf_dir), queries.read_labels(spark, sf_dir))
+    model = toxicity.fit_toxicity_model(inputs.read_documents(spark, sf_dir), inputs.read_labels(spark, sf_dir))
     return docs.where(toxicity.toxicity(model) < queries.TOXIC_FROM)
 
 
@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 2,048."""
-    return packing.pack_documents(docs, queries.tokenizer_path(), queries.END_OF_DOCUMENT)
+    return packing.pack_documents(docs, inputs.tokenizer_path(), queries.END_OF_DOCUMENT)
 
 
 STAGES = [
@@ -52,9 +52,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents and return the packed pieces."""
-    docs = queries.read_documents(spark, sf_dir)
-    for number, (_, stage) in enumerate(STAGES):
+    docs = inputs.read_documents(spark, sf_dir)
+    for _, stage in STAGES:
         earlier, docs = docs, checkpoint(stage(spark, docs, sf_dir))
-        if number:
-            release(earlier)
+        release(earlier)
     return docs
