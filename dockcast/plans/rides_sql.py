@@ -143,7 +143,8 @@ GROUP BY ALL
 
 LOST_RIDES = f"""
 WITH events AS (
-    SELECT station_id, hour_start AS moment, bikes_available > 0 AS has_bikes, held, 0 AS begun FROM ({STANDING_BY_HOUR})
+    SELECT station_id, hour_start AS moment, bikes_available > 0 AS has_bikes, held, 0 AS begun
+    FROM ({STANDING_BY_HOUR})
     UNION ALL
     SELECT start_station_id, started_at, if(started_at < reported_at + INTERVAL 1 HOUR, bikes_available > 0, NULL), 0, 1
     FROM (SELECT DISTINCT *, {us_time("start_text")} AS started_at FROM trips)

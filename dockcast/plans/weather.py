@@ -84,9 +84,8 @@ def export_and_transform_weather(
     )
     typed, outcome = materialize(weather.type_export(exported)), F.col("outcome")
     stored = warehouse.overwrite_by_month(tables.EXPORTED_WEATHER, typed.where(outcome == "complete").drop("outcome"))
-    counts = typed.agg(
-        F.count("*").alias("exported"), *[F.count_if(outcome == name).alias(name) for name in ["incomplete", "rejected"]]
-    ).withColumn("stored", stored.agg(F.count("*")).scalar())
+    lost = [F.count_if(outcome == name).alias(name) for name in ["incomplete", "rejected"]]
+    counts = typed.agg(F.count("*").alias("exported"), *lost).withColumn("stored", stored.agg(F.count("*")).scalar())
     run_together(
         spark,
         lambda: warehouse.overwrite("reports/weather_export", counts),
