@@ -12,11 +12,13 @@ at a time in a count-vector R-tree and verifies the pairs that its bound lets th
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockcast.llm.components import connected_components
 from dockcast.llm.frames import checkpoint, per_key, runs
@@ -94,40 +96,34 @@ class _Neighbourhoods:
         cells = dealt(some, "height", "width").unionByName(dealt(self.members, "width", "height"))
         return cells.withColumn("cell", F.xxhash64("anchor", "height", "width")).distinct()
 
-    def search(self, cells: DataFrame, read_tree: Callable[[CountTree, list[int]], list], schema: str) -> DataFrame:
+    def search(self, cells: DataFrame, read_tree: Callable[[CountTree, list[int]], Iterator], schema: str) -> DataFrame:
         """The rows that `read_tree` makes of each cell's tree and ascending set ids, after their `anchor`."""
-        width, threshold = self.width, self.threshold
+        width, threshold, names = self.width, self.threshold, StructType.fromDDL(schema).names
 
         def with_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
             return batch.drop_columns("text").append_column("set", shingles(batch["text"], width).distinct().to_arrow())
 
-        def search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = []
+        def found_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for cell in runs(map(with_sets, chunked(batches)), "cell"):
                 tree, anchor = CountTree(Ragged.from_arrow(cell["set"]).rows(), threshold), cell["anchor"][0].as_py()
-                found += [(anchor, *row) for row in read_tree(tree, cell["set_id"].to_pylist())]
-                if len(found) >= _OUTPUT_ROWS:
-                    yield _as_batch(found, schema)
-                    found = []
-            if found:
-                yield _as_batch(found, schema)
+                yield from ((anchor, *row) for row in read_tree(tree, cell["set_id"].to_pylist()))
+
+        def search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = found_rows(batches)
+            while rows := list(islice(found, _OUTPUT_ROWS)):
+                yield pa.record_batch([np.array(column) for column in zip(*rows)], names=names)
 
         filled = cells.join(self.texts, "row_key").select("cell", "anchor", "set_id", "text")
         by_cell = filled.repartition("cell").sortWithinPartitions("cell", "set_id")
         return checkpoint(by_cell.mapInArrow(search_cells, schema))
 
 
-def _as_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    names = [field.split()[0] for field in schema.split(",")]
-    return pa.record_batch([np.array(column) for column in zip(*rows)], names=names)
-
-
-def _spanning_links(tree: CountTree, set_ids: list[int]) -> list[tuple]:
-    return [(set_ids[member], set_ids[root]) for member, root in enumerate(tree.roots().tolist()) if member != root]
+def _spanning_links(tree: CountTree, set_ids: list[int]) -> Iterator[tuple]:
+    return ((set_ids[member], set_ids[root]) for member, root in enumerate(tree.roots().tolist()) if member != root)
 
 
-def _all_links(tree: CountTree, set_ids: list[int]) -> list[tuple]:
-    return [(*sorted([set_ids[first], set_ids[second]]), similarity) for first, second, similarity in tree.links()]
+def _all_links(tree: CountTree, set_ids: list[int]) -> Iterator[tuple]:
+    return ((*sorted([set_ids[first], set_ids[second]]), similarity) for first, second, similarity in tree.links())
 
 
 def _group_rows(docs: DataFrame, width: int, threshold: float, tile_shingles: int) -> DataFrame:
