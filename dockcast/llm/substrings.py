@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.llm.frames import checkpoint, over_texts, with_text_columns
+from dockcast.llm.frames import checkpoint, over_texts, per_key, with_text_columns
 from dockcast.llm.ragged import Ragged, chunked, ranges, run_starts
 from dockcast.llm.words import Words, windows
 from dockcast.sources.scratch import release
@@ -75,7 +75,7 @@ def _suspect_texts(texts: DataFrame, width: int) -> DataFrame:
     columns = "minimizer array<long>, start array<long>, n_edges array<long>"
     listed = checkpoint(with_text_columns(texts, lambda chunk: _minimizer_runs(chunk, width), columns).drop("text"))
     stretches = listed.select(*_TEXT_KEY, F.inline(F.arrays_zip("minimizer", "start", "n_edges")))
-    owners = stretches.groupBy("minimizer").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+    owners = per_key(stretches, "minimizer", is_shared=F.min("doc_id") < F.max("doc_id"))
     shared = stretches.join(owners.where("is_shared"), "minimizer").withColumn("place", F.expr("base + start"))
     suspects = checkpoint(_per_text(shared, "stretches", "n_edges"))
     release(listed)
