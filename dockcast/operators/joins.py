@@ -31,14 +31,20 @@ def _salt_count(keys: Sequence[str], hot: dict[int, float]) -> Column:
 
 
 def spread_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", origin: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
+    in_file_order: bool = False,
 ) -> DataFrame:
     """An inner or left equi-join that never sends all facts of one key to one task.
 
     While a side is small enough for Spark to broadcast, facts are not shuffled at all. Beyond
     that, facts of hot keys are dealt over several salts and only those keys' lookup rows are
-    copied. The salt depends on a row's values and input partition, so it also splits identical
-    rows and stays the same when a lost task is run again.
+    copied. The salt depends on a row's values and input partition, so it stays the same when a lost
+    task is run again. Facts that are still `in_file_order` also keep their positions then, and are
+    salted by those, which splits even a run of identical rows.
 
     Finding the hot keys takes a pass over the key columns. If the facts are costly to compute,
     name the table they come from as `origin` and that is counted instead.
@@ -50,6 +56,7 @@ def spread_join(
     if not hot:
         return facts.join(lookup, keys, how)
     salts = _salt_count(keys, hot)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
+    identity = [F.monotonically_increasing_id()] if in_file_order else [F.spark_partition_id(), *facts.columns]
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(*identity), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

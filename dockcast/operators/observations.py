@@ -23,10 +23,10 @@ def with_any_listing(hourly_status: DataFrame, listings: DataFrame) -> DataFrame
 
 
 def with_release_listing(readings: DataFrame, listings: DataFrame) -> DataFrame:
-    """Every raw reading with each listing of its station in the same release, or with nulls."""
+    """Every reading, as scanned from its files, with each listing of its station in the same release, or nulls."""
     keys = ["release_tag", "station_id"]
     description = ["station_name", "dock_count", "landmark"]
-    described = spread_join(readings, listings.select(*keys, *description), keys, "left")
+    described = spread_join(readings, listings.select(*keys, *description), keys, "left", in_file_order=True)
     return status.with_times(described).select(*keys, *status.COUNTS, "time_text", "local_date", *description)
 
 

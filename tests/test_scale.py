@@ -104,6 +104,9 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, no_broadcast,
     joined = spread_join(facts, lookup, ["key"], "left")
     assert_same_rows(joined, facts.join(lookup, "key", "left"))
     assert max(count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 20_000
+    one_split = spark.range(0, 60_000, numPartitions=1).select(key.alias("key"))
+    joined = spread_join(one_split, lookup, ["key"], "left", in_file_order=True)
+    assert max(count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 20_000
 
 
 @pytest.mark.parametrize(
@@ -124,9 +127,16 @@ def test_results_are_the_same_once_nothing_fits_a_broadcast(spark, awkward_dir,
 
 
 @pytest.mark.parametrize(
-    ("keys", "join"), [(10**3, "BroadcastHashJoin"), (5 * 10**6, "ShuffledHashJoin"), (10**9, "SortMergeJoin")]
+    ("keys", "partitions", "join"),
+    [
+        (10**3, 8, "BroadcastHashJoin"),
+        (5 * 10**6, 64, "ShuffledHashJoin"),
+        (5 * 10**6, 8, "SortMergeJoin"),
+        (10**9, 64, "SortMergeJoin"),
+    ],
 )
-def test_the_join_follows_the_size_of_the_lookup(spark, plan_of, keys, join):
+def test_the_join_follows_the_size_of_the_lookup(spark, settings, plan_of, keys, partitions, join):
+    settings("spark.sql.shuffle.partitions", str(partitions))
     assert join in plan_of(spark.range(10**10).join(sizing.as_lookup(spark.range(keys)), "id"))
 
 
