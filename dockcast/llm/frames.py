@@ -13,6 +13,7 @@ from dockcast.sources.scratch import materialize
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TALLY_ROWS = 1 << 22
+_BROADCAST_KEYS = 1 << 21
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -36,6 +37,12 @@ def per_key(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     return summary.withColumn(key, F.col(key).bitwiseXOR(0))
 
 
+def having_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer `key` occurs in a stored table. They are shuffled only if it has millions of rows."""
+    keys = stored.select(key)
+    return rows.join(F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys, key, "left_semi")
+
+
 def over_texts(function: Callable[..., pa.Array], return_type: str | StructType) -> Callable[..., Column]:
     """A column function that hands `function` a text column, and any others, a chunk of rows at a time."""
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockcast.llm.components import connected_components
-from dockcast.llm.frames import checkpoint, per_key, runs
+from dockcast.llm.frames import checkpoint, having_keys, per_key, runs
 from dockcast.llm.prefixes import with_prefixes
 from dockcast.llm.ragged import Ragged, chunked
 from dockcast.llm.rtree import CountTree
@@ -69,7 +69,7 @@ class _Neighbourhoods:
         keyed = docs.select("doc_id", "text", _row_key())
         self.rows = checkpoint(with_prefixes(keyed, width, self.threshold).drop("text"))
         self.members = _members(self.rows)
-        texts = keyed.drop("doc_id").join(self.members, "row_key", "left_semi")
+        texts = having_keys(keyed.drop("doc_id"), self.members, "row_key")
         self.texts = checkpoint(texts.dropDuplicates(["row_key"]))
 
     def tiled(self, members: DataFrame) -> DataFrame:
