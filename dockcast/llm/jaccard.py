@@ -46,15 +46,21 @@ def _where_shared(listed: DataFrame) -> DataFrame:
 
 
 def _members(rows: DataFrame) -> DataFrame:
-    """Each `anchor` with the sets of its neighbourhood. Sets that share too little of their prefix join none."""
+    """Each `anchor` with the sets of its neighbourhood. Sets that share too little of their prefix join none.
+
+    Near copies would meet again under each of many anchors, so an anchor takes its whole neighbourhood
+    along to the least one that it has joined itself.
+    """
     listed = rows.select("set_id", F.explode("prefix").alias("shingle"))
     shared = checkpoint(_where_shared(listed).select("set_id", "shingle"))
     size = F.col("n_shingles").alias("size")
     sets = rows.groupBy("set_id", size, "n_witnesses").agg(F.min("row_key").alias("row_key"))
     hopeful = checkpoint(sets.join(shared.distinct().groupBy("set_id").count(), "set_id").where("count >= n_witnesses"))
-    joined = _where_shared(shared.join(hopeful, "set_id", "left_semi")).select("anchor", "set_id").distinct()
-    members = checkpoint(joined.join(hopeful.select("set_id", "size", "row_key"), "set_id"))
-    release(shared, hopeful)
+    joined = checkpoint(_where_shared(having_keys(shared, hopeful, "set_id")).select("anchor", "set_id").distinct())
+    least = per_key(joined, "set_id", least=F.min("anchor")).withColumnRenamed("set_id", "anchor")
+    merged = joined.join(least, "anchor").select(F.col("least").alias("anchor"), "set_id").distinct()
+    members = checkpoint(merged.join(hopeful.select("set_id", "size", "row_key"), "set_id"))
+    release(shared, hopeful, joined)
     return members
 
 
