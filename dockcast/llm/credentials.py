@@ -13,13 +13,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.llm.automata import Automaton, infer_automaton
-from dockcast.llm.frames import over_texts
+from dockcast.llm.frames import checkpoint, over_texts, thin_evenly, unit_hash
 from dockcast.llm.ragged import chunked
 from dockcast.llm.words import text_bytes
+from dockcast.sources.scratch import release
 
 # Per kind, a pattern whose last group is the secret, and the least length at which a match counts.
 RULES = {
@@ -104,24 +105,18 @@ def _fit_background(docs: DataFrame) -> np.ndarray:
     return np.log2(counts / counts.sum(axis=1, keepdims=True))
 
 
-def fit_formats(
-    credentials: DataFrame,
-    docs: DataFrame,
-    examples_per_kind: int = 500,
-    max_examples: int = 20_000,
-    max_length: int = 512,
-) -> Formats:
+def fit_formats(credentials: DataFrame, docs: DataFrame, max_examples: int = 2000, max_length: int = 512) -> Formats:
     """Infer a format per `kind` from the `value`s of `credentials`, and the background from all of `docs`.
 
-    Formats are learned from a sample chosen by hash: of the distinct values of up to `max_length`
-    characters, at most `examples_per_kind` of a kind and `max_examples` in all. Nulls are skipped.
+    Formats are learned from at most `max_examples` distinct values of up to `max_length` characters,
+    chosen by hash and about equally many of each kind. Nulls are skipped.
     """
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    usable = credentials.select("kind", "value").dropna().where(F.length("value") <= max_length).distinct()
-    sample = usable.withColumn("place", place).where(F.col("place") <= examples_per_kind)
+    usable = checkpoint(credentials.select("kind", "value").where(F.length("value") <= max_length).distinct())
+    draw = unit_hash("kind", "value")
     examples: dict[str, list[str]] = {}
-    for kind, value, _ in sample.orderBy("place", "kind").take(max_examples):
+    for kind, value in thin_evenly(usable, "kind", draw, max_examples).orderBy(draw).take(max_examples):
         examples.setdefault(kind, []).append(value)
+    release(usable)
     return Formats({kind: infer_automaton(values) for kind, values in examples.items()}, _fit_background(docs))
 
 
