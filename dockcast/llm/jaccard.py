@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockcast.llm.components import connected_components
-from dockcast.llm.frames import checkpoint, having_keys, per_key, runs
+from dockcast.llm.frames import checkpoint, having_keys, over_texts, per_key, runs
 from dockcast.llm.prefixes import with_prefixes
 from dockcast.llm.ragged import Ragged, chunked
 from dockcast.llm.rtree import CountTree
@@ -90,16 +90,28 @@ class _Neighbourhoods:
         tiled = self.members.join(self.tiled(self.members), "anchor").withColumn("tile", tile)
         return tiled.withColumn("cell", F.xxhash64("anchor", "tile"))
 
-    def against_all(self, some: DataFrame) -> DataFrame:
-        """Cells in which each tile of `some` members meets each tile of their whole neighbourhood."""
-        heights, widths = self.tiled(some).toDF("anchor", "height"), self.tiled(self.members).toDF("anchor", "width")
-        shape = heights.join(widths, "anchor")
-
-        def dealt(members: DataFrame, own: str, other: str) -> DataFrame:
-            copies = members.join(shape, "anchor").withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+    def without_outsiders(self, members: DataFrame) -> DataFrame:
+        """Leave out each member with too many shingles that no other in its neighbourhood has to be like any.
+
+        Texts that only share boilerplate go here, in linear time.
+        """
+        width, share = self.width, self.threshold
+        shingle_set = over_texts(lambda texts: shingles(texts, width).distinct().to_arrow(), "array<long>")("text")
+        listed = members.join(self.texts, "row_key").select("anchor", "set_id", F.explode_outer(shingle_set))
+        owners = listed.groupBy("anchor", "col").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
+        unshared = owners.where("set_id = last").groupBy("anchor", "set_id").count()
+        may_link = (F.col("size") - F.zeroifnull("count")) * share.denominator >= F.col("size") * share.numerator
+        return members.join(unshared, ["anchor", "set_id"], "left").where(may_link).drop("count")
+
+    def across_tiles(self, some: DataFrame, members: DataFrame) -> DataFrame:
+        """Cells in which each tile of `some` of the `members` meets each tile of all in their neighbourhood."""
+        shape = self.tiled(some).toDF("anchor", "height").join(self.tiled(members).toDF("anchor", "width"), "anchor")
+
+        def dealt(sets: DataFrame, own: str, other: str) -> DataFrame:
+            copies = sets.join(shape, "anchor").withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             return copies.withColumn(own, F.pmod("set_id", own))
 
-        cells = dealt(some, "height", "width").unionByName(dealt(self.members, "width", "height"))
+        cells = dealt(some, "height", "width").unionByName(dealt(members, "width", "height"))
         return cells.withColumn("cell", F.xxhash64("anchor", "height", "width")).distinct()
 
     def search(self, cells: DataFrame, read_tree: Callable[[CountTree, list[int]], Iterator], schema: str) -> DataFrame:
@@ -140,21 +152,22 @@ def _group_rows(docs: DataFrame, width: int, threshold: float, tile_shingles: in
     costs time in proportion to its size.
     """
     near = _Neighbourhoods(docs, width, threshold, tile_shingles)
-    schema = "anchor long, set_id long, root long"
+    schema, member = "anchor long, set_id long, root long", ["anchor", "set_id"]
     links = near.search(near.around_anchors(), _spanning_links, schema)
     divided = near.members.join(near.tiled(near.members).where("tiles > 1"), "anchor", "left_semi")
-    attached = links.where("root = anchor")
-    loose = checkpoint(divided.where("set_id != anchor").join(attached, ["anchor", "set_id"], "left_anti"))
-    spent = [near.members, near.texts, loose, links]
+    loose = checkpoint(divided.where("set_id != anchor").join(links.where("root = anchor"), member, "left_anti"))
+    spent = [near.rows, near.members, near.texts, loose, links]
     if not loose.isEmpty():
-        spent.append(near.search(near.against_all(loose), _spanning_links, schema))
-        links = links.union(spent[-1])
+        rivals = checkpoint(near.without_outsiders(divided.join(near.tiled(loose), "anchor", "left_semi")))
+        cells = near.across_tiles(rivals.join(loose, member, "left_semi"), rivals)
+        further = near.search(cells, _spanning_links, schema)
+        links, spent = links.union(further), [*spent, rivals, further]
     roots = connected_components(links.select("set_id", "root")).withColumnRenamed("node", "set_id")
 
     own_set = F.when(F.col("n_shingles") > 0, F.col("set_id")).otherwise(F.col("row_key"))
     rooted = near.rows.withColumn("set_id", own_set).join(roots, "set_id", "left")
     rooted = checkpoint(rooted.select("doc_id", "row_key", "n_shingles", F.coalesce("root", "set_id").alias("root")))
-    release(near.rows, *spent)
+    release(*spent)
     return rooted
 
 
@@ -196,6 +209,6 @@ def similar_pairs(
     """
     near = _Neighbourhoods(docs, width, threshold, tile_shingles)
     schema = "anchor long, first_set long, second_set long, similarity double"
-    links = near.search(near.against_all(near.members), _all_links, schema)
+    links = near.search(near.across_tiles(near.members, near.members), _all_links, schema)
     release(near.members, near.texts)
     return links.drop("anchor").distinct(), near.rows.select("doc_id", "set_id", "n_shingles")

@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from dockcast.llm import jaccard, prefixes
 from dockcast.llm.components import connected_components
 from dockcast.llm.jaccard import drop_near_duplicates, similar_groups, similar_pairs
 from dockcast.llm.rtree import CountTree
@@ -78,6 +79,21 @@ def test_pairs_hold_every_link_between_different_sets(spark, rows):
     assert_same_rows(pairs, expected)
 
 
+def test_boilerplate_that_the_counters_miss_does_not_make_tiles_meet(spark, monkeypatch):
+    rng, met, across_tiles = random.Random(4), [], jaccard._Neighbourhoods.across_tiles
+    boilerplate = prose(rng, 100)
+    rows = [(number, f"{boilerplate} {prose(rng, 60)}") for number in range(200)]
+
+    def counting(near, some, members):
+        met.append(members.count())
+        return across_tiles(near, some, members)
+
+    monkeypatch.setattr(prefixes, "_count_hashed", lambda *_: np.zeros((2, prefixes._COUNTERS)))
+    monkeypatch.setattr(jaccard._Neighbourhoods, "across_tiles", counting)
+    assert similar_groups(documents(spark, rows), tile_shingles=3000).where("doc_id = component_id").count() == 200
+    assert met == [0]
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(3)
     text = prose(rng, 200)
