@@ -32,6 +32,8 @@ TILE_SHINGLES = 1 << 19
 
 # What a set weighs in a tile besides its shingles, so that a tile of tiny sets has a bounded number of pairs.
 _SET_OVERHEAD = 256
+# The part of a tile that the pivots of a neighbourhood add to it.
+_PIVOT_SHARE = 1 / 16
 _OUTPUT_ROWS = 1 << 14
 
 
@@ -83,15 +85,16 @@ class _Neighbourhoods:
         tiles = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / self.tile_shingles)
         return per_key(members, "anchor", tiles=F.least(tiles, F.count("*")))
 
-    def around_anchors(self) -> DataFrame:
-        """One `cell` per tile, to each of which the anchor is added."""
+    def around_pivots(self) -> DataFrame:
+        """One `cell` per tile. The sets of least id, which are a random few, are added to every tile as pivots."""
+        rank_share = (F.col("set_id").cast("double") - F.col("anchor")) / (2.0**63 - F.col("anchor"))
         own_tile, all_tiles = F.array(F.pmod("set_id", "tiles")), F.sequence(F.lit(0), F.col("tiles") - 1)
-        tile = F.explode(F.when(F.col("set_id") == F.col("anchor"), all_tiles).otherwise(own_tile))
+        tile = F.explode(F.when(rank_share * F.col("tiles") < _PIVOT_SHARE, all_tiles).otherwise(own_tile))
         tiled = self.members.join(self.tiled(self.members), "anchor").withColumn("tile", tile)
         return tiled.withColumn("cell", F.xxhash64("anchor", "tile"))
 
     def without_outsiders(self, members: DataFrame) -> DataFrame:
-        """Leave out each member with too many shingles that no other in its neighbourhood has to be like any.
+        """Leave out the members that share too few shingles with all others of their neighbourhood together.
 
         Texts that only share boilerplate go here, in linear time.
         """
@@ -147,15 +150,17 @@ def _all_links(tree: CountTree, set_ids: list[int]) -> Iterator[tuple]:
 def _group_rows(docs: DataFrame, width: int, threshold: float, tile_shingles: int) -> DataFrame:
     """Each row's `doc_id`, `row_key` and `n_shingles`, with the `root` that names its group.
 
-    Near copies of their anchor are connected through it, whichever tiles they lie in. Only the
-    other members of a neighbourhood have to meet its other tiles, so a huge group of near copies
-    costs time in proportion to its size.
+    Near copies are connected through the pivots, whichever tiles they lie in. Only the members outside
+    the largest component that this gives have to meet the other tiles of their neighbourhood, so a
+    huge group of near copies costs time in proportion to its size.
     """
     near = _Neighbourhoods(docs, width, threshold, tile_shingles)
     schema, member = "anchor long, set_id long, root long", ["anchor", "set_id"]
-    links = near.search(near.around_anchors(), _spanning_links, schema)
+    links = near.search(near.around_pivots(), _spanning_links, schema)
     divided = near.members.join(near.tiled(near.members).where("tiles > 1"), "anchor", "left_semi")
-    loose = checkpoint(divided.where("set_id != anchor").join(links.where("root = anchor"), member, "left_anti"))
+    largest = per_key(links.groupBy("anchor", "root").count(), "anchor", root=F.max(F.struct("count", "root"))["root"])
+    attached = links.join(largest, ["anchor", "root"]).withColumn("set_id", F.explode(F.array("set_id", "root")))
+    loose = checkpoint(divided.join(attached, member, "left_anti"))
     spent = [near.rows, near.members, near.texts, loose, links]
     if not loose.isEmpty():
         rivals = checkpoint(near.without_outsiders(divided.join(near.tiled(loose), "anchor", "left_semi")))

@@ -79,19 +79,27 @@ def test_pairs_hold_every_link_between_different_sets(spark, rows):
     assert_same_rows(pairs, expected)
 
 
-def test_boilerplate_that_the_counters_miss_does_not_make_tiles_meet(spark, monkeypatch):
-    rng, met, across_tiles = random.Random(4), [], jaccard._Neighbourhoods.across_tiles
-    boilerplate = prose(rng, 100)
-    rows = [(number, f"{boilerplate} {prose(rng, 60)}") for number in range(200)]
+@pytest.fixture
+def crossing(monkeypatch):
+    """How many sets have had to meet the other tiles of their neighbourhood."""
+    counts, across_tiles = [], jaccard._Neighbourhoods.across_tiles
 
     def counting(near, some, members):
-        met.append(members.count())
+        counts.append(some.count())
         return across_tiles(near, some, members)
 
-    monkeypatch.setattr(prefixes, "_count_hashed", lambda *_: np.zeros((2, prefixes._COUNTERS)))
     monkeypatch.setattr(jaccard._Neighbourhoods, "across_tiles", counting)
-    assert similar_groups(documents(spark, rows), tile_shingles=3000).where("doc_id = component_id").count() == 200
-    assert met == [0]
+    return lambda: sum(counts)
+
+
+def test_neither_near_copies_nor_boilerplate_make_tiles_meet(spark, monkeypatch, crossing):
+    rng = random.Random(4)
+    boilerplate, original = prose(rng, 100), prose(rng, 120)
+    texts = [f"{boilerplate} {prose(rng, 60)}" for _ in range(1000)] + [edited(rng, original, 1) for _ in range(2000)]
+    monkeypatch.setattr(prefixes, "_count_hashed", lambda *_: np.zeros((2, prefixes._COUNTERS)))
+    groups = similar_groups(documents(spark, enumerate(texts)), tile_shingles=60_000)
+    assert_same_rows(groups.drop("n_shingles"), [(number, min(number, 1000)) for number in range(3000)])
+    assert crossing() == 0
 
 
 def test_one_row_of_each_group_stays(spark):
