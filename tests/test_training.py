@@ -15,7 +15,7 @@ from dockcast.model.blocks import MissingClassError, training_set
 from dockcast.model.linear import SHARED_TERMS, LinearModel
 from dockcast.model.scaling import STAT_TERMS
 from dockcast.operators.observations import OBSERVATION_KEY, labelled
-from dockcast.plans import observations, observations_sql, scoring, training
+from dockcast.plans import ingest, observations, observations_sql, scoring, training, weather
 from dockcast.plans.dataset import Dataset
 from dockcast.sources.schemas import MODEL_MEASURES, SCORE_COLUMNS
 from tests import samples
@@ -155,7 +155,8 @@ def test_the_sampled_model_is_about_as_good_as_descent_on_all_rows(spark, reques
 
 
 def test_training_can_be_limited_to_a_date_range(spark, tiny_dir, out_dir):
-    training.train_empty_model(spark, tiny_dir, out_dir)
+    ingest.ingest_hourly_status(spark, tiny_dir, out_dir)
+    weather.ingest_weather_history(spark, tiny_dir, out_dir)
     training.train_from_curated(spark, out_dir, first_date=date(2013, 10, 20), last_date=date(2013, 11, 2))
     within = observed(tiny_dir).local_date.between(date(2013, 10, 20), date(2013, 11, 2))
     assert spark.read.parquet(f"{out_dir}/reports/training").first().total_count == within.sum()
