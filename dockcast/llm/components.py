@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 Both steps are a minimum per node and a join, so no task gathers a node's neighbours, and the number
-of rounds grows only with the logarithm of the longest chain.
+of iterations grows with the logarithm of the longest chain, at worst with its square.
 """
 
 from pyspark.sql import DataFrame

@@ -3,7 +3,7 @@
 What is clustered are numbered *units*, each a word or a pool of words. Up to a constant, the log
 likelihood is the sum of n log n over the counts of class pairs, less twice that over the counts of
 classes (Brown et al., 1992). An exchange takes a unit out of its class and puts it where this sum
-gains most. Tasks make the exchanges of half the units at once, against the counts of the round
+gains most. Tasks make the exchanges of half the units at once, against the counts of the step
 before (Uszkoreit and Brants, 2008). Only the classes and their pair counts leave the tasks.
 """
 
@@ -112,7 +112,7 @@ def cluster(bigrams: DataFrame, n_units: int, n_classes: int, sweeps: int) -> tu
     """Each unit's class, and the counts of class pairs, from rows of `first`, `second` and `count`.
 
     A sweep offers every unit one exchange. Simultaneous exchanges can spoil each other, so the
-    likeliest classes of any round are returned.
+    likeliest classes of any step are returned.
     """
     neighbours = checkpoint(_neighbours(bigrams))
     classes = np.arange(n_units) % n_classes
