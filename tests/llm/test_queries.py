@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
+from dockcast import cli
 from dockcast.llm import inputs, queries, queries_sql
 from dockcast.llm.frames import checkpoint
 from tests.compare import assert_same_rows, run_sql
@@ -63,6 +64,10 @@ def test_findings_are_listed_by_start_and_then_by_kind(spark, tmp_path):
     assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 0, 1, "assign:6:38,hex:6:38")
 
 
+def test_the_command_line_lists_the_jobs():
+    assert "similar_document_groups" in cli.build_parser([queries]).format_help() and len(cli.jobs([queries])) == 9
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rng = random.Random(1)
     clean = [(100 + number, prose(rng, 120), "en", "ab"[number % 2]) for number in range(100)]
