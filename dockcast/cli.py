@@ -88,7 +88,7 @@ def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.Argum
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--save", metavar="NEW_DIR", help="write the result as Parquet instead of showing it")
