@@ -139,6 +139,18 @@ def test_late_rows_extend_join_split_and_withdraw_alerts(spark, empty_dir, tmp_p
     assert alerts_after("201508", at_2200=1, at_0200=1) == []
 
 
+def test_an_alert_of_many_days_grows_and_an_old_one_reopens(spark, empty_dir, tmp_path, out_dir):
+    landing = Landing(empty_dir, tmp_path, ["status_readings"])
+    hours = [datetime(2013, 10, day, hour) for day in range(1, 6) for hour in range(24)]
+    always_empty = [(1, 0, 5, str(hour), "201402") for hour in hours]
+    once_empty = [(2, 0, 5, str(hour), "201402") for hour in hours[:2]] + [(2, 4, 1, str(hours[-1]), "201402")]
+    landing.land("status_readings", always_empty[:-1] + once_empty)
+    status.stream_empty_alerts(spark, landing.path, out_dir)
+    landing.land("status_readings", [always_empty[-1], (2, -1, 1, str(hours[-1]), "201408")])
+    expected = [(1, hours[0], hours[-1], 120, True), (2, hours[0], hours[1], 2, True)]
+    assert_same_rows(status.stream_empty_alerts(spark, landing.path, out_dir), expected)
+
+
 def test_only_a_newer_forecast_displaces_the_publication(spark, inputs, tmp_path, out_dir):
     landing = Landing(inputs(station_listings=[samples.listing(1)]), tmp_path, ["forecast_docs"])
     forecast = samples.document([samples.entry(1383440400)])
@@ -207,7 +219,7 @@ def rows_moved(spark, job) -> tuple[int, int]:
 
 @pytest.mark.parametrize(
     ("job", "most_shuffled"),
-    [(status.stream_empty_alerts, 400), (status.stream_station_state, 10), (training.stream_weather_observations, 400)],
+    [(status.stream_empty_alerts, 150), (status.stream_station_state, 10), (training.stream_weather_observations, 400)],
 )
 def test_one_reading_on_a_long_history_moves_few_rows(spark, inputs, tmp_path, out_dir, job, most_shuffled):
     days, stations = range(1, 11), range(100)
