@@ -213,7 +213,9 @@ def rows_moved(spark, job) -> tuple[int, int]:
 
     first = next_stage()
     job()
-    stages = [context.statusStore().lastStageAttempt(number) for number in range(first, next_stage())]
+    # In a long session, Spark forgets at once the stages that it skipped.
+    numbers = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage()))
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
     return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
 
 
