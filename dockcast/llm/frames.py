@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,10 +12,20 @@ from dockcast.llm.ragged import chunks, run_starts
 from dockcast.sources.scratch import materialize
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TALLY_ROWS = 1 << 22
 _BROADCAST_KEYS = 1 << 21
 
 
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python two megabytes at a time, unless the session names a size of its own.
+
+    Spark's default is 64, and both the JVM and each worker keep several buffers of that size outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "2m")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and free the executors' disks of the shuffles that led there."""
     settings = rows.sparkSession.conf
@@ -77,6 +87,8 @@ def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending, n_rows = [], 0
     if n_rows:
         yield from tally(pending)
+    pending.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def runs(batches: Iterator[pa.RecordBatch], key: str, max_rows: int | None = None) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockcast.llm.frames import use_small_arrow_batches
 from dockcast.operators.sizing import widen
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -17,7 +18,8 @@ _BYTES_PER_TASK = 1 << 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus, dealt over the cores if it is one small file."""
+    """The corpus, dealt over the cores if it is one small file. The session is set up for batches of text."""
+    use_small_arrow_batches(spark)
     return widen(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", _BYTES_PER_TASK)
 
 
