@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.frames import checkpoint
 from dockcast.llm.words import WORD_PATTERN
+from dockcast.operators.sizing import shuffle_partitions
 
 # Expected copies are summed as whole multiples of 1 / _ONE_COPY, so that sums are exact in any order.
 _ONE_COPY = 1 << 22
-_STRIPES = 256
+_LEAST_STRIPE_BITS = 8
 
 
 def _sum_before(amount: Column, keys: Sequence[str], *order: Column | str) -> Column:
@@ -64,13 +65,16 @@ def _count_copies(docs: DataFrame, weights: DataFrame, budget_share: float, max_
     """Each row as the struct `doc`, with its `size`, `source_size`, `target` and `copies`.
 
     No task sees a whole source: the prefix sum runs over a source's distinct sizes, then over hashed
-    stripes of one size, and only then over the documents of one stripe.
+    stripes of one size, and only then over the documents of one stripe. There are more stripes than
+    shuffle partitions, so a huge group of copies spreads over the whole cluster. A stripe is a range
+    of the order, so their number has no effect on the result.
     """
     # A struct equals itself even if its field is null, so the null source survives the joins.
     origin = F.struct("source").alias("origin")
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long")
-    stripe, stripe_keys = F.pmod(order, F.lit(_STRIPES)), ["origin", "size", "stripe"]
+    stripe_bits = max(_LEAST_STRIPE_BITS, shuffle_partitions(docs).bit_length())
+    stripe, stripe_keys = F.shiftright(order, 64 - stripe_bits), ["origin", "size", "stripe"]
     keys = F.struct(origin, size.alias("size"), stripe.alias("stripe"), order.alias("order"))
     # As the output of a generator, the size is not counted a second time for the join's null check.
     sized = docs.select(F.struct("*").alias("doc"), F.inline(F.array(keys)))

@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from dockcast.llm import mixing
+from dockcast.llm.frames import checkpoint
 from dockcast.llm.mixing import cyclic_weights, mix_sources, plan_mix, share_out
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, keeps_extra_columns, odd_rows, words_of
@@ -55,6 +57,25 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(spark, rows):
     assert {source for _, source in first} == {"hot", "warm", None}
 
 
+def test_a_larger_cluster_cuts_a_group_of_copies_finer_and_draws_the_same_mix(spark, settings, monkeypatch):
+    docs = documents(spark, [(number, "one text", "en", "hot" if number % 7 else "rare") for number in range(4000)])
+    weights = spark.createDataFrame([("hot", 2), ("rare", 1)], "source string, weight int")
+    n_stripes = []
+
+    def counting(stripes):
+        stored = checkpoint(stripes)
+        n_stripes.append(stored.where("origin.source = 'hot'").count())
+        return stored
+
+    def mixed(shuffle_partitions):
+        settings("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        return rows_of(mix_sources(docs, weights).select("doc_id"))
+
+    monkeypatch.setattr(mixing, "checkpoint", counting)
+    assert mixed(8) == mixed(600)
+    assert n_stripes[0] < 600 < n_stripes[1]
+
+
 def test_no_documents_give_an_empty_mix(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cyclic_weights(docs, [1])).count() == 0
