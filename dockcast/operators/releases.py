@@ -13,6 +13,7 @@ from dockcast.operators.frames import Checked, with_computed
 from dockcast.operators.sizing import task_count
 from dockcast.sources.archives import unpack
 from dockcast.sources.schemas import HOURLY_STATUS, STATION_CSV, STATIONS, STATUS_CSV
+from dockcast.sources.scratch import materialize
 
 # Inferred column types, each able to hold the values of those before it.
 _COLUMN_TYPES = ["empty", "integer", "decimal", "text"]
@@ -26,6 +27,9 @@ _BYTES_PER_TASK = 8 << 20
 
 _REJECT_COLUMNS = ["archive_name", "member_path", "line_no", "line_text", "reason"]
 
+# Stands in for the `reason` of a station line that travels unparsed among the status lines.
+_SET_ASIDE = "set_aside"
+
 
 def _member_name() -> Column:
     return F.substring_index("member_path", "/", -1)
@@ -57,8 +61,12 @@ def release_blocks(archives: DataFrame, *kinds: str) -> DataFrame:
     return blocks.withColumn("release_tag", F.substring(_member_name(), 1, 6))
 
 
+def _is_kind(kind: str) -> Column:
+    return F.col("member_path").endswith(f"_{kind}_data.csv")
+
+
 def _of_kind(blocks: DataFrame, kind: str) -> DataFrame:
-    return blocks.where(is_damaged() | F.col("member_path").endswith(f"_{kind}_data.csv"))
+    return blocks.where(is_damaged() | _is_kind(kind))
 
 
 def _body_lines(blocks: DataFrame) -> DataFrame:
@@ -93,17 +101,37 @@ def _judged(typed: DataFrame, flaw: Column) -> DataFrame:
     return typed.withColumn("reason", reason).withColumns(evidence)
 
 
+def _as_stations(lines: DataFrame) -> DataFrame:
+    typed = stations.type_listings(_bound(lines, STATION_CSV))
+    return _judged(typed, _flaw(STATION_CSV)).select(*_REJECT_COLUMNS, *STATIONS.names)
+
+
+def _as_status(lines: DataFrame) -> DataFrame:
+    flaw = F.when(_is_kind("station"), _SET_ASIDE).otherwise(_flaw(STATUS_CSV, "reported_at"))
+    judged = _judged(status.with_times(_bound(lines, STATUS_CSV)), flaw)
+    return judged.select(*_REJECT_COLUMNS, "release_tag", *HOURLY_STATUS.names)
+
+
 def station_lines(blocks: DataFrame) -> DataFrame:
     """All station lines, typed and judged. `accepted` and `rejected` take them apart."""
-    typed = stations.type_listings(_bound(_body_lines(_of_kind(blocks, "station")), STATION_CSV))
-    return _judged(typed, _flaw(STATION_CSV)).select(*_REJECT_COLUMNS, *STATIONS.names)
+    return _as_stations(_body_lines(_of_kind(blocks, "station")))
 
 
 def status_lines(blocks: DataFrame) -> DataFrame:
     """All status lines, typed and judged. `accepted` and `rejected` take them apart."""
-    typed = status.with_times(_bound(_body_lines(_of_kind(blocks, "status")), STATUS_CSV))
-    judged = _judged(typed, _flaw(STATUS_CSV, "reported_at"))
-    return judged.select(*_REJECT_COLUMNS, "release_tag", *HOURLY_STATUS.names)
+    return _as_status(_body_lines(_of_kind(blocks, "status")))
+
+
+def status_and_station_lines(archives: DataFrame, wanted: Column) -> tuple[DataFrame, DataFrame]:
+    """The `status_lines` that are refused or `wanted`, and all `station_lines`, from one pass over the archives.
+
+    Status lines are judged as they are inflated, so their text, which is nearly all of a release,
+    is never stored. Damaged archives are listed with the status lines.
+    """
+    judged = _as_status(_body_lines(release_blocks(archives, "station", "status")))
+    kept = materialize(judged.where(F.isnotnull("reason") | wanted))
+    is_station = F.col("reason").eqNullSafe(_SET_ASIDE)
+    return kept.where(~is_station), _as_stations(kept.where(is_station).drop("reason", *HOURLY_STATUS.names))
 
 
 def bind_lines(lines: DataFrame, layout: Layout) -> Checked:
@@ -124,11 +152,6 @@ def bind_lines(lines: DataFrame, layout: Layout) -> Checked:
     )
 
 
-def without_off_hour(judged_status: DataFrame) -> DataFrame:
-    """Drop the accepted status lines that are not of minute 00; rejected ones all stay."""
-    return judged_status.where(F.col("reason").isNotNull() | F.col("local_time").endswith(":00"))
-
-
 def accepted(judged: DataFrame) -> DataFrame:
     """The lines that passed, as typed rows."""
     return judged.where(F.col("reason").isNull()).drop(*_REJECT_COLUMNS[1:])

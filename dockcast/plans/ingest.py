@@ -16,7 +16,7 @@ from dockcast.plans.dataset import Dataset
 from dockcast.plans.weather import store_requests, store_weather
 from dockcast.sources import tables
 from dockcast.sources.schemas import HOURLY_STATUS, STATIONS
-from dockcast.sources.scratch import materialize, release
+from dockcast.sources.scratch import materialize
 from dockcast.sources.warehouse import Warehouse
 from dockcast.tasks import run_together
 
@@ -36,14 +36,8 @@ def _unpacked_delivery(data: Dataset) -> _Delivery:
 
 
 def _packed_delivery(data: Dataset) -> _Delivery:
-    blocks = materialize(releases.release_blocks(data["release_archives"], "station", "status"))
-    listed, hourly = run_together(
-        data.spark,
-        lambda: materialize(releases.station_lines(blocks)),
-        lambda: materialize(releases.without_off_hour(releases.status_lines(blocks))),
-    )
-    release(blocks)
-    rejects = releases.rejected(listed, hourly)
+    hourly, listed = releases.status_and_station_lines(data["release_archives"], F.col("local_time").endswith(":00"))
+    rejects = releases.rejected(hourly, listed)
     return _Delivery("release_archives", releases.accepted(listed), releases.accepted(hourly), rejects)
 
 

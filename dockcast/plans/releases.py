@@ -54,8 +54,7 @@ def archive_status(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def archive_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the station lines, status lines and archives that an import refuses."""
-    blocks = materialize(_blocks(spark, data_dir, "station", "status"))
-    rejects = releases.rejected(releases.station_lines(blocks), releases.status_lines(blocks))
+    rejects = releases.rejected(*releases.status_and_station_lines(_archives(spark, data_dir), wanted=F.lit(False)))
     return Warehouse.at(spark, out_dir).quarantine("release_archives", rejects)
 
 

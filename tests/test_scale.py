@@ -26,6 +26,7 @@ from dockcast.plans import (
 )
 from dockcast.sources.archives import unpack
 from dockcast.sources.inputs import read_input
+from dockcast.sources.scratch import materialize
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
@@ -85,6 +86,21 @@ def test_an_import_unpacks_the_archives_once(spark, tiny_dir, monkeypatch):
     assert opened.value == read_input(spark, tiny_dir, "release_archives").count()
 
 
+def test_an_import_stores_no_text_of_accepted_status_lines(spark, tiny_dir, out_dir, monkeypatch):
+    stored = []
+
+    def remembering(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(releases, "materialize", remembering)
+    monkeypatch.setattr(ingest, "materialize", remembering)
+    hourly = ingest.ingest_release_archives(spark, tiny_dir, out_dir).count()
+    others = sum(spark.read.parquet(f"{out_dir}/{table}").count() for table in ["stations", "rejects/release_archives"])
+    (lines,) = stored
+    assert (lines.count(), lines.where("line_text IS NULL AND reason IS NULL").count()) == (hourly + others, hourly)
+
+
 def test_scans_read_only_what_is_needed(spark, tiny_dir, plan_of):
     trip_stats = plan_of(rides.daily_trip_stats(spark, tiny_dir))
     assert "ReadSchema: struct<duration_seconds:int,start_text:string>" in trip_stats
