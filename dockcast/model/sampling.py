@@ -31,13 +31,13 @@ def class_counts(labelled: DataFrame) -> tuple[int, int]:
     return tuple(labelled.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first())
 
 
-def balance(labelled: DataFrame, seed: int) -> DataFrame:
-    """All rows of label 1 and about as many of label 0.
+def balance(labelled: DataFrame, seed: int, counts: tuple[int, int] | None = None) -> DataFrame:
+    """All rows of label 1 and about as many of label 0. Giving their `class_counts` saves a pass.
 
     A row's draw is a hash of its key, so the sample is the same however rows are ordered or split,
     and when a lost task is run again.
     """
-    negatives, positives = class_counts(labelled)
+    negatives, positives = counts or class_counts(labelled)
     if positives >= negatives:
         return labelled
     draw = F.pmod(F.xxhash64(F.lit(seed), *OBSERVATION_KEY), F.lit(_DRAWS))

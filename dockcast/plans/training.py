@@ -62,11 +62,13 @@ def _train_and_save(observed: DataFrame, warehouse: Warehouse, seed: int, statio
     spark, (scaled, stats) = warehouse.spark, self_scaled(observed)
 
     def fit_and_report() -> LinearModel:
-        sample = materialize(sampling.balance(labelled(scaled), seed))
+        classes = sampling.class_balance(scaled)
+        counts = classes.first()
+        sample = materialize(sampling.balance(labelled(scaled), seed, (counts.negative_count, counts.positive_count)))
         fitted = vectors.train_svm(sample, station_slots, solver).with_terms(stats)
-        on_sample = F.struct(F.count("*").alias("training_rows"), evaluation.error_rate().alias("training_error"))
-        report = sampling.class_balance(scaled).withColumn("fit", fitted.score(sample).agg(on_sample).scalar())
-        warehouse.overwrite("reports/training", report.select("*", "fit.*").drop("fit"))
+        on_all = [F.lit(counts[column.name]).cast(column.dataType).alias(column.name) for column in classes.schema]
+        on_sample = [F.count("*").alias("training_rows"), evaluation.error_rate().alias("training_error")]
+        warehouse.overwrite("reports/training", fitted.score(sample).agg(*on_all, *on_sample))
         return fitted
 
     model, _ = run_together(spark, fit_and_report, lambda: export_scaled(scaled, warehouse))
