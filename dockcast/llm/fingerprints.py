@@ -38,10 +38,12 @@ def fingerprint_documents(docs: DataFrame, scale: int = 8, width: int = 5) -> Da
 
 
 def merge(first: Column, second: Column) -> Column:
-    """The sketch of all shingles of two texts."""
+    """The sketch of all shingles of two texts, with the lesser of their digests.
+
+    Any number of sketches give the same result, in whatever order and however often each is merged.
+    """
     hashes = F.sort_array(F.array_union(first["hashes"], second["hashes"]))
-    digests = F.array_distinct(F.array(first["digest"], second["digest"]))
-    digest = F.aggregate(digests, F.lit(0).cast("long"), lambda merged, value: merged.bitwiseXOR(value))
+    digest = F.zeroifnull(F.least(F.nullifzero(first["digest"]), F.nullifzero(second["digest"])))
     return F.struct(hashes.alias("hashes"), digest.alias("digest"))
 
 

@@ -32,6 +32,14 @@ def test_a_merged_sketch_is_the_sketch_of_the_whole(spark):
     assert merged.hashes == whole.hashes and 0 <= min(whole.hashes) and max(whole.hashes) < 2**61
 
 
+def test_merging_ignores_order_repeats_and_empty_texts(spark):
+    first, second, empty = F.col("first"), F.col("second"), sketch(F.lit(""))
+    both = merge(first, second)
+    ways = [both, merge(second, first), merge(both, second), merge(first, both), merge(both, empty)]
+    for found, *others in pairs(spark, [("a b", "c d"), ("e", "f"), ("g", None)], 8).select(*ways).collect():
+        assert found.digest != 0 and all(other == found for other in others)
+
+
 def test_texts_too_short_for_a_hash_match_only_their_equals(spark):
     rows = [("a b", "A  b"), ("a b", "b a"), (None, ""), (None, "a b")]
     found = pairs(spark, rows, 1 << 40).select(containment(F.col("first"), F.col("second"))).collect()
