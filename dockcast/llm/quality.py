@@ -52,18 +52,19 @@ def trusted_sample(docs: DataFrame, trusted_ids: DataFrame, max_ids: int = 50_00
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame, n_buckets: int = 1 << 14) -> list[float]:
+def fit_log_ratios(trusted: DataFrame, raw: DataFrame, n_buckets: int = 1 << 14, prior: float = 10.0) -> list[float]:
     """Per bucket, the natural log of its probability in all of `trusted` over that in all of `raw`.
 
-    Raw counts get one added. Trusted counts get as much in total, spread like the raw ones, so that
-    without evidence, or without any trusted text, a ratio is 1.
+    Raw counts get one added. The trusted multinomial is drawn towards the raw one by adding `prior`
+    both to a bucket's trusted count and to the count that its raw share predicts. So a small trusted
+    sample does not condemn a language that it has little of, and without trusted text every ratio is 1.
     """
     trusted_counts, raw_counts = _count_buckets(trusted, n_buckets), _count_buckets(raw, n_buckets)
-    trusted_total, raw_total = sum(trusted_counts) + n_buckets, sum(raw_counts) + n_buckets
-    return [
-        round(math.log((in_trusted * raw_total / (in_raw + 1) + n_buckets) / trusted_total), 4)
-        for in_trusted, in_raw in zip(trusted_counts, raw_counts)
-    ]
+    trusted_total, raw_total = sum(trusted_counts), sum(raw_counts) + n_buckets
+    shares = [(count + 1) / raw_total for count in raw_counts]
+    ratios = [(count + prior) / (share * trusted_total + prior) for count, share in zip(trusted_counts, shares)]
+    mass = math.fsum(ratio * share for ratio, share in zip(ratios, shares))
+    return [round(math.log(ratio / mass), 4) for ratio in ratios]
 
 
 def _mean_log_ratio(words: Column, log_ratios: list[float]) -> Column:
