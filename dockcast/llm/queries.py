@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.llm import class_model, credentials, jaccard, language, mixing, packing, quality, substrings, toxicity
+from dockcast.llm.fingerprints import fingerprint_documents
 from dockcast.llm.inputs import read_documents, read_labels, tokenizer_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -93,6 +94,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *figures, "base_failed", "kept", "log_ratio")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's sketch, to be stored and later compared or merged without reading the texts again."""
+    return fingerprint_documents(read_documents(spark, data_dir)).select("doc_id", "sketch")
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each text, as learned from the `lang` of three quarters of the documents."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(2, 4)

@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from dockcast import cli
-from dockcast.llm import inputs, queries, queries_sql
+from dockcast.llm import inputs, quality, queries, queries_sql
 from dockcast.llm.frames import checkpoint
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import documents, edited, keeps_extra_columns, odd_rows, prose, write_corpus
@@ -50,6 +50,21 @@ def test_languages_of_held_out_documents(spark, small_dir):
     assert (rows.lang_pred == rows.lang).mean() > 0.98
 
 
+def test_quality_of_documents_outside_the_trusted_sample(spark, small_dir):
+    docs, labels = inputs.read_documents(spark, small_dir), inputs.read_labels(spark, small_dir)
+    trusted = quality.trusted_sample(docs, labels.where("quality = 1 AND doc_id % 2 = 0"))
+    unseen = docs.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    rows = quality.judge_quality(unseen, quality.fit_log_ratios(trusted, docs)).where("NOT base_failed").toPandas()
+    assert rows.kept[rows.quality == 1].mean() > 0.98 and rows.kept[rows.quality == 0].mean() < 0.1
+
+
+def test_fingerprints_are_equal_for_copies_only(spark, tmp_path):
+    text, other = (prose(random.Random(seed), 400) for seed in (1, 2))
+    data_dir = write_corpus(tmp_path, [(1, text), (2, text.upper()), (3, other), (4, None)])
+    sketches = dict(queries.document_fingerprints(spark, data_dir).collect())
+    assert sketches[1] == sketches[2] != sketches[3] and sketches[3].hashes and not sketches[4].hashes
+
+
 @pytest.mark.parametrize("job", [queries.source_mix, queries.quality_verdicts])
 def test_mixing_and_quality_need_no_python(spark, tiny_dir, capsys, job):
     result = job(spark, tiny_dir)
@@ -65,7 +80,7 @@ def test_findings_are_listed_by_start_and_then_by_kind(spark, tmp_path):
 
 
 def test_the_command_line_lists_the_jobs():
-    assert "similar_document_groups" in cli.build_parser([queries]).format_help() and len(cli.jobs([queries])) == 9
+    assert "similar_document_groups" in cli.build_parser([queries]).format_help() and len(cli.jobs([queries])) == 10
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
