@@ -18,6 +18,7 @@ from dockcast.llm.words import WORD_PATTERN
 
 _SYMBOL_PATTERN = "[#*$%&|<>]"
 _WINDOW = 3
+_PLACE_BITS = 32
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -84,25 +85,54 @@ def _repeated_lines(text: Column) -> Column:
     return _let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled)))
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting brings equal windows together, so a text of n words takes n log n steps."""
+def _window_hashes(words: Column) -> Column:
+    """A hash of each run of `_WINDOW` words, for which every word is read only once."""
+
+    def chained(hashes: Column) -> Column:
+        n_windows = F.greatest(F.size(hashes) - (_WINDOW - 1), F.lit(0))
+        windows, *later = [F.slice(hashes, step + 1, n_windows) for step in range(_WINDOW)]
+        for following in later:
+            windows = F.zip_with(windows, following, lambda so_far, word: F.xxhash64(so_far, word))
+        return windows
+
+    return _let(F.transform(words, lambda word: F.xxhash64(word)), chained)
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose `key` another has too. Sorting the items must bring equal keys together."""
+
+    def beside_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, rank - 1)), key(F.get(ordered, rank + 1)))
 
-    def window_at(word: Column, place: Column) -> Column:
-        content = F.xxhash64(word, *[words[place + step] for step in range(1, _WINDOW)])
-        return F.struct(content.alias("content"), place.alias("place"))
+        return F.filter(ordered, has_twin)
 
-    def repeated_places(windows: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            return window["content"].isin(F.get(windows, rank - 1)["content"], F.get(windows, rank + 1)["content"])
+    return _let(F.sort_array(items), beside_twin)
 
-        return F.sort_array(F.filter(windows, has_twin)["place"])
 
+def _repeated_places(hashes: Column) -> Column:
+    """The ascending places of the hashes that occur twice or more, in n log n steps.
+
+    Numbers sort much faster than structs. So half of each hash is first packed with its place into one
+    number, and only the hashes that share that half are compared in full.
+    """
+    packed = F.transform(hashes, lambda value, place: F.shiftleft(value, _PLACE_BITS).bitwiseOR(place))
+    suspects = _twins(packed, lambda number: F.shiftright(number, _PLACE_BITS))
+    places = F.transform(suspects, lambda number: number.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int"))
+    in_full = F.transform(places, lambda place: F.struct(hashes[place].alias("hash"), place.alias("place")))
+    return F.sort_array(_twins(in_full, lambda entry: entry["hash"])["place"])
+
+
+def _words_in_repeated_windows(words: Column) -> Column:
     def covered(places: Column) -> Column:
         own_words = F.transform(places, lambda place, rank: F.least(F.lit(_WINDOW), F.get(places, rank + 1) - place))
         return _total(own_words, "long")
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW - 1), F.lit(0)))
-    return _let(_let(F.sort_array(F.transform(first_words, window_at)), repeated_places), covered)
+    def of_hashes(hashes: Column) -> Column:
+        has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_repeats, _let(_repeated_places(hashes), covered)).otherwise(0)
+
+    return _let(_window_hashes(words), of_hashes)
 
 
 def judge_quality(

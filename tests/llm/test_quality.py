@@ -31,6 +31,13 @@ def test_figures_and_rules_at_their_boundaries(spark):
     assert keeps_extra_columns(judged)
 
 
+def test_windows_that_share_only_half_a_hash_are_no_repeats(spark):
+    # Among 300,000 different windows, about ten pairs agree in 32 bits.
+    words = [f"w{number}" for number in range(300_000)]
+    judged = judge_quality(documents(spark, [(1, " ".join(words + words[:4]))]), [0.0])
+    assert judged.select("n_repeat_words").first()[0] == 8
+
+
 def test_junk_that_passes_the_rules_falls_to_the_likelihood_ratio(spark):
     rng = random.Random(1)
     clean = [prose(rng, 150) for _ in range(200)]
