@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ _FORMAT_OPTIONS = {
 
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_EMPTY_IN_FOLDERS = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -44,7 +46,7 @@ def partition_values(rows: DataFrame, column: str) -> list:
 
 def _partition_folder(column: str, value: object) -> str:
     escaped = _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
-    return f"{column}={escaped or '__HIVE_DEFAULT_PARTITION__'}"
+    return f"{column}={escaped or _EMPTY_IN_FOLDERS}"
 
 
 @dataclass(frozen=True)
@@ -90,6 +92,12 @@ class Warehouse:
         reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[file_format], basePath=self.path(table))
         return reader.load(folders, file_format).select(*schema.names)
 
+    def partition_folders(self, table: str, partition: str) -> dict[str, str]:
+        """Per stored value of a partition column, as text, its folder below the root. No file is opened."""
+        paths = filesystem.matching(self.spark, self.path(f"{table}/{partition}=*"))
+        names = [path.rpartition("=")[2] for path in paths]
+        return {"" if name == _EMPTY_IN_FOLDERS else unquote(name): f"{table}/{partition}={name}" for name in names}
+
     def overwrite(self, table: str, rows: DataFrame, file_format: str = "parquet", **options) -> DataFrame:
         """Replace a table and return it as stored."""
         writer = rows.write.mode("overwrite").options(**_FORMAT_OPTIONS[file_format], **options)
@@ -241,9 +249,8 @@ class Warehouse:
         return max((int(re.search(r"(\d+)/_COMPLETE$", marker)[1]) for marker in markers), default=0)
 
     def _stored_partitions(self, table: str, partition: str, values: Collection) -> list:
-        paths = filesystem.matching(self.spark, self.path(f"{table}/{partition}=*"))
-        folders = {path.rsplit("/", 1)[1] for path in paths}
-        return [value for value in values if _partition_folder(partition, value) in folders]
+        folders = set(self.partition_folders(table, partition).values())
+        return [value for value in values if f"{table}/{_partition_folder(partition, value)}" in folders]
 
     def _apply_pending(self, table: str, schema: StructType, partition: str) -> None:
         pending = f"pending/{table}"

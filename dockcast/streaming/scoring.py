@@ -8,7 +8,7 @@ from dockcast.defaults import TIME_ZONE
 from dockcast.operators import forecasts
 from dockcast.plans.dataset import Dataset
 from dockcast.plans.scoring import read_publication
-from dockcast.sources import tables
+from dockcast.sources import filesystem, tables
 from dockcast.sources.inputs import stream_input
 from dockcast.sources.schemas import LONG, PUBLICATION
 from dockcast.sources.scratch import materialize
@@ -28,22 +28,30 @@ def _published_batch(warehouse: Warehouse) -> str | None:
     return read_publication(warehouse).select(_BATCH).first()[0]
 
 
-def _score_and_publish(batch: MicroBatch, entries: DataFrame, data: Dataset, model_dir: str | None) -> None:
-    warehouse = batch.warehouse
+def _stored(warehouse: Warehouse, names: list[str]) -> DataFrame:
+    return warehouse.read_partitions(tables.PREDICTIONS, _STORED, _BATCH, names).fillna("", [_BATCH])
 
-    def stored(names: list[str]) -> DataFrame:
-        return warehouse.read_partitions(tables.PREDICTIONS, _STORED, _BATCH, names).fillna("", [_BATCH])
 
-    names = partition_values(entries, _BATCH)
-    scored_before = stored(names).where(F.col("micro_batch") < batch.number).select(_BATCH, "city").distinct()
+def _score(batch: MicroBatch, entries: DataFrame, data: Dataset, model_dir: str | None) -> None:
+    stored = _stored(batch.warehouse, partition_values(entries, _BATCH))
+    scored_before = stored.where(F.col("micro_batch") < batch.number).select(_BATCH, "city").distinct()
     hours = forecasts.complete_hours(entries.join(scored_before, [_BATCH, "city"], "left_anti"))
     predictions = data.model(model_dir).score_forecast(hours, data.stations())
     numbered = predictions.withColumn("micro_batch", F.lit(batch.number))
-    warehouse.replace_partitions(tables.PREDICTIONS, numbered, [_BATCH, "micro_batch"])
+    batch.warehouse.replace_partitions(tables.PREDICTIONS, numbered, [_BATCH, "micro_batch"])
 
-    newest = forecasts.newest_batch(stored(names).where(F.col("micro_batch") == batch.number))
-    if newest is not None and newest >= (_published_batch(warehouse) or ""):
-        warehouse.add_edition(tables.PUBLICATION, stored([newest]).drop("micro_batch"), "json")
+
+def _publish_newest(warehouse: Warehouse) -> None:
+    """Publish the newest run that has predictions, unless its last part is marked as published."""
+    runs = warehouse.partition_folders(tables.PREDICTIONS, _BATCH)
+    if not runs:
+        return
+    newest = max(runs)
+    parts = warehouse.partition_folders(runs[newest], "micro_batch")
+    marker = warehouse.path(f"{parts[max(parts, key=int)]}/_PUBLISHED")
+    if not filesystem.exists(warehouse.spark, marker):
+        warehouse.add_edition(tables.PUBLICATION, _stored(warehouse, [newest]).drop("micro_batch"), "json")
+        filesystem.touch(warehouse.spark, marker)
 
 
 def stream_forecast_scoring(
@@ -59,7 +67,8 @@ def stream_forecast_scoring(
     """Score forecast documents as they land, keep all predictions and publish the newest run's.
 
     A document that is delivered twice is scored once, and a late one of an older run is stored
-    without displacing the publication.
+    without displacing the publication. A backlog is published once, when the stream has caught up;
+    with `every`, each micro-batch that adds to the newest run is published at once.
     """
     data, warehouse = Dataset(spark, data_dir, time_zone), Warehouse.at(spark, out_dir).within("streams/scoring")
 
@@ -67,11 +76,17 @@ def stream_forecast_scoring(
         entries = materialize(forecasts.forecast_entries(batch.rows, time_zone))
         run_together(
             spark,
-            lambda: _score_and_publish(batch, entries, data, model_dir),
+            lambda: _score(batch, entries, data, model_dir),
             lambda: batch.quarantine("forecast_docs", forecasts.rejects(entries)),
         )
+        if every:
+            _publish_newest(warehouse)
 
+    if every:
+        # An earlier run may have stopped between catching up and publishing.
+        _publish_newest(warehouse)
     run_stream(stream_input(spark, data_dir, "forecast_docs", files_per_batch), warehouse, absorb, every)
+    _publish_newest(warehouse)
     published = F.col(_BATCH).eqNullSafe(_published_batch(warehouse)).alias("published")
     stored = warehouse.read_or_empty(tables.PREDICTIONS, _STORED).fillna("", [_BATCH])
     return stored.select(_BATCH, "station_id", "city", "local_date", "local_time", "prediction", published)

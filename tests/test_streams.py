@@ -101,7 +101,7 @@ def restart_until_done(run):
     for attempt in range(16):
         try:
             result = run()
-        except StreamingQueryException as error:
+        except (StreamingQueryException, OSError) as error:
             assert "made-up crash" in str(error)
         else:
             assert attempt > 0
@@ -168,6 +168,54 @@ def test_only_a_newer_forecast_displaces_the_publication(spark, inputs, tmp_path
     assert_same_rows(rejects.select("batch_id", "reason"), [("d", "not_json")])
 
 
+@pytest.fixture
+def forecast_backlog(inputs, tmp_path) -> Landing:
+    """One run, whose name needs escaping in a folder, in one file for each of three cities."""
+    cities = ["Cove", "Dale", "Firth"]
+    listings = [(n, "Pier", 37.0, -122.0, 15, city, "8/6/2013", "201402") for n, city in enumerate(cities, 1)]
+    landing = Landing(inputs(station_listings=listings), tmp_path, ["forecast_docs"])
+    for city in cities:
+        landing.land("forecast_docs", [("run=1 at 18:00", city, samples.document([samples.entry(1383440400)]))])
+    return landing
+
+
+def edition_sizes(spark, out_dir) -> list[int]:
+    editions = sorted(Path(out_dir, "streams/scoring/published").iterdir())
+    return [spark.read.text(str(edition)).count() for edition in editions]
+
+
+def test_a_backlog_is_published_once(spark, forecast_backlog, out_dir):
+    scoring.stream_forecast_scoring(spark, forecast_backlog.path, out_dir, files_per_batch=1)
+    result = scoring.stream_forecast_scoring(spark, forecast_backlog.path, out_dir)
+    assert rows_of(result.select("batch_id", "published")) == [("run=1 at 18:00", True)] * 3
+    assert edition_sizes(spark, out_dir) == [3]
+
+
+def test_a_stop_just_before_publishing_is_made_good_without_new_files(spark, forecast_backlog, out_dir, monkeypatch):
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up crash"):
+        patched.setattr(Warehouse, "add_edition", crash)
+        scoring.stream_forecast_scoring(spark, forecast_backlog.path, out_dir)
+    scoring.stream_forecast_scoring(spark, forecast_backlog.path, out_dir)
+    assert edition_sizes(spark, out_dir) == [3]
+
+
+def test_an_endless_stream_publishes_as_forecasts_land(spark, forecast_backlog, out_dir, monkeypatch):
+    add_edition = Warehouse.add_edition
+
+    def stop_after_the_last(warehouse, table, rows, file_format):
+        add_edition(warehouse, table, rows, file_format)
+        if rows.count() == 3:
+            raise OSError("made-up crash")
+
+    monkeypatch.setattr(Warehouse, "add_edition", stop_after_the_last)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        scoring.stream_forecast_scoring(spark, forecast_backlog.path, out_dir, files_per_batch=1, every="1 second")
+    assert edition_sizes(spark, out_dir) == [1, 2, 3]
+
+
 def test_the_refreshed_model_has_exact_statistics_and_beats_the_old_one_on_unseen_rows(
     spark, small_dir, tmp_path, out_dir
 ):
