@@ -6,11 +6,39 @@ pair that was never seen still gets a weight from the pairs that were.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 
 
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix as its entries other than zero, each place at most once. Products take time by their number."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def transpose(self) -> "SparseMatrix":
+        return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
+
+    def __pow__(self, exponent: int) -> "SparseMatrix":
+        return replace(self, values=self.values**exponent)
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        if dense.ndim == 1:
+            return np.bincount(self.rows, self.values * dense[self.columns], self.shape[0])
+        product = np.zeros((self.shape[0], dense.shape[1]))
+        for place, column in enumerate(dense.T):
+            product[:, place] = self @ column
+        return product
+
+
+Points = np.ndarray | SparseMatrix
+
+
 class FactorizationMachine(NamedTuple):
     """The model's parameters, or a gradient of the same shape."""
 
@@ -18,22 +46,22 @@ class FactorizationMachine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, points: np.ndarray) -> np.ndarray:
+    def probabilities(self, points: Points) -> np.ndarray:
         """Per row of `points`, the probability of class 1."""
-        pairs = np.square(points @ self.factors).sum(axis=1) - np.square(points) @ np.square(self.factors).sum(axis=1)
+        pairs = np.square(points @ self.factors).sum(axis=1) - points**2 @ np.square(self.factors).sum(axis=1)
         return 0.5 + 0.5 * np.tanh((self.bias + points @ self.weights + pairs / 2) / 2)
 
-    def gradient(self, points: np.ndarray, labels: np.ndarray, penalty: float) -> "FactorizationMachine":
+    def gradient(self, points: Points, labels: np.ndarray, penalty: float) -> "FactorizationMachine":
         """Of the mean log loss plus `penalty` times half the squares of all weights and factors."""
         errors = (self.probabilities(points) - labels) / len(labels)
-        with_others = points.T @ (errors[:, None] * (points @ self.factors))
-        with_itself = (errors @ np.square(points))[:, None] * self.factors
-        weights = errors @ points + penalty * self.weights
+        with_others = points.transpose() @ (errors[:, None] * (points @ self.factors))
+        with_itself = (points.transpose() ** 2 @ errors)[:, None] * self.factors
+        weights = points.transpose() @ errors + penalty * self.weights
         return FactorizationMachine(errors.sum(), weights, with_others - with_itself + penalty * self.factors)
 
 
 def fit_machine(
-    points_of: Callable[[np.ndarray], np.ndarray],
+    points_of: Callable[[np.ndarray], Points],
     labels: np.ndarray,
     rank: int,
     penalty: float,

@@ -1,7 +1,7 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 A text's terms are its lower-cased words without punctuation, and the first six bytes of the longer
-ones as rough stems. The machine reads the terms that are significantly more common in toxic texts,
+ones as rough stems. The machine reads all terms that are significantly more common in toxic texts,
 and the commonest terms, which may matter only in pairs: an insult is harmless until it meets the
 mention of a group.
 """
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.llm.factorization import FactorizationMachine, fit_machine
+from dockcast.llm.factorization import FactorizationMachine, SparseMatrix, fit_machine
 from dockcast.llm.frames import checkpoint, over_texts, tallied, thin_evenly, unit_hash, with_text_columns
 from dockcast.llm.ragged import Ragged, chunked, ranges
 from dockcast.llm.words import WHITE_SPACE, Words
@@ -37,13 +37,14 @@ class Terms:
     hashes: pd.Index
     scales: np.ndarray
 
-    def points(self, words: Words) -> np.ndarray:
-        """One row per text and one column per term."""
-        terms, shape = _terms(words), (len(words.offsets) - 1, len(self.hashes))
-        columns = self.hashes.get_indexer(terms.values)
-        found = terms._replace(values=columns).where(columns >= 0)
-        counts = np.bincount(found.owners * shape[1] + found.values, minlength=np.prod(shape)).reshape(shape)
-        return self.scales * counts / (counts + 1 + np.diff(words.offsets)[:, None] / _DILUTION_WORDS)
+    def points(self, words: Words) -> SparseMatrix:
+        """One row per text and one column per term, with the entries in the order of their rows."""
+        terms = _terms(words)
+        places = self.hashes.get_indexer(terms.values)
+        found, counts = terms._replace(values=places).where(places >= 0).counted()
+        rows, columns = found.owners, found.values
+        values = self.scales[columns] * counts / (counts + 1 + np.diff(words.offsets)[rows] / _DILUTION_WORDS)
+        return SparseMatrix(rows, columns, values, (found.n_rows, len(self.hashes)))
 
 
 @dataclass(frozen=True)
@@ -63,11 +64,15 @@ def _terms(words: Words) -> Ragged:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    verdicts = checkpoint(labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
-    draw = unit_hash("doc_id")
+    """Copies are merged before the draw, so that they neither weigh more nor crowd other texts out."""
+    toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    labelled = texts.drop("text").join(labels.groupBy("doc_id").agg(toxic), "doc_id")
+    verdicts = checkpoint(labelled.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"), toxic))
+    draw = unit_hash("text_hash")
     chosen = thin_evenly(verdicts, "toxic", draw, max_rows).orderBy(draw).limit(max_rows)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = checkpoint(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    found = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"])
+    sample = checkpoint(found.groupBy("text_hash", "toxic").agg(F.max("text").alias("text")))
     release(verdicts)
     return sample
 
@@ -84,7 +89,7 @@ def _count_texts_by_term(sample: DataFrame) -> DataFrame:
     return partial.groupBy("term").agg(in_toxic.alias("in_toxic"), (F.sum("count") - in_toxic).alias("in_clean"))
 
 
-def _choose_terms(sample: DataFrame, telling_terms: int, common_terms: int) -> Terms:
+def _choose_terms(sample: DataFrame, common_terms: int) -> Terms:
     def surprise(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0)
 
@@ -98,8 +103,8 @@ def _choose_terms(sample: DataFrame, telling_terms: int, common_terms: int) -> T
     )
     log_ratio = F.log((in_toxic / n_toxic + 1 / n_texts) / (in_clean / n_clean + 1 / n_texts))
     counts = _count_texts_by_term(sample)
-    telling = counts.where((log_ratio > 0) & (statistic >= _SIGNIFICANT)).orderBy(statistic.desc(), "term")
-    chosen = telling.limit(telling_terms).union(counts.orderBy(share.desc(), "term").limit(common_terms))
+    telling = counts.where((log_ratio > 0) & (statistic >= _SIGNIFICANT))
+    chosen = telling.union(counts.orderBy(share.desc(), "term").limit(common_terms))
     scales = dict(sorted(chosen.select("term", F.greatest(log_ratio, F.lit(_LEAST_SCALE))).collect()))
     return Terms(pd.Index(scales, dtype=np.int64), np.array(list(scales.values())))
 
@@ -108,36 +113,36 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 16_000,
-    telling_terms: int = 2048,
     common_terms: int = 128,
     rank: int = 4,
     penalty: float = 1e-4,
 ) -> ToxicityModel:
-    """Learn from the whole texts of at most `max_rows` documents whose `doc_id` has a `toxic` in `labels`.
+    """Learn from at most `max_rows` distinct, whole texts whose `doc_id` has a `toxic` in `labels`.
 
-    The sample is chosen by hash, about half from each class where a class has that many. Null
-    labels are skipped, a document labelled both ways is toxic, and of several texts with one id the
-    greatest is read. Without a toxic example, the model calls every text clean.
+    The sample is chosen by hash, about half from each class where a class has that many. A text
+    counts once however many copies it has, and is toxic if any of them is labelled so. Null labels
+    are skipped, and several texts with one id share its label. Without a toxic example, the model
+    calls every text clean.
     """
     sample = _sample(docs, labels, max_rows)
-    terms = _choose_terms(sample, telling_terms, common_terms)
+    terms = _choose_terms(sample, common_terms)
 
     def sparse_points(texts: pa.Array) -> list:
         points = terms.points(_words(texts))
-        (rows, columns), lengths = points.nonzero(), np.count_nonzero(points, axis=1)
-        entries = columns.astype(np.int32), points[rows, columns].astype(np.float32)
+        lengths = np.bincount(points.rows, minlength=len(texts))
+        entries = points.columns.astype(np.int32), points.values.astype(np.float32)
         return [Ragged.of_lengths(values, lengths).to_arrow() for values in entries]
 
     encoded = with_text_columns(sample, sparse_points, "columns array<int>, values array<float>")
-    table = encoded.drop("text").toArrow().sort_by("doc_id")
+    table = encoded.drop("text").toArrow().sort_by("text_hash")
     release(sample)
     columns, values = Ragged.from_arrow(table["columns"]), Ragged.from_arrow(table["values"]).values
 
-    def points_of(rows: np.ndarray) -> np.ndarray:
-        points, lengths = np.zeros((len(rows), len(terms.hashes))), columns.lengths[rows]
+    def points_of(rows: np.ndarray) -> SparseMatrix:
+        lengths, shape = columns.lengths[rows], (len(rows), len(terms.hashes))
         entries = ranges(columns.offsets[rows], lengths)
-        points[np.repeat(np.arange(len(rows)), lengths), columns.values[entries]] = values[entries]
-        return points
+        owners = np.repeat(np.arange(len(rows)), lengths)
+        return SparseMatrix(owners, columns.values[entries].astype(np.intp), values[entries].astype(float), shape)
 
     return ToxicityModel(terms, fit_machine(points_of, table["toxic"].to_numpy().astype(float), rank, penalty))
 

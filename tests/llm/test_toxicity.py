@@ -10,6 +10,7 @@ from dockcast.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpus import documents, keeps_extra_columns, odd_rows, prose
 
 LABELS = "doc_id long, toxic int"
+RANT = " ".join(f"w{number}" for number in range(2500)) + " grub zorn"
 
 
 def test_the_gradient_is_that_of_the_log_loss():
@@ -64,6 +65,33 @@ def test_odd_rows_are_clean_and_the_end_of_a_long_text_counts(spark, model):
     assert dict(scores)[0] == dict(scores)[1] and keeps_extra_columns(scored)
 
 
+def fit_with_toxic_extras(spark, remarks, texts, **options):
+    rows = remarks[:1300] + [(2000 + number, text, 1) for number, text in enumerate(texts)]
+    labels = spark.createDataFrame([(number, label) for number, _, label in rows], LABELS)
+    return fit_toxicity_model(documents(spark, [row[:2] for row in rows]), labels, **options)
+
+
+def accuracy(spark, remarks, model):
+    scored = score_toxicity(documents(spark, [row[:2] for row in remarks[1300:]]), model).collect()
+    return np.mean([(row.score >= 0.5) == remarks[row.doc_id][2] for row in scored])
+
+
+def test_copies_of_a_long_toxic_text_count_once_and_do_not_fill_the_sample(spark, remarks):
+    once, often = (fit_with_toxic_extras(spark, remarks, [RANT] * copies, max_rows=1200) for copies in (1, 600))
+    assert often.terms.hashes.equals(once.terms.hashes)
+    assert often.machine.weights == pytest.approx(once.machine.weights)
+    assert accuracy(spark, remarks, often) >= 0.95
+
+
+def test_thousands_of_stronger_terms_do_not_displace_rare_insults(spark):
+    rng = random.Random(3)
+    insults = [f" grub{number // 5 % 10}" * 3 if number % 5 == 0 else "" for number in range(1500)]
+    remarks = [(number, prose(rng, 150) + insult, int(bool(insult))) for number, insult in enumerate(insults)]
+    model = fit_with_toxic_extras(spark, remarks, [f"{RANT} {number}" for number in range(200)])
+    assert accuracy(spark, remarks, model) >= 0.95
+    assert len(model.terms.hashes) > 2500
+
+
 def test_without_labels_every_text_is_clean(spark):
     model = fit_toxicity_model(documents(spark, []), spark.createDataFrame([], LABELS))
     assert score_toxicity(documents(spark, []), model).count() == 0
