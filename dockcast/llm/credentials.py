@@ -8,6 +8,7 @@ secret if some format explains it far better than the character pairs of the cor
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,8 @@ RULES = {
 }
 INFERRED = "inferred"
 
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]=*")
+# Formats generalise to unseen lengths, so a run this long is a candidate even if every example is longer.
+_LONG_RUN = 16
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -44,10 +46,19 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Formats:
-    """An automaton per kind of credential, and `background[a, b]`: log2 P(byte b | byte a) in the corpus."""
+    """An automaton per kind of credential, and `background[a, b]`: log2 P(byte b | byte a) in the corpus.
+
+    `shortest` is the length from which a run of credential characters is a candidate.
+    """
 
     automata: dict[str, Automaton]
     background: np.ndarray
+    shortest: int
+
+    @property
+    def candidates(self) -> re.Pattern:
+        """Matches such runs with their padding; a dot counts only inside one."""
+        return re.compile(rf"(?<![A-Za-z0-9+/_-])(?!\.)[A-Za-z0-9+/_.-]{{{self.shortest - 1},}}[A-Za-z0-9+/_-]=*")
 
     def evidence(self, candidate: str) -> float:
         """By how many bits the best format explains a string better than ordinary text does."""
@@ -70,10 +81,11 @@ def _spans_by_rule(texts: pa.Array) -> list[list[Span]]:
 
 
 def _all_spans(texts: pa.Array, formats: Formats, min_bits: float) -> Iterator[tuple[str | None, list[Span]]]:
+    candidates, evidence = formats.candidates, cache(formats.evidence)
     for text, spans in zip(texts.to_pylist(), _spans_by_rule(texts)):
         known_ends = {span.start: span.end for span in sorted(spans, key=lambda span: span.end)}
-        for match in _CANDIDATE.finditer(text or ""):
-            if match.end() > known_ends.get(match.start(), 0) and formats.evidence(match[0]) >= min_bits:
+        for match in candidates.finditer(text or ""):
+            if match.end() > known_ends.get(match.start(), 0) and evidence(match[0]) >= min_bits:
                 spans.append(Span(INFERRED, *match.span()))
         yield text, sorted(spans, key=lambda span: span.start)
 
@@ -109,23 +121,27 @@ def fit_formats(credentials: DataFrame, docs: DataFrame, max_examples: int = 200
     """Infer a format per `kind` from the `value`s of `credentials`, and the background from all of `docs`.
 
     Formats are learned from at most `max_examples` distinct values of up to `max_length` characters,
-    chosen by hash and about equally many of each kind. Nulls are skipped.
+    chosen by hash and about equally many of each kind. Candidates may be as short as the shortest of
+    all values, chosen or not. Nulls are skipped.
     """
     usable = checkpoint(credentials.select("kind", "value").where(F.length("value") <= max_length).distinct())
     draw = unit_hash("kind", "value")
     examples: dict[str, list[str]] = {}
     for kind, value in thin_evenly(usable, "kind", draw, max_examples).orderBy(draw).take(max_examples):
         examples.setdefault(kind, []).append(value)
+    run_length = F.length(F.btrim("value", F.lit(".=")))
+    (shortest,) = usable.dropna().where(run_length.between(1, _LONG_RUN)).agg(F.min(run_length)).first()
     release(usable)
-    return Formats({kind: infer_automaton(values) for kind, values in examples.items()}, _fit_background(docs))
+    automata = {kind: infer_automaton(values) for kind, values in examples.items()}
+    return Formats(automata, _fit_background(docs), shortest or _LONG_RUN)
 
 
 def find_secrets(docs: DataFrame, formats: Formats, min_bits: float = 24.0) -> DataFrame:
     """Add or replace `spans` on every row: the `kind`, `start` and `end` of each secret in the whole text.
 
-    Each rule gives its leftmost matches that do not overlap each other. Any other run of 16 or more
-    credential characters is of kind `inferred` if its evidence reaches `min_bits`. Spans are ordered
-    by start and then as `RULES` lists them. A null or empty text has none.
+    Each rule gives its leftmost matches that do not overlap each other. Any other run of at least
+    `formats.shortest` credential characters is of kind `inferred` if its evidence reaches `min_bits`.
+    Spans are ordered by start and then as `RULES` lists them. A null or empty text has none.
     """
 
     def spans_of(texts: pa.Array) -> pa.Array:

@@ -62,6 +62,24 @@ def test_a_learned_format_is_found_without_its_keyword_and_prose_is_not(spark, f
     assert_same_rows(found.selectExpr("doc_id", "inline(spans)"), [(number, "inferred", 4, 31) for number in range(50)])
 
 
+@pytest.mark.parametrize(("length", "padding"), [(8, ""), (15, ""), (10, "==")])
+def test_a_short_learned_format_is_found_and_redacted_and_words_as_long_are_not(spark, length, padding):
+    rng = random.Random(3)
+
+    def short_key():
+        # A format made up for the test.
+        return "Q_" + "".join(rng.choices(string.digits, k=length - 4)) + "-Z" + padding
+
+    docs = documents(spark, [(number, prose(rng, 300)) for number in range(200)])
+    labelled = documents(spark, [(number, f"token={short_key()}") for number in range(200)])
+    formats = fit_formats(credentials_by_rule(labelled), docs)
+    harmless = "badekilo munarisotuve understandingly 20240131"
+    bare = documents(spark, [(number, f"see {short_key()}. {harmless}") for number in range(20)])
+    found = find_secrets(bare, formats).selectExpr("doc_id", "inline(spans)")
+    assert_same_rows(found, [(number, "inferred", 4, 4 + length + len(padding)) for number in range(20)])
+    assert {row.text for row in redact_secrets(bare, formats).collect()} == {f"see [SECRET]. {harmless}"}
+
+
 def test_redaction_reaches_the_end_of_long_texts_and_changes_nothing_else(spark, formats):
     long_text = "word " * 300_000
     docs = documents(spark, [*odd_rows(), (99, f"{long_text}token='{HEX}x' and {HEX}")])
