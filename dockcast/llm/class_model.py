@@ -4,10 +4,10 @@ The tokens of a text are its words, with A to Z lower-cased, and one end. A toke
 P(its class | the class before) * P(token | its class), both with add-one smoothing; every class
 keeps one share for unknown words, and a text begins as if after an end.
 
-Every word has its own count, in a table that grows with the corpus. Tasks are sent only the words
-above a fixed share of all tokens; the others, none of which can be a hot key, are joined. A rare
-or unknown word has too few neighbours to be clustered alone and moves with a pool of words that
-end like it.
+Every word has its own count, in a table that grows with the corpus, and every word that was seen a
+few times is clustered singly, however many there are. Tasks are sent those words; the others, none
+of which can be a hot key, are joined. A rare or unknown word has too few neighbours to be clustered
+alone and moves with a pool of words that end like it.
 """
 
 import math
@@ -75,41 +75,36 @@ def _count_words(texts: DataFrame, n_pools: int) -> DataFrame:
     return partial.groupBy("word", "pool").agg(F.sum("count").alias("count"))
 
 
-def _count_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunked(batches):
-            units = lexicon.read(batch["text"])[2].astype(np.int32)
-            yield pa.record_batch({"first": np.roll(units, 1), "second": units})
-
-    partial = texts.mapInArrow(lambda batches: tallied(occurrences(batches)), "first int, second int, count long")
-    return partial.groupBy("first", "second").agg(F.sum("count").alias("count"))
-
-
 def fit_class_model(
     docs: DataFrame,
     n_classes: int = 64,
-    clustered_words: int = 6144,
+    clustered_words: int | None = None,
     n_pools: int = 2048,
     sweeps: int = 3,
     frequent_share: float = 2.0**-22,
+    min_count: int = 5,
 ) -> ClassModel:
     """Learn classes and counts from every token of `docs`.
 
-    The `clustered_words` most frequent words are clustered singly and all others in `n_pools`
-    pools. Words with at least `frequent_share` of the tokens are sent to the tasks, so there are at
-    most 1 / `frequent_share` of them. A null text is an empty one, and repeated rows count again.
-    Without documents, the model knows no word.
+    All words seen `min_count` times or more are clustered singly, or only the `clustered_words` most
+    frequent of them if that is given, and the others in `n_pools` pools. Words with that count or with
+    at least `frequent_share` of the tokens are sent to the tasks, so they must fit a task's memory. A
+    null text is an empty one, and repeated rows count again. Without documents, the model knows no word.
     """
     texts = docs.select("text")
     vocabulary = checkpoint(_count_words(texts, n_pools))
     by_pool = vocabulary.groupBy("pool").agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).toArrow()
     n_tokens = int(by_pool["tokens"].to_numpy().sum())
-    frequent = vocabulary.where(F.col("count") >= frequent_share * n_tokens).toArrow()
+    frequent = vocabulary.where(F.col("count") >= min(min_count, frequent_share * n_tokens)).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    n_clustered = min(clustered_words, frequent.num_rows)
-    lexicon = Lexicon(pd.Index(frequent["word"].to_numpy()), frequent["count"].to_numpy(), n_clustered, n_pools)
-
-    classes, class_pairs = exchange.cluster(_count_bigrams(texts, lexicon), n_clustered + n_pools, n_classes, sweeps)
+    counts = frequent["count"].to_numpy()
+    n_clustered = int(np.count_nonzero(counts[:clustered_words] >= min_count))
+    lexicon = Lexicon(pd.Index(frequent["word"].to_numpy()), counts, n_clustered, n_pools)
+
+    pooled_tokens = np.bincount(by_pool["pool"].to_numpy(), by_pool["tokens"].to_numpy(), n_pools)
+    pooled_tokens -= np.bincount(frequent["pool"].to_numpy()[:n_clustered], counts[:n_clustered], n_pools)
+    unit_tokens = np.concatenate([counts[:n_clustered], pooled_tokens])
+    classes, class_pairs = exchange.cluster(texts, lambda chunk: lexicon.read(chunk)[2], unit_tokens, n_classes, sweeps)
 
     pooled_words = np.bincount(by_pool["pool"].to_numpy(), by_pool["words"].to_numpy(), n_pools)
     pooled_words -= np.bincount(frequent["pool"].to_numpy()[:n_clustered], minlength=n_pools)

@@ -5,22 +5,29 @@ likelihood is the sum of n log n over the counts of class pairs, less twice that
 classes (Brown et al., 1992). An exchange takes a unit out of its class and puts it where this sum
 gains most. Tasks make the exchanges of half the units at once, against the counts of the step
 before (Uszkoreit and Brants, 2008). Only the classes and their pair counts leave the tasks.
+
+Bigrams are stored in compressed *blocks*, each with all neighbours of a range of units. A block
+counts keys that hold, from the highest bits down, a unit, its neighbour and the neighbour's side.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockcast.llm.frames import checkpoint
+from dockcast.llm.ragged import chunked, run_starts
 from dockcast.llm.words import scramble
 from dockcast.operators.sizing import shuffle_partitions
 from dockcast.sources.scratch import release
 
-_UNITS_AT_ONCE = 128
-_MOST_TASKS = 256
+_UNITS_AT_ONCE = 2048
+_TOKENS_AT_ONCE = 1 << 20
+_BLOCK_TOKENS = 1 << 18
+_UNIT_SHIFT = 32
+_BLOCKS = "block long, size long, data binary"
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
@@ -36,55 +43,121 @@ def log_likelihood(class_pairs: np.ndarray) -> float:
     return float(_n_log_n(class_pairs).sum() - 2 * _n_log_n(class_pairs.sum(axis=1)).sum())
 
 
-def best_class(class_pairs: np.ndarray, current: int, after: np.ndarray, before: np.ndarray, doubled: float) -> int:
-    """Where one unit should go.
+def _side_gains(
+    pairs: np.ndarray, current: np.ndarray, own: np.ndarray, opposite: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """Per unit and class, what that row of `pairs` gains by the unit's `own` neighbours once the unit is taken out."""
+    units = np.arange(len(current))
+    gains = _gain(pairs.T[current] - opposite, own[units, current, None])
+    for column, added in enumerate(own.T):
+        rows = np.flatnonzero((added > 0) & (current != column))
+        amounts, which = np.unique(added[rows], return_inverse=True)
+        gains[rows] += _gain(pairs[:, column], amounts[:, None])[which]
+    rest = pairs[current] - own
+    rest[units, current] -= opposite[units, current] + doubled
+    gains[units, current] = _gain(rest, own).sum(axis=1)
+    return gains
+
+
+def best_class(
+    class_pairs: np.ndarray, current: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """Where a unit should go if no other moves; for one unit, or for many with a row each.
 
     `after` and `before` count the other units that follow and precede it by class, and `doubled`
     how often it follows itself.
     """
-    rest = class_pairs.copy()
-    rest[current] -= after
-    rest[:, current] -= before
-    rest[current, current] -= doubled
-    gains = _gain(rest[:, after > 0], after[after > 0]).sum(axis=1)
-    gains += _gain(rest[before > 0].T, before[before > 0]).sum(axis=1)
+    shape = np.shape(current)
+    (current, doubled), (after, before) = np.atleast_1d(current, doubled), np.atleast_2d(after, before)
+    gains = _side_gains(class_pairs, current, after, before, doubled)
+    gains += _side_gains(class_pairs.T, current, before, after, doubled)
+    is_current, doubled = current[:, None] == np.arange(len(class_pairs)), doubled[:, None]
     # A class's pairs with itself grow by both sides at once, not by each alone.
-    gains += _gain(rest.diagonal() + after, before + doubled) - _gain(rest.diagonal(), before)
-    gains -= 2 * _gain(rest.sum(axis=1) + before, after.sum() + doubled)
-    return int(gains.argmax())
+    diagonal = class_pairs.diagonal() - is_current * (after + before + doubled)
+    gains += _gain(diagonal + after, before + doubled) - _gain(diagonal, before)
+    tokens = after.sum(axis=1, keepdims=True) + doubled
+    gains -= 2 * _gain(class_pairs.sum(axis=1) - is_current * tokens, tokens)
+    return gains.argmax(axis=1).reshape(shape)
+
+
+def _pack(block: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+    data = np.concatenate([np.diff(keys, prepend=0), counts]).tobytes()
+    return {"block": block, "size": len(data), "data": pa.compress(data, "zstd", asbytes=True)}
+
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each block's number, ascending keys and counts."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            steps, counts = np.frombuffer(pa.decompress(row["data"], row["size"], "zstd"), np.int64).reshape(2, -1)
+            yield row["block"], steps.cumsum(), counts
+
+
+def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = keys.argsort(kind="stable")
+    starts = np.flatnonzero(run_starts(keys[order]))
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
-def _neighbours(bigrams: DataFrame) -> DataFrame:
-    """One row per unit with its bigrams, of which it has at most twice as many as there are units."""
 
-    def seen_from(unit: str, other: str, side: int):
-        return F.struct(F.col(unit).alias("unit"), F.col(other).alias("other"), F.lit(side).alias("side"), "count")
+def _neighbours(texts: DataFrame, units_of: Callable[[pa.Array], np.ndarray], unit_tokens: np.ndarray) -> DataFrame:
+    """One row per block. A very common unit has a block of its own, with at most two keys for every unit."""
+    first_units = np.flatnonzero(run_starts((unit_tokens.cumsum() - unit_tokens) // _BLOCK_TOKENS))
+    bounds = np.append(first_units, len(unit_tokens)) << _UNIT_SHIFT
 
-    sides = bigrams.select(F.inline(F.array(seen_from("first", "second", 0), seen_from("second", "first", 1))))
-    neighbours = F.collect_list(F.struct("other", "side", "count")).alias("neighbours")
-    return sides.repartition(min(shuffle_partitions(bigrams), _MOST_TASKS), "unit").groupBy("unit").agg(neighbours)
+    def tally(pending: list[np.ndarray]) -> pa.RecordBatch:
+        second = np.concatenate(pending).astype(np.int64)
+        first = np.roll(second, 1)
+        sides = np.concatenate([first << _UNIT_SHIFT | second << 1, second << _UNIT_SHIFT | first << 1 | 1])
+        keys, counts = np.unique(sides, return_counts=True)
+        cuts = enumerate(pairwise(keys.searchsorted(bounds)))
+        return pa.RecordBatch.from_pylist([_pack(block, keys[a:b], counts[a:b]) for block, (a, b) in cuts if a < b])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for batch in chunked(batches):
+            pending.append(units_of(batch["text"]))
+            if sum(map(len, pending)) >= _TOKENS_AT_ONCE:
+                yield tally(pending)
+                pending = []
+        if pending:
+            yield tally(pending)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, partial in groupby(_unpack(batches), key=lambda part: part[0]):
+            parts, n_new = [], 0
+            for _, keys, counts in partial:
+                parts.append((keys, counts))
+                n_new += len(keys)
+                if n_new >= _TOKENS_AT_ONCE:
+                    parts, n_new = [_add_up(parts)], 0
+            yield pa.RecordBatch.from_pylist([_pack(block, *_add_up(parts))])
+
+    dealt = texts.mapInArrow(count, _BLOCKS).repartition(shuffle_partitions(texts), "block")
+    return dealt.sortWithinPartitions("block").mapInArrow(merge, _BLOCKS)
 
 
 def _contexts(batches: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes: int) -> Iterator[tuple]:
-    """Each unit with the `after`, `before` and `doubled` of `best_class`."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, _UNITS_AT_ONCE):
-            part = batch.slice(start, _UNITS_AT_ONCE)
-            units = part["unit"].to_numpy()
-            row = np.repeat(np.arange(len(units)), part["neighbours"].value_lengths().to_numpy())
-            other, side, count = (field.to_numpy() for field in part["neighbours"].flatten().flatten())
-            column = np.where(other == units[row], n_classes, classes[other])
+    """Some units at a time, with the `after`, `before` and `doubled` of `best_class`."""
+    for _, keys, counts in _unpack(batches):
+        starts = np.flatnonzero(run_starts(keys >> _UNIT_SHIFT))
+        for start, end in pairwise([*starts[::_UNITS_AT_ONCE], len(keys)]):
+            part = keys[start:end]
+            unit, other, side = part >> _UNIT_SHIFT, (part & ((1 << _UNIT_SHIFT) - 1)) >> 1, part & 1
+            is_first = run_starts(unit)
+            units, row = unit[is_first], is_first.cumsum() - 1
+            column = np.where(other == unit, n_classes, classes[other])
             shape = (len(units), 2, n_classes + 1)
-            sums = np.bincount((2 * row + side) * shape[2] + column, count, np.prod(shape)).reshape(shape)
-            yield from zip(units.tolist(), sums[:, 0, :-1], sums[:, 1, :-1], sums[:, 0, -1])
+            sums = np.bincount((2 * row + side) * shape[2] + column, counts[start:end], np.prod(shape)).reshape(shape)
+            yield units, sums[:, 0, :-1], sums[:, 1, :-1], sums[:, 0, -1]
 
 
 def _count_class_pairs(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros((n_classes, n_classes))
-        for unit, after, _, doubled in _contexts(batches, classes, n_classes):
-            pairs[classes[unit]] += after
-            pairs[classes[unit], classes[unit]] += doubled
+        for units, after, _, doubled in _contexts(batches, classes, n_classes):
+            np.add.at(pairs, classes[units], after)
+            pairs += np.diag(np.bincount(classes[units], doubled, n_classes))
         cells = np.flatnonzero(pairs)
         yield pa.record_batch({"cell": cells, "count": pairs.ravel()[cells]})
 
@@ -96,11 +169,11 @@ def _count_class_pairs(neighbours: DataFrame, classes: np.ndarray, n_classes: in
 def _exchange(neighbours: DataFrame, classes: np.ndarray, class_pairs: np.ndarray, movable: np.ndarray) -> np.ndarray:
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = classes.copy()
-        for unit, *context in _contexts(batches, classes, len(class_pairs)):
-            if movable[unit]:
-                chosen[unit] = best_class(class_pairs, classes[unit], *context)
+        for units, *context in _contexts(batches, classes, len(class_pairs)):
+            free = movable[units]
+            chosen[units[free]] = best_class(class_pairs, classes[units[free]], *[part[free] for part in context])
         moved = np.flatnonzero(chosen != classes)
-        yield pa.record_batch({"unit": moved, "destination": chosen[moved]})
+        yield pa.record_batch({"unit": moved, "destination": chosen[moved].astype(np.int64)})
 
     moves = neighbours.mapInArrow(move, "unit long, destination long").toArrow()
     exchanged = classes.copy()
@@ -108,14 +181,17 @@ def _exchange(neighbours: DataFrame, classes: np.ndarray, class_pairs: np.ndarra
     return exchanged
 
 
-def cluster(bigrams: DataFrame, n_units: int, n_classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit's class, and the counts of class pairs, from rows of `first`, `second` and `count`.
+def cluster(
+    texts: DataFrame, units_of: Callable[[pa.Array], np.ndarray], unit_tokens: np.ndarray, n_classes: int, sweeps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each unit's class, and the counts of class pairs, from every bigram of `texts`.
 
-    A sweep offers every unit one exchange. Simultaneous exchanges can spoil each other, so the
-    likeliest classes of any step are returned.
+    `units_of` gives the units of some texts in order, each text closed by the same end, and
+    `unit_tokens` how often each unit occurs. A sweep offers every unit one exchange. Simultaneous
+    exchanges can spoil each other, so the likeliest classes of any step are returned.
     """
-    neighbours = checkpoint(_neighbours(bigrams))
-    classes = np.arange(n_units) % n_classes
+    neighbours, n_units = checkpoint(_neighbours(texts, units_of, unit_tokens)), len(unit_tokens)
+    classes = (np.arange(n_units) % n_classes).astype(np.min_scalar_type(n_classes))
     class_pairs = _count_class_pairs(neighbours, classes, n_classes)
     best = classes, class_pairs
     for sweep in range(sweeps):

@@ -83,6 +83,21 @@ def test_clustering_finds_parts_of_speech_and_beats_unigrams_on_unseen_text(spar
     assert all(row.score > row.unigram_score + 5 for row in natural) and unnatural.score < unnatural.unigram_score
 
 
+def test_every_word_of_a_large_vocabulary_is_clustered_singly_and_only_rare_ones_are_pooled(spark):
+    rng = random.Random(3)
+    # All words end alike, so a pool cannot tell the two parts of speech apart.
+    nouns, verbs = ([f"{kind}{number}ing" for number in range(4500)] for kind in ("noun", "verb"))
+    texts = [f"the {noun} is {verb}" for _ in range(15) for noun, verb in zip(nouns, rng.sample(verbs, len(verbs)))]
+    model = fit_class_model(documents(spark, enumerate([*texts, "the thing is singing"])))
+
+    def units_of(words):
+        return set(model.lexicon.read(pa.array([" ".join(words)]))[2][:-1])
+
+    assert len(units_of(nouns + verbs)) == 9000
+    assert len(units_of(["thing", "singing", "missing"])) == 1
+    assert set(classes_of(model, " ".join(nouns))[:-1]).isdisjoint(classes_of(model, " ".join(verbs))[:-1])
+
+
 def test_a_model_of_no_documents_knows_no_word(spark):
     model = fit_class_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).count() == 0
