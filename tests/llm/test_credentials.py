@@ -43,9 +43,9 @@ def formats(spark):
 
 def test_rules_give_leftmost_spans_in_code_points(spark, formats):
     cases = {
-        f'\U0001f6b2 "ToKeN" = "{HEX}"': [("assign", 13, 45), ("hex", 13, 45)],
-        "password=1234567 passwd: 12345678": [("assign", 25, 33)],
-        "secret=token=12345678": [("assign", 7, 21)],
+        f'\U0001f6b2 "ToKeN" = "{HEX}"': [("assign", 3, 45), ("hex", 13, 45)],
+        "password=1234567 passwd: 12345678": [("assign", 17, 33)],
+        "secret=token=12345678": [("assign", 0, 21)],
         "token=secret :12345678 to\u212aen=12345678 token\t=12345678": [],
         f"AKIA{'Z' * 11} xAKIA{'Z' * 12}": [("access", 17, 33)],
         f"{HEX[1:]} {HEX.upper()}": [],

@@ -1,5 +1,6 @@
 """The jobs on a data folder, and the pipeline."""
 
+import hashlib
 import random
 import re
 import zlib
@@ -76,7 +77,28 @@ def test_mixing_and_quality_need_no_python(spark, tiny_dir, capsys, job):
 def test_findings_are_listed_by_start_and_then_by_kind(spark, tmp_path):
     # A credential made up for the test.
     (row,) = queries.secret_findings(spark, write_corpus(tmp_path, [(1, "token=" + "a1" * 16)])).collect()
-    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 0, 1, "assign:6:38,hex:6:38")
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 0, 1, "assign:0:38,hex:6:38")
+
+
+def test_counts_and_digests_of_findings_are_those_of_the_whole_matches(spark, tmp_path):
+    rules = [
+        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
+
+    def expected(text):
+        found = [(kind, m) for kind, rule, part, size in rules for m in re.finditer(rule, text) if len(m[part]) >= size]
+        listed = ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, m in sorted(found, key=lambda f: f[1].start()))
+        return *[listed.count(kind) for kind, *_ in rules], hashlib.sha256(listed.encode()).hexdigest()
+
+    # Scraps of credentials made up for the test.
+    scraps = ["PassWord=", "api_key' : '", "token", "\u017fecret=", "AKIA", "ZZ12" * 3, "0f" * 8, "abc"]
+    scraps += "=: \"\t\r\n\0\ufeff\U0001f6b2"
+    rng = random.Random(4)
+    texts = [None, "", *["".join(rng.choices(scraps, k=rng.randrange(60))) for _ in range(500)]]
+    findings = queries.secret_findings(spark, write_corpus(tmp_path, list(enumerate(texts))))
+    assert_same_rows(findings.drop("spans"), [(number, *expected(text or "")) for number, text in enumerate(texts)])
 
 
 def test_the_command_line_lists_the_jobs():
