@@ -21,6 +21,9 @@ _log = logging.getLogger(__name__)
 # Enough for a slow reader to finish with an edition that was current when it began.
 KEPT_EDITIONS = 3
 
+# A CSV file whose fields may span lines cannot be split, so one task reads all of it.
+_CSV_FILE_ROWS = 250_000
+
 # Options under which every value comes back exactly as it was written.
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -28,6 +31,7 @@ _FORMAT_OPTIONS = {
     "csv": {
         "escape": '"',
         "multiLine": True,
+        "maxRecordsPerFile": _CSV_FILE_ROWS,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "mode": "FAILFAST",

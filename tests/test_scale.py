@@ -27,6 +27,7 @@ from dockcast.plans import (
 from dockcast.sources.archives import unpack
 from dockcast.sources.inputs import read_input
 from dockcast.sources.scratch import materialize
+from dockcast.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
@@ -101,6 +102,14 @@ def test_an_import_stores_no_text_of_accepted_status_lines(spark, tiny_dir, out_
     assert (lines.count(), lines.where("line_text IS NULL AND reason IS NULL").count()) == (hourly + others, hourly)
 
 
+def test_a_long_csv_table_from_one_task_is_read_back_by_several(spark, out_dir, settings):
+    settings("spark.sql.files.maxPartitionBytes", "1m")
+    rows = spark.range(0, 600_000, numPartitions=1).withColumn("note", F.lit("two\nlines"))
+    stored = Warehouse.at(spark, out_dir).overwrite("long", rows, "csv", header=True)
+    per_task = rows_of(stored.where(F.col("note") == "two\nlines").groupBy(F.spark_partition_id()).count())
+    assert sorted(count for _, count in per_task) == [100_000, 250_000, 250_000]
+
+
 def test_scans_read_only_what_is_needed(spark, tiny_dir, plan_of):
     trip_stats = plan_of(rides.daily_trip_stats(spark, tiny_dir))
     assert "ReadSchema: struct<duration_seconds:int,start_text:string>" in trip_stats
