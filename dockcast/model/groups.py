@@ -26,7 +26,7 @@ from dockcast.model.newton import (
 )
 from dockcast.operators.joins import spread_join
 from dockcast.sources.scratch import materialize, release
-from dockcast.tasks import ship_with_tasks
+from dockcast.tasks import arrow_batches_of, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -35,6 +35,9 @@ _log = logging.getLogger(__name__)
 # A group with no more rows than this is fitted by a single task; larger ones are split.
 GROUP_BLOCK_ROWS = 100_000
 
+# A worker holds several copies of each batch of blocks, so a batch must not grow with the task.
+_BATCH_BYTES = "2m"
+
 _STUCK_TERM = "stuck"
 _WEIGHT_LIST = "array<struct<term: string, station_id: bigint, weight: double>>"
 
@@ -130,14 +133,15 @@ def fit_per_group(labelled: DataFrame, group: str, block_rows: int = GROUP_BLOCK
         return rows.select(group, F.inline_outer(_call(function, _WEIGHT_LIST, *columns)))
 
     try:
-        split_blocks = blocks.where(is_split)
-        settled = _settle(split_blocks, searches.where(is_split), group)
-        alone = blocks.where(~is_split).join(searches.select(group, "state"), group)
-        fitted = materialize(
-            weights(alone, _fit_alone, "block", "state")
-            .unionByName(weights(settled, _shared_rows, "state"))
-            .unionByName(weights(spread_join(split_blocks, settled, [group]), _station_rows, "block", "state"))
-        )
+        with arrow_batches_of(labelled.sparkSession, _BATCH_BYTES):
+            split_blocks = blocks.where(is_split)
+            settled = _settle(split_blocks, searches.where(is_split), group)
+            alone = blocks.where(~is_split).join(searches.select(group, "state"), group)
+            fitted = materialize(
+                weights(alone, _fit_alone, "block", "state")
+                .unionByName(weights(settled, _shared_rows, "state"))
+                .unionByName(weights(spread_join(split_blocks, settled, [group]), _station_rows, "block", "state"))
+            )
     finally:
         blocks.unpersist()
     if stuck := fitted.where(F.col("term") == _STUCK_TERM).take(10):

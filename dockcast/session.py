@@ -1,4 +1,4 @@
-"""The Spark settings under which the jobs run best. Jobs work in any session and never change it."""
+"""The Spark settings under which the jobs run best. Jobs work in any session and leave it as it was."""
 
 from pyspark.sql import SparkSession
 

@@ -1,19 +1,36 @@
 """Helpers for getting work onto the cluster."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, size: str) -> Iterator[None]:
+    """Close each batch for Python once it holds `size` bytes, for the actions within the block."""
+    earlier = spark.conf.get(_ARROW_BATCH_BYTES, None)
+    spark.conf.set(_ARROW_BATCH_BYTES, size)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(_ARROW_BATCH_BYTES)
+        else:
+            spark.conf.set(_ARROW_BATCH_BYTES, earlier)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once and return their results in order.
 

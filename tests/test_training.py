@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.mllib.classification import SVMWithSGD
 from pyspark.mllib.regression import LabeledPoint
@@ -206,6 +207,20 @@ def test_cities_too_large_for_one_task_are_fitted_just_as_well(spark, small_dir,
     assert_each_city_near_least_cost(groups.fit_per_group(rows, "city", block_rows=3000).toPandas(), small_dir)
 
 
+def test_a_worker_holds_only_a_few_of_its_cities_at_a_time(spark, monkeypatch):
+    def bytes_held(payload, state):
+        return [("bytes_held", None, float(pa.total_allocated_bytes()))]
+
+    monkeypatch.setattr(groups, "_fit_alone", bytes_held)
+    monkeypatch.setattr(groups, "task_count", lambda rows, block_count: 1)
+    scores = [f"id / 1e6 AS {name}" for name in SCORE_COLUMNS]
+    columns = ["string(id DIV 10000) AS city", "id DIV 1000 AS station_id", "id % 2 AS label", "0 AS day_of_week"]
+    earlier = spark.conf.getAll
+    held = groups.fit_per_group(spark.range(600_000).selectExpr(*columns, *scores), "city").toPandas().weight
+    assert len(held) == 60 and held.max() < 20 << 20
+    assert spark.conf.getAll == earlier
+
+
 def test_a_fit_does_not_depend_on_how_rows_are_dealt(spark, tiny_dir, monkeypatch):
     rows = labelled(observations.self_scaled(Dataset(spark, tiny_dir).observations())[0])
     with training_set(rows) as whole:
