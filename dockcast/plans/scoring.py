@@ -4,7 +4,6 @@ They use the model among the input tables, unless `model_dir` names one that a t
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockcast.defaults import SAMPLE_SEED, TIME_ZONE
 from dockcast.model.linear import LinearModel
@@ -12,9 +11,9 @@ from dockcast.model.scaling import scale
 from dockcast.operators import forecasts
 from dockcast.plans.dataset import Dataset
 from dockcast.plans.ingest import imported_stations, ingest_all_sources
-from dockcast.plans.training import curated_observations, train_empty_model, train_from_curated
+from dockcast.plans.training import train_empty_model, train_from_curated
 from dockcast.sources import tables
-from dockcast.sources.schemas import FORECAST, MODEL_MEASURES, PUBLICATION, SCORE_COLUMNS
+from dockcast.sources.schemas import FORECAST, MODEL_MEASURES, OBSERVATION_COUNTS, PUBLICATION, SCORE_COLUMNS
 from dockcast.sources.scratch import materialize
 from dockcast.sources.warehouse import Warehouse, partition_values
 from dockcast.tasks import run_together
@@ -170,8 +169,8 @@ def archives_to_predictions(
     ingest_all_sources(spark, data_dir, warehouse.root, time_zone=time_zone)
     train_from_curated(spark, warehouse.root, seed=seed)
     published = predict_from_curated(spark, data_dir, warehouse.root, time_zone=time_zone)
-    seen = curated_observations(warehouse, imported_stations(warehouse)).groupBy("station_id").count()
-    station = ["station_id", "station_name", "city", "dock_count", F.zeroifnull("count").alias("observation_count")]
-    return published.join(seen, "station_id", "left").select(
+    seen = warehouse.read(tables.OBSERVATION_COUNTS, OBSERVATION_COUNTS)
+    station = ["station_id", "station_name", "city", "dock_count", "observation_count"]
+    return published.join(seen, "station_id", "left").fillna(0, ["observation_count"]).select(
         _BATCH, *station, "local_date", "local_time", *SCORE_COLUMNS, "day_of_week", "margin", "prediction"
     )

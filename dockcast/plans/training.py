@@ -71,7 +71,11 @@ def _train_and_save(observed: DataFrame, warehouse: Warehouse, seed: int, statio
         warehouse.overwrite("reports/training", fitted.score(sample).agg(*on_all, *on_sample))
         return fitted
 
-    model, _ = run_together(spark, fit_and_report, lambda: export_scaled(scaled, warehouse))
+    def count_per_station() -> None:
+        counts = scaled.groupBy("station_id").agg(F.count("*").alias("observation_count"))
+        warehouse.overwrite(tables.OBSERVATION_COUNTS, counts)
+
+    model, *_ = run_together(spark, fit_and_report, lambda: export_scaled(scaled, warehouse), count_per_station)
     return vectors.weight_table(spark, vectors.to_vector(model.save(warehouse, tables.NO_BIKES_MODEL), station_slots))
 
 
@@ -88,7 +92,8 @@ def train_from_curated(
     """Train the no-bikes classifier on the tables of an earlier import and return its saved weights.
 
     The scaled observations are exported as CSV, and `reports/training` gets the class counts and
-    the error on the balanced sample. If a class is empty the job fails and the earlier model stays.
+    the error on the balanced sample. `reports/observation_counts` counts each station's observations.
+    If a class is empty the job fails and the earlier model stays.
     """
     warehouse = Warehouse.at(spark, out_dir)
     observed = curated_observations(warehouse, imported_stations(warehouse), first_date, last_date)

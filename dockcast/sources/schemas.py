@@ -129,6 +129,8 @@ HOURLY_WEATHER = schema_of(
 
 OBSERVATIONS = StructType([*HOURLY_STATUS, *schema_of(city=TEXT, **dict.fromkeys(MODEL_MEASURES, DOUBLE))])
 
+OBSERVATION_COUNTS = schema_of(station_id=LONG, observation_count=LONG)
+
 FORECAST = schema_of(
     batch_id=TEXT,
     city=TEXT,

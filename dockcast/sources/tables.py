@@ -7,6 +7,7 @@ WEATHER_REQUESTS = "weather_requests"
 WEATHER_EXPORT = "exports/weather_history"
 EXPORTED_WEATHER = "exported_weather"
 TRAINING_EXPORT = "exports/training_set"
+OBSERVATION_COUNTS = "reports/observation_counts"
 FORECASTS = "forecasts"
 PREDICTIONS = "predictions"
 PUBLICATION = "published"

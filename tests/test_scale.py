@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from dockcast.plans import (
     stations,
     status,
     status_sql,
+    training,
     weather,
 )
 from dockcast.sources.archives import unpack
@@ -102,6 +104,17 @@ def test_an_import_stores_no_text_of_accepted_status_lines(spark, tiny_dir, out_
     assert (lines.count(), lines.where("line_text IS NULL AND reason IS NULL").count()) == (hourly + others, hourly)
 
 
+def test_the_chain_from_archives_joins_readings_and_weather_once(spark, tiny_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(training, "observe", Mock(wraps=training.observe))
+    published = scoring.archives_to_predictions(spark, tiny_dir, out_dir)
+    assert training.observe.call_count == 1
+    warehouse = Warehouse.at(spark, out_dir)
+    observed = training.curated_observations(warehouse, ingest.imported_stations(warehouse))
+    expected = dict(rows_of(observed.groupBy("station_id").count()))
+    counts = rows_of(published.select("station_id", "observation_count").distinct())
+    assert counts and counts == [(station_id, expected.get(station_id, 0)) for station_id, _ in counts]
+
+
 def test_a_long_csv_table_from_one_task_is_read_back_by_several(spark, out_dir, settings):
     settings("spark.sql.files.maxPartitionBytes", "1m")
     rows = spark.range(0, 600_000, numPartitions=1).withColumn("note", F.lit("two\nlines"))
