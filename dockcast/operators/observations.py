@@ -33,11 +33,12 @@ def with_release_listing(readings: DataFrame, listings: DataFrame) -> DataFrame:
 def observe(hourly_status: DataFrame, station_cities: DataFrame, weather: DataFrame) -> DataFrame:
     """Each distinct hourly reading with the weather of its station's city at exactly that hour.
 
-    Copies collapse on the map side before either join. The second join's key includes the hour,
-    which spreads a large city over all partitions.
+    One shuffle by city and hour serves both to drop copies and to meet the weather. Its key includes
+    the hour, which spreads a large city or a busy station over all partitions. Merging leaves rows of
+    equal weather adjacent, so they compress well wherever they are stored or shuffled next.
     """
-    located = hourly_status.distinct().join(as_lookup(station_cities), "station_id")
-    measures = as_lookup(weather.select(*HOUR_KEY, *MODEL_MEASURES))
+    located = spread_join(hourly_status, station_cities, ["station_id"]).repartition(*HOUR_KEY).distinct()
+    measures = weather.select(*HOUR_KEY, *MODEL_MEASURES).hint("merge")
     return located.join(measures, HOUR_KEY).select(*OBSERVATIONS.names)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockcast.operators import releases, sizing
 from dockcast.operators.joins import spread_join
+from dockcast.operators.observations import observe
 from dockcast.plans import (
     board,
     board_sql,
@@ -28,6 +29,7 @@ from dockcast.plans import (
 )
 from dockcast.sources.archives import unpack
 from dockcast.sources.inputs import read_input
+from dockcast.sources.schemas import MODEL_MEASURES
 from dockcast.sources.scratch import materialize
 from dockcast.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -115,6 +117,18 @@ def test_the_chain_from_archives_joins_readings_and_weather_once(spark, tiny_dir
     assert counts and counts == [(station_id, expected.get(station_id, 0)) for station_id, _ in counts]
 
 
+@pytest.mark.parametrize("weather_hours", [10**3, 10**9])
+def test_one_shuffle_of_the_readings_drops_copies_and_meets_the_weather(spark, plan_of, weather_hours):
+    hour = ["date_from_unix_date(int(id % 1000)) AS local_date", "string(id % 24) AS local_time"]
+    counts = ["int(id % 7) AS bikes_available", "int(id % 9) AS docks_available"]
+    measures = [f"id / 3 AS {name}" for name in MODEL_MEASURES]
+    readings = spark.range(10**10).selectExpr("id % 101 AS station_id", *counts, *hour)
+    cities = spark.range(101).selectExpr("id AS station_id", "string(id % 11) AS city")
+    hours = spark.range(weather_hours).selectExpr("string(id % 11) AS city", *hour, *measures)
+    shuffles = re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)#\d+, (\w+)#", plan_of(observe(readings, cities, hours)))
+    assert shuffles == [("city", "local_date", "local_time")] * 2
+
+
 def test_a_long_csv_table_from_one_task_is_read_back_by_several(spark, out_dir, settings):
     settings("spark.sql.files.maxPartitionBytes", "1m")
     rows = spark.range(0, 600_000, numPartitions=1).withColumn("note", F.lit("two\nlines"))
