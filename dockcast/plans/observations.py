@@ -54,14 +54,17 @@ def self_scaled(observed: DataFrame) -> tuple[DataFrame, scaling.Stats]:
 
 
 def export_scaled(scaled: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the analysts' CSV copy of the scaled observations and return it as stored."""
-    return warehouse.overwrite(tables.TRAINING_EXPORT, scaled.drop("city"), "csv", header=True)
+    """Replace the analysts' CSV copy of the scaled observations and return it as stored.
+
+    Its files are gzipped, since every station of a city repeats the twelve long numbers of each hour.
+    """
+    return warehouse.overwrite(tables.TRAINING_EXPORT, scaled.drop("city"), "csv", header=True, compression="gzip")
 
 
 def export_training_set(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, time_zone: str = TIME_ZONE
 ) -> DataFrame:
-    """Export all scaled observations, unbalanced, as CSV with a header."""
+    """Export all scaled observations, unbalanced, as gzipped CSV with a header."""
     scaled, _ = self_scaled(Dataset(spark, data_dir, time_zone).observations())
     return export_scaled(scaled, Warehouse.at(spark, out_dir))
 

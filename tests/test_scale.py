@@ -1,7 +1,9 @@
 """The properties that keep jobs working on far more data: plan shapes, hot keys and sketches."""
 
+import gzip
 import random
 import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -137,6 +139,16 @@ def test_a_long_csv_table_from_one_task_is_read_back_by_several(spark, out_dir,
     assert sorted(count for _, count in per_task) == [100_000, 250_000, 250_000]
 
 
+def test_the_training_export_is_whole_and_takes_a_fraction_of_its_text(spark, small_dir, out_dir):
+    exported = observations.export_training_set(spark, small_dir, out_dir)
+    files = [path.read_bytes() for path in Path(out_dir, "exports/training_set").glob("part-*")]
+    texts = [gzip.decompress(file).decode() for file in files]
+    assert {text.partition("\n")[0] for text in texts} == {",".join(exported.columns)}
+    expected = run_sql(small_dir, observations_sql.WEATHER_OBSERVATIONS)
+    assert sum(text.count("\n") - 1 for text in texts) == expected.num_rows
+    assert 6 * sum(map(len, files)) < sum(map(len, texts))
+
+
 def test_scans_read_only_what_is_needed(spark, tiny_dir, plan_of):
     trip_stats = plan_of(rides.daily_trip_stats(spark, tiny_dir))
     assert "ReadSchema: struct<duration_seconds:int,start_text:string>" in trip_stats
