@@ -9,6 +9,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from dockcast.model.blocks import Block, pack
 from dockcast.operators import releases, sizing
 from dockcast.operators.joins import spread_join
 from dockcast.operators.observations import observe
@@ -31,7 +32,7 @@ from dockcast.plans import (
 )
 from dockcast.sources.archives import unpack
 from dockcast.sources.inputs import read_input
-from dockcast.sources.schemas import MODEL_MEASURES
+from dockcast.sources.schemas import MODEL_MEASURES, SCORE_COLUMNS
 from dockcast.sources.scratch import materialize
 from dockcast.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -131,6 +132,17 @@ def test_one_shuffle_of_the_readings_drops_copies_and_meets_the_weather(spark, p
     assert shuffles == [("city", "local_date", "local_time")] * 2
 
 
+@pytest.mark.parametrize("station_id", ["id % 40", "bigint(NULL)"])
+def test_examples_are_spread_over_blocks_and_merged_in_one_shuffle(spark, plan_of, station_id):
+    columns = [f"{station_id} AS station_id", "int(id % 3 = 0) AS label", "0 AS day_of_week"]
+    rows = spark.range(0, 120_000, numPartitions=20).selectExpr(*columns, *[f"1e0 AS {name}" for name in SCORE_COLUMNS])
+    packed = pack(rows, F.lit(4), 2)
+    assert plan_of(packed).count("hashpartitioning") == 1
+    blocks = [Block(row.block) for row in packed.collect()]
+    assert all(len(block.count) == 2 * len(block.station_ids) and block.count.sum() < 80_000 for block in blocks)
+    assert [sum(block.count[block.label == label].sum() for block in blocks) for label in (0, 1)] == [80_000, 40_000]
+
+
 def test_a_long_csv_table_from_one_task_is_read_back_by_several(spark, out_dir, settings):
     settings("spark.sql.files.maxPartitionBytes", "1m")
     rows = spark.range(0, 600_000, numPartitions=1).withColumn("note", F.lit("two\nlines"))
